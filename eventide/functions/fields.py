@@ -16,9 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed by trimming: U+0000 to U+0020.
-_EDGE_CTRL = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# An optionally signed run of ASCII decimal digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_EDGE_CTRL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# An optionally signed run of ASCII decimal digits. Patterns end in \z, not
+# $, because Java's $ also matches before a final line terminator.
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +39,7 @@ def java_split(c: Column | str, sep: str) -> Column:
     """
     c = _col(c)
     quoted = re.escape(sep)
-    body = F.regexp_replace(c, f"(?:{quoted})+$", "")
+    body = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when((body == "") & (c != ""), F.array().cast("array<string>"))
             .otherwise(F.split(body, quoted)))
