@@ -9,4 +9,4 @@ b AS (SELECT seq, f1 AS user_name, f2 AS url, CAST(f3 AS BIGINT) AS ts FROM f
       WHERE nf >= 3 AND regexp_full_match(f3, '[+-]?[0-9]+') AND TRY_CAST(f3 AS BIGINT) IS NOT NULL),
 a AS (SELECT DISTINCT seq, user_name, url, ts FROM pageviews),
 u AS (SELECT * FROM a UNION ALL SELECT * FROM b)
-SELECT seq, to_json(json_object('ts', ts, 'url', url, 'user', user_name)) AS json FROM u
+SELECT seq, '{' || concat_ws(',', CASE WHEN ts IS NOT NULL THEN '"ts":' || ts END, CASE WHEN url IS NOT NULL THEN '"url":' || to_json(url) END, CASE WHEN user_name IS NOT NULL THEN '"user":' || to_json(user_name) END) || '}' AS json FROM u
