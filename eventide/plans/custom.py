@@ -12,8 +12,7 @@ from pyspark.sql.functions import udtf
 
 from eventide.functions.time import floor_to
 from eventide.operators.scan import Running, running
-from eventide.operators.udfs import aggregate_with, filter_with, keyed_process, map_with, \
-    process_groups
+from eventide.operators import udfs
 from eventide.sources.tables import read_table, records
 
 TEN_S = 10_000
@@ -33,8 +32,8 @@ def udf_map(spark: SparkSession, root: str, predicate=has_user, fn=url_path) ->
     """Keep clicks passing a caller's predicate and map each to a caller's
     value (here: clicks with a user, mapped to their URL path)."""
     c = records(spark, root, "pageviews", ["user_name", "url"])
-    kept = filter_with(c, predicate, "user_name")
-    return map_with(kept, fn, "string", "url", "path").select("seq", "user_name", "path")
+    kept = udfs.filter_with(c, predicate, "user_name")
+    return udfs.map_with(kept, fn, "string", "url", "path").select("seq", "user_name", "path")
 
 
 @udtf(returnType="pos int, segment string", useArrow=True)
@@ -81,7 +80,7 @@ def udaf_aggregate(spark: SparkSession, root: str, acc=None) -> DataFrame:
     """Fold each 10 s event-time window's clicks with a caller's accumulator
     (here views, visitors and views per visitor)."""
     c = records(spark, root, "pageviews", ["user_name", "ts"]).withColumn("stt", floor_to("ts", TEN_S))
-    out = aggregate_with(c.select("stt", "user_name"), ["stt"], acc or ViewsPerVisitor(),
+    out = udfs.aggregate_with(c.select("stt", "user_name"), ["stt"], acc or ViewsPerVisitor(),
                          "stt long, pv long, uv long, ratio double")
     return out.select("stt", (F.col("stt") + TEN_S).alias("edt"), "pv", "uv", "ratio")
 
@@ -99,7 +98,7 @@ def window_process(spark: SparkSession, root: str, fn=count_report) -> DataFrame
     """Per user and 10 s window, the key, bounds and all clicks handed to a
     caller's function (as an iterator of chunks)."""
     c = records(spark, root, "pageviews", ["user_name", "ts"]).withColumn("stt", floor_to("ts", TEN_S))
-    return process_groups(c, ["user_name", "stt"], fn,
+    return udfs.process_groups(c, ["user_name", "stt"], fn,
                           "user_name string, stt long, edt long, cnt long, report string")
 
 
@@ -117,7 +116,7 @@ def window_process_all(spark: SparkSession, root: str, fn=window_summary) -> Dat
     """Per 10 s window over all clicks, bounds and rows handed to a caller's
     function."""
     c = records(spark, root, "pageviews", ["user_name", "ts"]).withColumn("stt", floor_to("ts", TEN_S))
-    return process_groups(c.select("stt", "user_name"), ["stt"], fn,
+    return udfs.process_groups(c.select("stt", "user_name"), ["stt"], fn,
                           "stt long, edt long, cnt long, users long")
 
 
@@ -136,11 +135,11 @@ class RiseAlertProcessor:
         return []
 
 
-def keyed_process_job(spark: SparkSession, root: str, factory=RiseAlertProcessor) -> DataFrame:
+def keyed_process(spark: SparkSession, root: str, factory=RiseAlertProcessor) -> DataFrame:
     """A caller's per-sensor processor over readings in arrival order."""
     r = (records(spark, root, "gauge_readings", ["sensor_id", "vc"])
          .where(F.col("vc").isNotNull()))
-    return keyed_process(r, ["sensor_id"], ["seq"], factory,
+    return udfs.keyed_process(r, ["sensor_id"], ["seq"], factory,
                          "seq long, sensor_id string, vc int, prev_vc int")
 
 
