@@ -69,8 +69,8 @@ def with_bucket(df: DataFrame, col: str, bounds: list[float], out: str = BKT) ->
 @dataclass
 class Running:
     """One running value. ``kind`` is one of ``sum``, ``count``, ``max``,
-    ``min``, ``prev`` (value of the previous row), ``list`` (values so far in
-    order) or ``set`` (distinct values so far, sorted). ``inclusive`` says
+    ``min``, ``prev`` (value of the previous row), ``list`` (non-null values so
+    far, in order) or ``set`` (distinct non-null values so far, sorted). ``inclusive`` says
     whether the current row is part of its own result."""
 
     kind: str
@@ -152,7 +152,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         elif s.kind == "prev":
             aggs.append(F.max_by(c, ord_struct).alias(f"_s_{name}"))
         elif s.kind == "list":
-            items = F.array_sort(F.collect_list(F.struct(ord_struct.alias("o"), c.alias("v"))))
+            items = F.array_sort(F.collect_list(
+                F.when(c.isNotNull(), F.struct(ord_struct.alias("o"), c.alias("v")))))
             aggs.append(F.transform(items, lambda x: x["v"]).alias(f"_s_{name}"))
         elif s.kind == "set":
             aggs.append(F.collect_set(c).alias(f"_s_{name}"))

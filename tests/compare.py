@@ -66,3 +66,18 @@ def assert_same_rows(df, con, sql: str, name: str = "") -> None:
         raise AssertionError(
             f"{name}: {len(got)} rows vs {len(want)} expected; "
             f"unexpected {extra}; missing {missing}")
+
+
+PLAN_MODULES = ["windows", "sensors", "running", "lateness", "text", "ingest", "routing",
+                "payments", "control", "streams", "outputs", "custom", "generate"]
+
+
+def job(name: str):
+    """Find the job function called ``name`` in the plan modules."""
+    import importlib
+    for m in PLAN_MODULES:
+        mod = importlib.import_module(f"eventide.plans.{m}")
+        fn = getattr(mod, name, None)
+        if callable(fn) and getattr(fn, "__module__", "") == mod.__name__:
+            return fn
+    raise KeyError(name)
