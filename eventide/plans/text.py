@@ -53,7 +53,11 @@ def running_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 def case_chain(spark: SparkSession, root: str) -> DataFrame:
     """Each line upper-cased, then lower-cased, then passed unchanged."""
-    return lines(spark, root).select("seq", F.lower(F.upper("line")).alias("text"))
+    # Catalyst folds lower(upper(x)) into lower(x), which would skip the
+    # full upper-case mapping (a sharp s becomes "SS", then "ss"); the empty
+    # concat keeps both steps.
+    upper = F.concat(F.upper("line"), F.lit(""))
+    return lines(spark, root).select("seq", F.lower(upper).alias("text"))
 
 
 def union_streams(spark: SparkSession, root: str) -> DataFrame:

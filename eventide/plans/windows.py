@@ -157,7 +157,7 @@ def unique_visitors_approx(spark: SparkSession, root: str,
     small = est.where(F.col("uv_est") < exact_below).select("day_start")
     exact = (c.where(F.col("user_name").isNotNull())
              .join(F.broadcast(small), "day_start", "left_semi")
-             .groupBy("day_start", "user_name").agg()
+             .select("day_start", "user_name").distinct()
              .groupBy("day_start").agg(F.count(F.lit(1)).cast("double").alias("_exact")))
     return (est.join(exact, "day_start", "left")
             .select("day_start", F.coalesce("_exact", "uv_est").alias("uv_est")))
