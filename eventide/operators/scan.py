@@ -97,19 +97,19 @@ def bucketed(df: DataFrame, order_col: str, n_buckets: int | None = None) -> Dat
 
 def running(df: DataFrame, keys: list[str], order: list[str],
             specs: dict[str, Running], n_buckets: int | None = None,
-            dedup: bool = True, unique: list[str] | None = None) -> DataFrame:
+            dedup: bool = True) -> DataFrame:
     """Add one column per spec holding the running value per ``keys`` in
     ``order``. ``keys`` may be empty for a scan over the whole table.
 
     A ``prev`` spec also adds ``<name>_found``: whether a previous row exists.
-    With ``dedup`` the rows are first reduced to one per ``unique`` (default
-    ``seq``), reusing the scan's own shuffle.
+    With ``dedup`` redelivered copies (rows equal in every column) are
+    removed first, reusing the scan's own shuffle.
     """
     b = bucketed(df, order[0], n_buckets)
     part = [*keys, BKT]
     base = b.repartition(*part)
     if dedup:
-        base = base.dropDuplicates([*part, *(unique or ["seq"])])
+        base = base.distinct()
     w = Window.partitionBy(*part).orderBy(*order)
     w_inc = w.rowsBetween(UP, 0)
     w_exc = w.rowsBetween(UP, -1)

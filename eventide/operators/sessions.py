@@ -27,7 +27,7 @@ def sessions(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     part = [*keys, BKT]
     base = b.repartition(*part)
     if dedup:
-        base = base.dropDuplicates([*part, "seq"])
+        base = base.distinct()
     t = F.col(time_col)
     w = Window.partitionBy(*part).orderBy(time_col, "seq")
     prev = F.lag(t, 1).over(w)

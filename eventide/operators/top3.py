@@ -27,7 +27,7 @@ def running_top3(df: DataFrame, keys: list[str], order: list[str], value: str,
                  out: str = "top3", n_buckets: int | None = None) -> DataFrame:
     b = bucketed(df, order[0], n_buckets)
     part = [*keys, BKT]
-    base = b.repartition(*part).dropDuplicates([*part, "seq"])
+    base = b.repartition(*part).distinct()
     v = F.col(value).cast("bigint")
     none = F.lit(_NONE)
     w = Window.partitionBy(*part).orderBy(*order)

@@ -47,8 +47,8 @@ def running_word_count(spark: SparkSession, root: str) -> DataFrame:
     (seq, pos) order. Frequent words are numbered in parallel slices."""
     raw = read_table(spark, root, "text_lines", ["seq", "line"]).where(F.col("line").isNotNull())
     t = tokens(raw).withColumnRenamed("token", "word")
-    return running(t, ["word"], ["seq", "pos"], {"cnt": Running("count")},
-                   unique=["seq", "pos"]).select("seq", "pos", "word", "cnt")
+    return running(t, ["word"], ["seq", "pos"], {"cnt": Running("count")}) \
+        .select("seq", "pos", "word", "cnt")
 
 
 def case_chain(spark: SparkSession, root: str) -> DataFrame:

@@ -49,18 +49,19 @@ def records(spark: SparkSession, root: str, name: str,
             columns: list[str] | None = None) -> DataFrame:
     """One row per distinct ``seq``: redelivered copies removed.
 
-    The dedup aggregates on ``seq`` with a map-side partial step, so a
-    record delivered many times collapses before the shuffle.
+    Copies are equal in every column, so a ``distinct`` over the projected
+    columns (which include ``seq``) removes exactly the copies. It runs as a
+    hash aggregate with a map-side step, so a record delivered many times
+    collapses before the shuffle; ``dropDuplicates(["seq"])`` would plan a
+    sort-based aggregate, since ``first()`` over strings cannot be hashed.
     """
     cols = columns if columns is None or "seq" in columns else ["seq", *columns]
     return dedup_seq(read_table(spark, root, name, cols))
 
 
-def dedup_seq(df: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """Drop redelivered copies. ``extra_keys`` are columns that are functions
-    of the record (such as a partitioning key); adding them lets an existing
-    partitioning on those columns serve the dedup without another shuffle."""
-    return df.dropDuplicates([*(extra_keys or []), "seq"])
+def dedup_seq(df: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a projection that includes ``seq``."""
+    return df.distinct()
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
