@@ -78,16 +78,40 @@ class Running:
     inclusive: bool = True
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
-                    small_right: bool) -> DataFrame:
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    if small_right:
-        renamed = F.broadcast(renamed)
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*[f"_r_{k}" for k in keys])
+def null_free_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Replace nullable keys by a (is-null flag, filled value) pair.
+
+    Grouping, windows and joins on the pair treat a null key as a group of
+    its own, like the key itself, but a join on it is a plain equi-join, so
+    it can reuse a partitioning on the same columns instead of reshuffling
+    (a null-safe join rewrites its keys into new expressions)."""
+    cols = []
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        if not field.nullable:
+            cols.append(k)
+            continue
+        t = field.dataType.simpleString()
+        fill = F.lit("") if t == "string" else F.lit(0).cast(t)
+        df = (df.withColumn(f"_kn{i}", F.col(k).isNull())
+              .withColumn(f"_kv{i}", F.coalesce(F.col(k), fill)))
+        cols += [f"_kn{i}", f"_kv{i}"]
+    return df, cols
+
+
+def restore_keys(df: DataFrame, keys: list[str], kcols: list[str]) -> DataFrame:
+    """Rebuild the original keys from the columns of ``null_free_keys``."""
+    for i, k in enumerate(keys):
+        if k not in kcols:
+            df = df.withColumn(k, F.when(~F.col(f"_kn{i}"), F.col(f"_kv{i}")))
+    return df.drop(*[c for c in kcols if c not in keys])
+
+
+def _join_carry(left: DataFrame, carry: DataFrame, part: list[str], small: bool) -> DataFrame:
+    """Attach the carry-in table (one row per part values) to its rows."""
+    if small:
+        carry = F.broadcast(carry)
+    return left.join(carry, part, "left")
 
 
 def bucketed(df: DataFrame, order_col: str, n_buckets: int | None = None) -> DataFrame:
@@ -106,7 +130,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     removed first, reusing the scan's own shuffle.
     """
     b = bucketed(df, order[0], n_buckets)
-    part = [*keys, BKT]
+    b, kcols = null_free_keys(b, keys)
+    part = [*kcols, BKT]
     base = b.repartition(*part)
     if dedup:
         base = base.distinct()
@@ -137,7 +162,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         within = within.withColumn(f"_w_{name}", e)
 
     # One summary row per (key, bucket), from the bucket's own rows.
-    ord_struct = F.struct(*[F.col(o) for o in order])
+    # A single order column keeps max_by's buffer fixed-width (hash aggregate).
+    ord_struct = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
     aggs = []
     for name, s in specs.items():
         c = F.col(s.col) if s.col else None
@@ -153,14 +179,14 @@ def running(df: DataFrame, keys: list[str], order: list[str],
             aggs.append(F.max_by(c, ord_struct).alias(f"_s_{name}"))
         elif s.kind == "list":
             items = F.array_sort(F.collect_list(
-                F.when(c.isNotNull(), F.struct(ord_struct.alias("o"), c.alias("v")))))
+                F.when(c.isNotNull(), F.struct(F.struct(*order).alias("o"), c.alias("v")))))
             aggs.append(F.transform(items, lambda x: x["v"]).alias(f"_s_{name}"))
         elif s.kind == "set":
             aggs.append(F.collect_set(c).alias(f"_s_{name}"))
     summary = base.groupBy(*part).agg(*aggs)
 
     # Carry-in from all earlier buckets of the same key.
-    wb = Window.partitionBy(*keys).orderBy(BKT) if keys else Window.orderBy(BKT)
+    wb = Window.partitionBy(*kcols).orderBy(BKT) if keys else Window.orderBy(BKT)
     wb_exc = wb.rowsBetween(UP, -1)
     prefix = summary
     for name, s in specs.items():
@@ -181,7 +207,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         prefix = prefix.withColumn(f"_p_{name}", e)
     prefix = prefix.drop(*[f"_s_{n}" for n in specs])
 
-    out = _null_safe_join(within, prefix, part, small_right=not keys)
+    out = _join_carry(within, prefix, part, small=not keys)
     for name, s in specs.items():
         wcol, pcol = F.col(f"_w_{name}"), F.col(f"_p_{name}")
         if s.kind == "sum":
@@ -202,6 +228,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         elif s.kind == "set":
             e = F.array_sort(F.array_union(pcol, wcol))
         out = out.withColumn(name, e)
-    drop = ["_rn", BKT, *[f"_w_{n}" for n in specs], *[f"_p_{n}" for n in specs],
+    drop = ["_rn", BKT, *[c for c in kcols if c not in keys],
+            *[f"_w_{n}" for n in specs], *[f"_p_{n}" for n in specs],
             *[f"_p_{n}_found" for n, s in specs.items() if s.kind == "prev"]]
     return out.drop(*drop)

@@ -17,14 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import BKT, UP, bucketed
+from eventide.operators.scan import BKT, UP, bucketed, null_free_keys, restore_keys
 
 
 def sessions(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
              n_buckets: int | None = None, dedup: bool = True) -> DataFrame:
     """One row per session: ``keys, stt, edt, cnt``."""
     b = bucketed(df, time_col, n_buckets)
-    part = [*keys, BKT]
+    b, kcols = null_free_keys(b, keys)
+    part = [*kcols, BKT]
     base = b.repartition(*part)
     if dedup:
         base = base.distinct()
@@ -36,13 +37,13 @@ def sessions(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     partial = (local.groupBy(*part, "_lsid")
                .agg(F.min(t).alias("_stt"), F.max(t).alias("_last"),
                     F.count(F.lit(1)).alias("_cnt")))
-    wk = Window.partitionBy(*keys).orderBy("_stt", BKT) if keys else Window.orderBy("_stt", BKT)
+    wk = Window.partitionBy(*kcols).orderBy("_stt", BKT) if keys else Window.orderBy("_stt", BKT)
     prev_last = F.max("_last").over(wk.rowsBetween(UP, -1))
     merged = (partial
               .withColumn("_new", F.when(prev_last.isNull() | (F.col("_stt") - prev_last > gap_ms), 1)
                           .otherwise(0))
               .withColumn("_gsid", F.sum("_new").over(wk.rowsBetween(UP, 0))))
-    return (merged.groupBy(*keys, "_gsid")
-            .agg(F.min("_stt").alias("stt"), (F.max("_last") + F.lit(gap_ms)).alias("edt"),
-                 F.sum("_cnt").alias("cnt"))
-            .drop("_gsid"))
+    out = (merged.groupBy(*kcols, "_gsid")
+           .agg(F.min("_stt").alias("stt"), (F.max("_last") + F.lit(gap_ms)).alias("edt"),
+                F.sum("_cnt").alias("cnt")))
+    return restore_keys(out, keys, kcols).select(*keys, "stt", "edt", "cnt")

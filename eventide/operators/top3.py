@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import BKT, UP, _null_safe_join, bucketed
+from eventide.operators.scan import BKT, UP, _join_carry, bucketed, null_free_keys
 
 _NONE = -(2 ** 63)  # stands for "no value yet" below every real level
 
@@ -26,7 +26,8 @@ _NONE = -(2 ** 63)  # stands for "no value yet" below every real level
 def running_top3(df: DataFrame, keys: list[str], order: list[str], value: str,
                  out: str = "top3", n_buckets: int | None = None) -> DataFrame:
     b = bucketed(df, order[0], n_buckets)
-    part = [*keys, BKT]
+    b, kcols = null_free_keys(b, keys)
+    part = [*kcols, BKT]
     base = b.repartition(*part).distinct()
     v = F.col(value).cast("bigint")
     none = F.lit(_NONE)
@@ -46,9 +47,9 @@ def running_top3(df: DataFrame, keys: list[str], order: list[str], value: str,
         F.array_sort(F.collect_list(F.when(F.col("_rn") <= 3, F.struct("_rn", F.col(value).alias("v"))))),
         lambda x: x["v"])
     summary = (within.groupBy(*part)
-               .agg(F.max_by(state, F.struct(*order)).alias("_s"), F.count(F.lit(1)).alias("_scnt"),
+               .agg(F.max_by(state, F.col(order[0]) if len(order) == 1 else F.struct(*order)).alias("_s"), F.count(F.lit(1)).alias("_scnt"),
                     first3.alias("_sfirst")))
-    wb = Window.partitionBy(*keys).orderBy(BKT) if keys else Window.orderBy(BKT)
+    wb = Window.partitionBy(*kcols).orderBy(BKT) if keys else Window.orderBy(BKT)
     wbx = wb.rowsBetween(UP, -1)
     s1, s2, s3 = F.col("_s._t1"), F.col("_s._t2"), F.col("_s._t3")
     prefix = (summary
@@ -61,7 +62,7 @@ def running_top3(df: DataFrame, keys: list[str], order: list[str], value: str,
               .withColumn("_pfirst", F.flatten(F.collect_list("_sfirst").over(wb.rowsBetween(-2, -1))))
               .select(*part, "_a1", "_a2", "_a3", "_pcnt", "_pfirst"))
 
-    j = _null_safe_join(within, prefix, part, small_right=not keys)
+    j = _join_carry(within, prefix, part, small=not keys)
     a1, a2, a3 = F.col("_a1"), F.col("_a2"), F.col("_a3")
     t1, t2, t3 = F.col("_t1"), F.col("_t2"), F.col("_t3")
     top1 = F.greatest(a1, t1)
@@ -71,5 +72,5 @@ def running_top3(df: DataFrame, keys: list[str], order: list[str], value: str,
     lst = F.when(n <= 3, F.concat("_pfirst", "_last3")).otherwise(
         F.array(top3.cast("int"), top2.cast("int"), top1.cast("int")))
     drop = ["_rn", "_t1", "_p1", "_c2", "_t2", "_p2", "_t3", "_last3", "_a1", "_a2", "_a3",
-            "_pcnt", "_pfirst", BKT]
+            "_pcnt", "_pfirst", BKT, *[c for c in kcols if c not in keys]]
     return j.withColumn(out, lst).drop(*drop)
