@@ -91,8 +91,7 @@ def _runs(batches: Iterator[pd.DataFrame], keys: list[str], marks: list[str]):
     while cur[0] is not None:
         mark, part = cur[0]
         nulls = mark[0::2]
-        first = part.iloc[0]
-        key = tuple(None if nulls[i] else first[k] for i, k in enumerate(keys))
+        key = tuple(None if nulls[i] else part[k].iat[0] for i, k in enumerate(keys))
 
         def chunks(mark=mark):
             while cur[0] is not None and cur[0][0] == mark:
@@ -109,7 +108,8 @@ def _runs(batches: Iterator[pd.DataFrame], keys: list[str], marks: list[str]):
 def sorted_groups(df: DataFrame, keys: list[str],
                   fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                   out_schema: str) -> DataFrame:
-    """Hand each key and its rows (as an iterator of chunks) to ``fn``.
+    """Hand each key and its rows (as an iterator of chunks) to ``fn``,
+    which yields pandas DataFrames or single output rows as dicts.
 
     Rows are clustered by key and sorted within each task, then streamed
     through ``mapInPandas``: a key's rows are never materialised at once,
@@ -118,19 +118,35 @@ def sorted_groups(df: DataFrame, keys: list[str],
     """
     framed, marks = _key_frame(df, keys)
 
+    cols = [c.strip().split()[0] for c in out_schema.split(",")]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Outputs are gathered into larger frames: one Arrow batch per key
         # would cost more than the work itself when groups are small.
-        buf, rows = [], 0
+        frames, rows = [], []
+
+        def flush():
+            if rows:
+                frames.append(pd.DataFrame(rows, columns=cols))
+                rows.clear()
+            out = pd.concat(frames, ignore_index=True)
+            frames.clear()
+            return out
+
+        size = 0
         for key, chunks in _runs(batches, keys, marks):
             for out in fn(key, chunks):
-                buf.append(out)
-                rows += len(out)
-            if rows >= 8192 or len(buf) >= 1024:
-                yield pd.concat(buf, ignore_index=True)
-                buf, rows = [], 0
-        if buf:
-            yield pd.concat(buf, ignore_index=True)
+                if isinstance(out, dict):
+                    rows.append(out)
+                    size += 1
+                else:
+                    frames.append(out)
+                    size += len(out)
+            if size >= 8192:
+                yield flush()
+                size = 0
+        if frames or rows:
+            yield flush()
 
     arranged = framed.repartition(_python_partitions(df), *keys).sortWithinPartitions(*marks)
     return arranged.mapInPandas(run, out_schema)
@@ -159,7 +175,7 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, out_schema:
             for blob in pdf["_acc"]:
                 a = pickle.loads(blob)
                 total = a if total is None else acc.merge(total, a)
-        yield pd.DataFrame([dict(zip(keys, key)) | acc.result(total)])
+        yield dict(zip(keys, key)) | acc.result(total)
 
     partials = df.mapInPandas(partial, f"{key_schema}, _acc binary")
     return sorted_groups(partials, keys, final, out_schema)

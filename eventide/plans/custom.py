@@ -90,8 +90,8 @@ def count_report(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.Data
     user, stt = key
     n = sum(len(c) for c in chunks)
     who = "null" if user is None else user
-    yield pd.DataFrame({"user_name": [user], "stt": [stt], "edt": [stt + TEN_S], "cnt": [n],
-                        "report": [f"window [{stt}, {stt + TEN_S}) holds {n} clicks of {who}"]})
+    yield {"user_name": user, "stt": stt, "edt": stt + TEN_S, "cnt": n,
+           "report": f"window [{stt}, {stt + TEN_S}) holds {n} clicks of {who}"}
 
 
 def window_process(spark: SparkSession, root: str, fn=count_report) -> DataFrame:
@@ -109,7 +109,7 @@ def window_summary(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.Da
     for c in chunks:
         n += len(c)
         users |= {None if pd.isna(u) else u for u in c["user_name"]}
-    yield pd.DataFrame({"stt": [stt], "edt": [stt + TEN_S], "cnt": [n], "users": [len(users)]})
+    yield {"stt": stt, "edt": stt + TEN_S, "cnt": n, "users": len(users)}
 
 
 def window_process_all(spark: SparkSession, root: str, fn=window_summary) -> DataFrame:
