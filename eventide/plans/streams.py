@@ -15,10 +15,16 @@ from eventide.operators.windows import with_event_time
 from eventide.plans.running import order_id_of
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_table
-from eventide.streaming.processors import OrderHistory, PreviousLevelAlert
+from eventide.operators.parse import parse_payments
+from eventide.streaming.processors import (
+    OrderHistory, PaymentMatcher, PreviousLevelAlert, SensorRunningStats,
+)
 from eventide.streaming.runner import to_files, use_rocksdb_state
 
 ALERT_SCHEMA = "seq long, id string, vc int, prev_vc int"
+STATS_SCHEMA = ("seq long, sensor_id string, vc int, total long, mean double, "
+                "levels array<int>, top3 array<int>")
+MATCH_SCHEMA = "order_id string, app_seq long, psp_seq long, first_side string"
 HISTORY_SCHEMA = "seq long, order_id string, history array<string>"
 
 
@@ -79,3 +85,48 @@ def union_watermarked(spark: SparkSession, root: str, delay_ms: int = 2000,
     merged = a.unionByName(b).select("seq", click_json().alias("json"))
     to_files(merged, f"{run}/out", f"{run}/chk")
     return spark.read.schema("seq long, json string").parquet(f"{run}/out").dropDuplicates(["seq"])
+
+
+def sensor_stats_stream(readings: DataFrame) -> DataFrame:
+    """Readings (``seq, sensor_id, vc``) to running total, mean, distinct
+    levels and top three per sensor, with the sensor's summary as state."""
+    r = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
+    return (r.groupBy("sensor_id")
+            .transformWithStateInPandas(SensorRunningStats(), STATS_SCHEMA, "append", "None"))
+
+
+def sensor_stats_streamed(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """The running sensor statistics computed by the stream processor over
+    the readings replayed as a file stream; equal to the batch jobs."""
+    use_rocksdb_state(spark)
+    run = run_dir or new_run_dir(spark, "sensor_stats")
+    src = (stream_table(spark, root, "gauge_readings")
+           .withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(["seq"]))
+    to_files(sensor_stats_stream(src), f"{run}/out", f"{run}/chk")
+    return spark.read.schema(STATS_SCHEMA).parquet(f"{run}/out")
+
+
+def payment_match_stream(app_lines: DataFrame, psp_lines: DataFrame) -> DataFrame:
+    """Both payment feeds (``seq, value``) parsed, merged and matched one to
+    one per order, with the waiting record of each order as state."""
+    app = parse_payments(app_lines, "app")
+    psp = parse_payments(psp_lines, "psp")
+    both = (app.unionByName(psp).where(F.col("_valid"))
+            .select("seq", "order_id", "side", "ts"))
+    return (both.groupBy("order_id")
+            .transformWithStateInPandas(PaymentMatcher(), MATCH_SCHEMA, "append", "None"))
+
+
+def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """One-to-one payment matching run as a stateful stream over both
+    payment feeds replayed as file streams; equal to ``bill_reconcile``."""
+    use_rocksdb_state(spark)
+    run = run_dir or new_run_dir(spark, "bill_reconcile_stream")
+
+    def feed(name):
+        return (stream_table(spark, root, name)
+                .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["seq"])
+                .select("seq", "value"))
+    to_files(payment_match_stream(feed("app_pay_lines"), feed("psp_pay_lines")),
+             f"{run}/out", f"{run}/chk")
+    return spark.read.schema(MATCH_SCHEMA).parquet(f"{run}/out")

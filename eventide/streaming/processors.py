@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 
 def _sorted_rows(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -66,3 +67,83 @@ class OrderHistory(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class SensorRunningStats(StatefulProcessor):
+    """Per sensor in arrival order: total and mean so far, the sorted
+    distinct levels so far and the kept top-three list (arrival order up to
+    three readings, then the three largest ascending).
+
+    State: count, total, distinct levels and the kept list. Input ``seq,
+    sensor_id, vc``; output ``seq, sensor_id, vc, total, mean, levels,
+    top3``.
+    """
+
+    STATE = StructType([StructField("n", LongType()), StructField("total", LongType()),
+                        StructField("levels", ArrayType(IntegerType())),
+                        StructField("top3", ArrayType(IntegerType()))])
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("stats", self.STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows)
+        if self.state.exists():
+            n, total, levels, top = self.state.get()
+            levels, top = set(levels), list(top)
+        else:
+            n, total, levels, top = 0, 0, set(), []
+        vc = pdf["vc"].astype("int64").to_numpy()
+        totals = total + vc.cumsum()
+        counts = n + np.arange(1, len(vc) + 1)
+        level_lists, top_lists = [], []
+        for v in vc.tolist():
+            levels.add(v)
+            level_lists.append(sorted(levels))
+            top.append(v)
+            if len(top) == 4:
+                top.sort()
+                top.pop(0)
+            top_lists.append(list(top))
+        self.state.update((int(counts[-1]), int(totals[-1]), sorted(levels), top))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sensor_id": key[0], "vc": pdf["vc"].to_numpy(),
+                            "total": totals, "mean": totals / counts, "levels": level_lists,
+                            "top3": top_lists})
+
+    def close(self) -> None:
+        pass
+
+
+class PaymentMatcher(StatefulProcessor):
+    """One-to-one matching per order: at most one waiting record per order
+    (the other side matches and consumes it, the same side replaces it).
+    Unmatched records wait without time limit.
+
+    Input ``seq, order_id, side, ts``; output ``order_id, app_seq, psp_seq,
+    first_side``.
+    """
+
+    WAITING = StructType([StructField("seq", LongType()), StructField("side", StringType())])
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getValueState("waiting", self.WAITING)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows)
+        wait = tuple(self.waiting.get()) if self.waiting.exists() else None
+        out = []
+        for seq, side in zip(pdf["seq"].tolist(), pdf["side"].tolist()):
+            if wait is not None and wait[1] != side:
+                app, psp = (wait[0], seq) if wait[1] == "app" else (seq, wait[0])
+                out.append((key[0], app, psp, wait[1]))
+                wait = None
+            else:
+                wait = (seq, side)
+        if wait is None:
+            self.waiting.clear()
+        else:
+            self.waiting.update(wait)
+        yield pd.DataFrame(out, columns=["order_id", "app_seq", "psp_seq", "first_side"])
+
+    def close(self) -> None:
+        pass

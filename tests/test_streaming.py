@@ -83,3 +83,46 @@ def test_keyed_table_replay_is_idempotent(spark, tmp_path):
     t.write_batch(b, 1)
     assert sorted(tuple(r) for r in t.read_latest(spark, "k long, v string").collect()) == [
         (1, "x"), (2, "z")]
+
+
+def test_payment_matching_stream_across_files(spark, tmp_path):
+    import random
+
+    from eventide.plans.streams import MATCH_SCHEMA, payment_match_stream
+    from tests.test_reconcile import _simulate
+    use_rocksdb_state(spark)
+    rnd = random.Random(9)
+    events = [(i + 1, rnd.choice(["o1", "o1", "o2", "o3"]), rnd.choice(["app", "psp"])) for i in range(60)]
+    app_dir, psp_dir, run = tmp_path / "app", tmp_path / "psp", tmp_path / "run"
+    app_dir.mkdir()
+    psp_dir.mkdir()
+    for part in range(3):
+        chunk = events[part * 20:(part + 1) * 20]
+        _lines(app_dir, f"p{part}", [(s, f" {o},pay,{s}") for s, o, side in chunk if side == "app"])
+        _lines(psp_dir, f"p{part}", [(s, f"{o},pay,Prov,{s}") for s, o, side in chunk if side == "psp"])
+        out = payment_match_stream(_stream(spark, app_dir, "app_pay_lines").select("seq", "value"),
+                                   _stream(spark, psp_dir, "psp_pay_lines").select("seq", "value"))
+        to_files(out, f"{run}/out", f"{run}/chk")
+    got = sorted(tuple(r) for r in spark.read.schema(MATCH_SCHEMA).parquet(f"{run}/out").collect())
+    assert got == _simulate(events)[0]
+
+
+def test_sensor_stats_stream_across_files(spark, tmp_path):
+    from eventide.plans.streams import STATS_SCHEMA, sensor_stats_stream
+    use_rocksdb_state(spark)
+    src, run = tmp_path / "in", tmp_path / "run"
+    src.mkdir()
+    levels = [30, 10, 11, 30, 4]
+    for i, v in enumerate(levels):
+        t = pa.table({"seq": pa.array([i + 1], pa.int64()), "sensor_id": ["s"],
+                      "vc": pa.array([v], pa.int32()), "ts": pa.array([i], pa.int64()),
+                      "arrival_ts": pa.array([i], pa.timestamp("us", tz="UTC"))})
+        pq.write_table(t, f"{src}/p{i}.parquet")
+        s = _stream(spark, src, "gauge_readings")
+        to_files(sensor_stats_stream(s), f"{run}/out", f"{run}/chk")
+    got = {r["seq"]: (r["total"], r["mean"], r["levels"], r["top3"])
+           for r in spark.read.schema(STATS_SCHEMA).parquet(f"{run}/out").collect()}
+    assert [got[i][0] for i in range(1, 6)] == [30, 40, 51, 81, 85]
+    assert [got[i][1] for i in range(1, 6)] == [30.0, 20.0, 17.0, 20.25, 17.0]
+    assert got[5][2] == [4, 10, 11, 30]
+    assert [got[i][3] for i in range(1, 6)] == [[30], [30, 10], [30, 10, 11], [11, 30, 30], [11, 30, 30]]
