@@ -21,7 +21,7 @@ def asof_control(data: DataFrame, control: DataFrame, value_cols: list[str],
     """Add ``ctl_seq`` and ``value_cols`` of the latest earlier control row
     (all null when there is none). Copies in either feed are removed by the
     scan's own shuffle."""
-    ctl = control.select("seq", *value_cols).dropDuplicates(["seq"])
+    ctl = control.select("seq", *value_cols).distinct()
     marks = ctl.select("seq", F.lit(True).alias("_ctl"))
     both = (data.withColumn("_ctl", F.lit(False))
             .unionByName(marks, allowMissingColumns=True)

@@ -119,7 +119,7 @@ def field_count_topic(spark: SparkSession, root: str, servers: str | None = None
     msgs = topic_records(counted, F.col("cnt").cast("string"), key=F.col("field"), keep=["seq"])
     ordered = msgs.repartition("key").sortWithinPartitions("key", "seq")
     write_topic(ordered, "field_counts", servers, out_dir or new_run_dir(spark, "topics"))
-    return fields.dropDuplicates(["seq"]).groupBy("field").agg(F.count(F.lit(1)).alias("cnt"))
+    return fields.distinct().groupBy("field").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 class SuffixClient:

@@ -25,7 +25,7 @@ def filter_user(spark: SparkSession, root: str, name: str = "guest") -> DataFram
     """Clicks of one user, matched exactly. The equality filter reaches the
     Parquet scan, so row groups without the name are skipped."""
     return (read_table(spark, root, "pageviews", CLICK_COLS)
-            .where(F.col("user_name") == name).dropDuplicates(["seq"]))
+            .where(F.col("user_name") == name).distinct())
 
 
 def filter_users_in(spark: SparkSession, root: str,
@@ -84,10 +84,10 @@ def unpivot_fields(spark: SparkSession, root: str) -> DataFrame:
 def redelivery_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the click table with redelivered copies removed and return it.
 
-    Copies are equal in every column, so the dedup keys on ``seq`` alone and
-    keeps whichever copy it meets first; distinct records are never merged.
+    Copies are equal in every column, so removing whole-row repeats removes
+    exactly the copies; distinct records are never merged.
     """
-    c = read_table(spark, root, "pageviews").dropDuplicates(["seq"])
+    c = read_table(spark, root, "pageviews").distinct()
     path = out_dir or new_run_dir(spark, "pageviews_dedup")
     c.write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["pageviews"]).parquet(path)

@@ -19,8 +19,10 @@ from eventide.operators.parse import parse_payments
 from eventide.streaming.processors import (
     OrderHistory, PaymentMatcher, PreviousLevelAlert, SensorRunningStats,
 )
-from eventide.streaming.runner import to_files, use_rocksdb_state
+from eventide.sinks.keyed_table import KeyedTable
+from eventide.streaming.runner import run_available, to_files, use_rocksdb_state
 
+DEDUP_DELAY = "1 hour"  # copies of a record arrive together; this bounds dedup state
 ALERT_SCHEMA = "seq long, id string, vc int, prev_vc int"
 STATS_SCHEMA = ("seq long, sensor_id string, vc int, total long, mean double, "
                 "levels array<int>, top3 array<int>")
@@ -42,7 +44,8 @@ def gauge_line_alerts(spark: SparkSession, root: str, run_dir: str | None = None
     previous one; the job is run ``restarts + 1`` times on one checkpoint."""
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "gauge_line_alerts")
-    lines = stream_table(spark, root, "gauge_lines").dropDuplicates(["seq"])
+    lines = (stream_table(spark, root, "gauge_lines")
+             .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]))
     for _ in range(restarts + 1):
         to_files(gauge_alert_stream(lines.select("seq", "value")), f"{run}/out", f"{run}/chk")
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/out")
@@ -62,7 +65,8 @@ def history_restart(spark: SparkSession, root: str, run_dir: str | None = None,
     stopping and restarting on the checkpoint adds no line twice."""
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "history_restart")
-    lines = stream_table(spark, root, "app_pay_lines").dropDuplicates(["seq"])
+    lines = (stream_table(spark, root, "app_pay_lines")
+             .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]))
     for _ in range(restarts + 1):
         to_files(history_stream(lines.select("seq", "value")), f"{run}/out", f"{run}/chk", fmt="json")
     return (spark.read.schema(HISTORY_SCHEMA + ", line string").json(f"{run}/out")
@@ -74,7 +78,9 @@ def union_watermarked(spark: SparkSession, root: str, delay_ms: int = 2000,
     """Merge the click table and the parsed click topic, each with its own
     event-time watermark; the merged watermark is the smaller one
     (``spark.sql.streaming.multipleWatermarkPolicy=min``), so the merge
-    drops nothing. Every click is emitted as JSON."""
+    drops nothing. Every click is emitted as JSON into a table keyed by
+    ``seq``: a redelivered copy replaces its original there, since a stream
+    can carry only one watermark and that one belongs to event time."""
     spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
     run = run_dir or new_run_dir(spark, "union_watermarked")
     a = (with_event_time(stream_table(spark, root, "pageviews"), "ts", watermark_ms=delay_ms)
@@ -83,8 +89,9 @@ def union_watermarked(spark: SparkSession, root: str, delay_ms: int = 2000,
     b = (with_event_time(parse_clicks(raw).where(F.col("_valid")), "ts", watermark_ms=delay_ms)
          .select("seq", "user_name", "url", "ts"))
     merged = a.unionByName(b).select("seq", click_json().alias("json"))
-    to_files(merged, f"{run}/out", f"{run}/chk")
-    return spark.read.schema("seq long, json string").parquet(f"{run}/out").dropDuplicates(["seq"])
+    table = KeyedTable(f"{run}/clicks_json", ["seq"])
+    run_available(merged.writeStream.foreachBatch(table), f"{run}/chk")
+    return table.read_latest(spark, "seq long, json string")
 
 
 def sensor_stats_stream(readings: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def sensor_stats_streamed(spark: SparkSession, root: str, run_dir: str | None =
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "sensor_stats")
     src = (stream_table(spark, root, "gauge_readings")
-           .withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(["seq"]))
+           .withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]))
     to_files(sensor_stats_stream(src), f"{run}/out", f"{run}/chk")
     return spark.read.schema(STATS_SCHEMA).parquet(f"{run}/out")
 
@@ -125,7 +132,7 @@ def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None =
 
     def feed(name):
         return (stream_table(spark, root, name)
-                .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["seq"])
+                .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
                 .select("seq", "value"))
     to_files(payment_match_stream(feed("app_pay_lines"), feed("psp_pay_lines")),
              f"{run}/out", f"{run}/chk")
