@@ -35,12 +35,17 @@ def window_col(time_col: str, size_ms: int, slide_ms: int | None = None) -> Colu
 
 def window_aggregate(df: DataFrame, keys: list[str], ms_col: str, size_ms: int,
                      aggs: list[Column], slide_ms: int | None = None,
-                     watermark_ms: int | None = None) -> DataFrame:
+                     watermark_ms: int | None = None, time_is_timestamp: bool = False) -> DataFrame:
     """Group by ``keys`` and an epoch-aligned window of ``ms_col``; return
     ``keys, stt, edt`` and the aggregates. Partial aggregation runs before
-    the shuffle, so a hot key costs one row per task, not one per click."""
-    d = with_event_time(df, ms_col, watermark_ms=watermark_ms)
-    g = d.groupBy(*keys, window_col(ET, size_ms, slide_ms).alias("_w")).agg(*aggs)
+    the shuffle, so a hot key costs one row per task, not one per click.
+    With ``time_is_timestamp`` the column is already an event-time
+    timestamp (carrying the stream's watermark) and is used as it is."""
+    if time_is_timestamp:
+        d, tcol = df, ms_col
+    else:
+        d, tcol = with_event_time(df, ms_col, watermark_ms=watermark_ms), ET
+    g = d.groupBy(*keys, window_col(tcol, size_ms, slide_ms).alias("_w")).agg(*aggs)
     return g.select(*keys, F.unix_millis("_w.start").alias("stt"),
                     F.unix_millis("_w.end").alias("edt"),
                     *[c for c in g.columns if c not in (*keys, "_w")])
@@ -48,9 +53,10 @@ def window_aggregate(df: DataFrame, keys: list[str], ms_col: str, size_ms: int,
 
 def window_counts(df: DataFrame, keys: list[str], ms_col: str, size_ms: int,
                   slide_ms: int | None = None, watermark_ms: int | None = None,
-                  name: str = "cnt") -> DataFrame:
+                  name: str = "cnt", time_is_timestamp: bool = False) -> DataFrame:
     return window_aggregate(df, keys, ms_col, size_ms, [F.count(F.lit(1)).alias(name)],
-                            slide_ms=slide_ms, watermark_ms=watermark_ms)
+                            slide_ms=slide_ms, watermark_ms=watermark_ms,
+                            time_is_timestamp=time_is_timestamp)
 
 
 def views_and_visitors(df: DataFrame, keys: list[str], ms_col: str, size_ms: int,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.records import click_json
 from eventide.operators.parse import parse_clicks, parse_readings
-from eventide.operators.windows import with_event_time
+from eventide.operators.windows import ET, window_counts, with_event_time
 from eventide.plans.running import order_id_of
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_table
@@ -137,3 +137,22 @@ def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None =
     to_files(payment_match_stream(feed("app_pay_lines"), feed("psp_pay_lines")),
              f"{run}/out", f"{run}/chk")
     return spark.read.schema(MATCH_SCHEMA).parquet(f"{run}/out")
+
+
+def url_view_count_stream(spark: SparkSession, root: str, delay_ms: int = 2000,
+                          run_dir: str | None = None) -> DataFrame:
+    """Views per URL per 10 s window by Spark's own streaming aggregation:
+    event-time watermark ``delay_ms`` behind the largest event time, copies
+    removed within that watermark, ``update`` output mode, and each
+    micro-batch's updated counts upserted into a table keyed by (url, stt,
+    edt). Spark advances the watermark between micro-batches, so a table
+    replayed as a single batch has no late rows and the result equals the
+    batch ``url_view_count``."""
+    use_rocksdb_state(spark)
+    run = run_dir or new_run_dir(spark, "url_view_count_stream")
+    clicks = with_event_time(stream_table(spark, root, "pageviews"), "ts", watermark_ms=delay_ms)
+    counts = window_counts(clicks.dropDuplicatesWithinWatermark(["seq"]), ["url"], ET, 10_000,
+                           time_is_timestamp=True)
+    table = KeyedTable(f"{run}/url_count", ["url", "stt", "edt"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(table), f"{run}/chk")
+    return table.read_latest(spark, "url string, stt long, edt long, cnt long")

@@ -126,3 +126,28 @@ def test_sensor_stats_stream_across_files(spark, tmp_path):
     assert [got[i][1] for i in range(1, 6)] == [30.0, 20.0, 17.0, 20.25, 17.0]
     assert got[5][2] == [4, 10, 11, 30]
     assert [got[i][3] for i in range(1, 6)] == [[30], [30, 10], [30, 10, 11], [11, 30, 30], [11, 30, 30]]
+
+
+def test_streaming_window_counts_follow_batch_watermark(spark, tmp_path):
+    from eventide.operators.windows import ET, window_counts, with_event_time
+    use_rocksdb_state(spark)
+    src, run = tmp_path / "in", tmp_path / "run"
+    src.mkdir()
+    table = KeyedTable(str(tmp_path / "counts"), ["url", "stt", "edt"])
+    batches = [[1000, 12500], [2000, 15000], [16000]]
+    seq = 0
+    for i, times in enumerate(batches):
+        rows = []
+        for t in times:
+            seq += 1
+            rows.append((seq, "u", "/a", t, t))
+        t_ = pa.table({"seq": pa.array([r[0] for r in rows], pa.int64()), "user_name": [r[1] for r in rows],
+                       "url": [r[2] for r in rows], "ts": pa.array([r[3] for r in rows], pa.int64()),
+                       "arrival_ts": pa.array([r[4] for r in rows], pa.timestamp("us", tz="UTC"))})
+        pq.write_table(t_, f"{src}/p{i}.parquet")
+        clicks = with_event_time(_stream(spark, src, "pageviews"), "ts", watermark_ms=2000)
+        counts = window_counts(clicks, ["url"], ET, 10_000, time_is_timestamp=True)
+        run_available(counts.writeStream.outputMode("update").foreachBatch(table), f"{run}/chk")
+    got = sorted(tuple(r) for r in table.read_latest(spark, "url string, stt long, edt long, cnt long").collect())
+    # the click at 2000 arrives after the watermark passed 10000 and is dropped
+    assert got == [("/a", 0, 10000, 1), ("/a", 10000, 20000, 3)]
