@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.records import click_json
 from eventide.operators.parse import parse_clicks, parse_readings
@@ -17,25 +18,23 @@ from eventide.session import new_run_dir
 from eventide.sources.tables import stream_table
 from eventide.operators.parse import parse_payments
 from eventide.streaming.processors import (
-    OrderHistory, PaymentMatcher, PreviousLevelAlert, SensorRunningStats,
+    ALERT_SCHEMA, HISTORY_SCHEMA, MATCH_SCHEMA, ORDER_HISTORY_STATE, PREVIOUS_LEVEL_STATE,
+    SENSOR_STATS_STATE, STATS_SCHEMA, WAITING_STATE, order_history, payment_matcher,
+    previous_level_alert, sensor_running_stats,
 )
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.streaming.runner import run_available, to_files, use_rocksdb_state
 
 DEDUP_DELAY = "1 hour"  # copies of a record arrive together; this bounds dedup state
-ALERT_SCHEMA = "seq long, id string, vc int, prev_vc int"
-STATS_SCHEMA = ("seq long, sensor_id string, vc int, total long, mean double, "
-                "levels array<int>, top3 array<int>")
-MATCH_SCHEMA = "order_id string, app_seq long, psp_seq long, first_side string"
-HISTORY_SCHEMA = "seq long, order_id string, history array<string>"
+NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 
 def gauge_alert_stream(lines: DataFrame) -> DataFrame:
     """Raw reading lines (untrimmed) to rise alerts, keeping each sensor's
     last level as state. Lines that do not parse never touch a sensor."""
     parsed = parse_readings(lines, trim=False).where(F.col("_valid")).select("seq", "id", "vc")
-    return (parsed.groupBy("id")
-            .transformWithStateInPandas(PreviousLevelAlert(), ALERT_SCHEMA, "append", "None"))
+    return parsed.groupBy("id").applyInPandasWithState(
+        previous_level_alert, ALERT_SCHEMA, PREVIOUS_LEVEL_STATE, "append", NO_TIMEOUT)
 
 
 def gauge_line_alerts(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -54,8 +53,8 @@ def gauge_line_alerts(spark: SparkSession, root: str, run_dir: str | None = None
 def history_stream(lines: DataFrame) -> DataFrame:
     """App payment lines to (seq, order_id, history so far, rendered line)."""
     keyed = lines.where(F.col("value").isNotNull()).withColumn("order_id", order_id_of())
-    hist = (keyed.select("seq", "order_id", "value").groupBy("order_id")
-            .transformWithStateInPandas(OrderHistory(), HISTORY_SCHEMA, "append", "None"))
+    hist = keyed.select("seq", "order_id", "value").groupBy("order_id").applyInPandasWithState(
+        order_history, HISTORY_SCHEMA, ORDER_HISTORY_STATE, "append", NO_TIMEOUT)
     return hist.withColumn("line", F.concat(F.lit("["), F.array_join("history", ", "), F.lit("]")))
 
 
@@ -98,8 +97,8 @@ def sensor_stats_stream(readings: DataFrame) -> DataFrame:
     """Readings (``seq, sensor_id, vc``) to running total, mean, distinct
     levels and top three per sensor, with the sensor's summary as state."""
     r = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
-    return (r.groupBy("sensor_id")
-            .transformWithStateInPandas(SensorRunningStats(), STATS_SCHEMA, "append", "None"))
+    return r.groupBy("sensor_id").applyInPandasWithState(
+        sensor_running_stats, STATS_SCHEMA, SENSOR_STATS_STATE, "append", NO_TIMEOUT)
 
 
 def sensor_stats_streamed(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -120,8 +119,8 @@ def payment_match_stream(app_lines: DataFrame, psp_lines: DataFrame) -> DataFram
     psp = parse_payments(psp_lines, "psp")
     both = (app.unionByName(psp).where(F.col("_valid"))
             .select("seq", "order_id", "side", "ts"))
-    return (both.groupBy("order_id")
-            .transformWithStateInPandas(PaymentMatcher(), MATCH_SCHEMA, "append", "None"))
+    return both.groupBy("order_id").applyInPandasWithState(
+        payment_matcher, MATCH_SCHEMA, WAITING_STATE, "append", NO_TIMEOUT)
 
 
 def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Stateful processors for ``transformWithStateInPandas``.
+"""Per-key state functions for ``applyInPandasWithState``.
 
-A key's rows may reach a processor unordered and in several chunks within
-one micro-batch, so each handler concatenates and sorts by ``seq`` first;
-order across micro-batches comes from the source.
+Each function receives a key, the key's rows of one micro-batch (possibly
+unordered and in several chunks) and its ``GroupState``; it sorts the rows
+by ``seq``, continues from the stored state, updates it and yields output
+rows. State travels with the rows, so there is no round trip per state
+access. Order across micro-batches comes from the source.
 """
 
 from __future__ import annotations
@@ -11,8 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 
 def _sorted_rows(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -21,129 +21,94 @@ def _sorted_rows(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pdf.sort_values("seq", kind="stable")
 
 
-class PreviousLevelAlert(StatefulProcessor):
-    """Alert on a reading strictly above the same sensor's previous one.
+PREVIOUS_LEVEL_STATE = "vc int"
+ALERT_SCHEMA = "seq long, id string, vc int, prev_vc int"
 
-    State: the sensor's last level. Input ``seq, id, vc``; output
-    ``seq, id, vc, prev_vc`` for alerting readings.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", StructType([StructField("vc", IntegerType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
-        prev = pdf["vc"].shift(1).astype("float64")
-        if self.last.exists():
-            prev.iloc[0] = self.last.get()[0]
-        alert = prev.notna() & (prev < pdf["vc"])
-        self.last.update((int(pdf["vc"].iloc[-1]),))
-        out = pdf.loc[alert, ["seq", "id", "vc"]].copy()
-        out["prev_vc"] = prev[alert].astype("int32")
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-class OrderHistory(StatefulProcessor):
-    """Each line with all lines of its order so far (state: the order's
-    lines). Input ``seq, order_id, value``; output ``seq, order_id,
-    history``."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.lines = handle.getListState("lines", StructType([StructField("v", StringType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
-        seen = [r[0] for r in self.lines.get()] if self.lines.exists() else []
-        histories = []
-        for v in pdf["value"]:
-            seen.append(v)
-            histories.append(list(seen))
-        self.lines.appendList([(v,) for v in pdf["value"]])
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "order_id": key[0],
-                            "history": histories})
-
-    def close(self) -> None:
-        pass
-
-
-class SensorRunningStats(StatefulProcessor):
-    """Per sensor in arrival order: total and mean so far, the sorted
-    distinct levels so far and the kept top-three list (arrival order up to
-    three readings, then the three largest ascending).
-
-    State: count, total, distinct levels and the kept list. Input ``seq,
-    sensor_id, vc``; output ``seq, sensor_id, vc, total, mean, levels,
-    top3``.
-    """
-
-    STATE = StructType([StructField("n", LongType()), StructField("total", LongType()),
-                        StructField("levels", ArrayType(IntegerType())),
-                        StructField("top3", ArrayType(IntegerType()))])
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("stats", self.STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
-        if self.state.exists():
-            n, total, levels, top = self.state.get()
-            levels, top = set(levels), list(top)
-        else:
-            n, total, levels, top = 0, 0, set(), []
-        vc = pdf["vc"].astype("int64").to_numpy()
-        totals = total + vc.cumsum()
-        counts = n + np.arange(1, len(vc) + 1)
-        level_lists, top_lists = [], []
-        for v in vc.tolist():
-            levels.add(v)
-            level_lists.append(sorted(levels))
-            top.append(v)
-            if len(top) == 4:
-                top.sort()
-                top.pop(0)
-            top_lists.append(list(top))
-        self.state.update((int(counts[-1]), int(totals[-1]), sorted(levels), top))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sensor_id": key[0], "vc": pdf["vc"].to_numpy(),
-                            "total": totals, "mean": totals / counts, "levels": level_lists,
-                            "top3": top_lists})
-
-    def close(self) -> None:
-        pass
-
-
-class PaymentMatcher(StatefulProcessor):
-    """One-to-one matching per order: at most one waiting record per order
-    (the other side matches and consumes it, the same side replaces it).
-    Unmatched records wait without time limit.
-
-    Input ``seq, order_id, side, ts``; output ``order_id, app_seq, psp_seq,
-    first_side``.
-    """
-
-    WAITING = StructType([StructField("seq", LongType()), StructField("side", StringType())])
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.waiting = handle.getValueState("waiting", self.WAITING)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
-        wait = tuple(self.waiting.get()) if self.waiting.exists() else None
-        out = []
-        for seq, side in zip(pdf["seq"].tolist(), pdf["side"].tolist()):
-            if wait is not None and wait[1] != side:
-                app, psp = (wait[0], seq) if wait[1] == "app" else (seq, wait[0])
-                out.append((key[0], app, psp, wait[1]))
-                wait = None
-            else:
-                wait = (seq, side)
-        if wait is None:
-            self.waiting.clear()
-        else:
-            self.waiting.update(wait)
-        yield pd.DataFrame(out, columns=["order_id", "app_seq", "psp_seq", "first_side"])
 
-    def close(self) -> None:
-        pass
+def previous_level_alert(key, rows, state) -> Iterator[pd.DataFrame]:
+    """Alert on a reading strictly above the same sensor's previous one.
+    State: the sensor's last level. Rows ``seq, id, vc``."""
+    pdf = _sorted_rows(rows)
+    prev = pdf["vc"].shift(1).astype("float64")
+    if state.exists:
+        prev.iloc[0] = state.get[0]
+    alert = prev.notna() & (prev < pdf["vc"])
+    state.update((int(pdf["vc"].iloc[-1]),))
+    out = pdf.loc[alert, ["seq", "id", "vc"]].copy()
+    out["prev_vc"] = prev[alert].astype("int32")
+    yield out
+
+
+ORDER_HISTORY_STATE = "lines array<string>"
+HISTORY_SCHEMA = "seq long, order_id string, history array<string>"
+
+
+def order_history(key, rows, state) -> Iterator[pd.DataFrame]:
+    """Each line with all lines of its order so far. State: the order's
+    lines. Rows ``seq, order_id, value``."""
+    pdf = _sorted_rows(rows)
+    seen = list(state.get[0]) if state.exists else []
+    histories = []
+    for v in pdf["value"]:
+        seen.append(v)
+        histories.append(list(seen))
+    state.update((seen,))
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "order_id": key[0], "history": histories})
+
+
+SENSOR_STATS_STATE = "n long, total long, levels array<int>, top3 array<int>"
+STATS_SCHEMA = ("seq long, sensor_id string, vc int, total long, mean double, "
+                "levels array<int>, top3 array<int>")
+
+
+def sensor_running_stats(key, rows, state) -> Iterator[pd.DataFrame]:
+    """Per sensor: total and mean so far, sorted distinct levels so far and
+    the kept top-three list (arrival order up to three readings, then the
+    three largest ascending). Rows ``seq, sensor_id, vc``."""
+    pdf = _sorted_rows(rows)
+    if state.exists:
+        n, total, levels, top = state.get
+        levels, top = set(levels), list(top)
+    else:
+        n, total, levels, top = 0, 0, set(), []
+    vc = pdf["vc"].astype("int64").to_numpy()
+    totals = total + vc.cumsum()
+    counts = n + np.arange(1, len(vc) + 1)
+    level_lists, top_lists = [], []
+    for v in vc.tolist():
+        levels.add(v)
+        level_lists.append(sorted(levels))
+        top.append(v)
+        if len(top) == 4:
+            top.sort()
+            top.pop(0)
+        top_lists.append(list(top))
+    state.update((int(counts[-1]), int(totals[-1]), sorted(levels), top))
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sensor_id": key[0], "vc": pdf["vc"].to_numpy(),
+                        "total": totals, "mean": totals / counts, "levels": level_lists,
+                        "top3": top_lists})
+
+
+WAITING_STATE = "seq long, side string"
+MATCH_SCHEMA = "order_id string, app_seq long, psp_seq long, first_side string"
+
+
+def payment_matcher(key, rows, state) -> Iterator[pd.DataFrame]:
+    """One-to-one matching per order: at most one waiting record (the other
+    side matches and consumes it, the same side replaces it); unmatched
+    records wait without time limit. Rows ``seq, order_id, side``."""
+    pdf = _sorted_rows(rows)
+    wait = tuple(state.get) if state.exists else None
+    out = []
+    for seq, side in zip(pdf["seq"].tolist(), pdf["side"].tolist()):
+        if wait is not None and wait[1] != side:
+            app, psp = (wait[0], seq) if wait[1] == "app" else (seq, wait[0])
+            out.append((key[0], app, psp, wait[1]))
+            wait = None
+        else:
+            wait = (seq, side)
+    if wait is None:
+        state.remove()
+    else:
+        state.update(wait)
+    yield pd.DataFrame(out, columns=["order_id", "app_seq", "psp_seq", "first_side"])
