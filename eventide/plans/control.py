@@ -41,7 +41,7 @@ def dynamic_threshold(spark: SparkSession, root: str, out_dir: str | None = None
          .where(F.col("vc").isNotNull()))
     checked = check_limit(r, limits(spark, root)).select("seq", "sensor_id", "vc", "lim", "passed")
     alerts = checked.where(~F.col("passed"))
-    alerts.write.mode("overwrite").parquet(out_dir or new_run_dir(spark, "threshold_alerts"))
+    alerts.write.parquet(out_dir or new_run_dir(spark, "threshold_alerts"))
     return checked
 
 

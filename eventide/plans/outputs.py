@@ -171,8 +171,9 @@ class JsonLinesWriter:
     """A caller's per-record writer (``open`` / ``process`` / ``close``, as
     Spark's ``foreach`` expects): writes each record as a JSON line into one
     file per partition under ``folder``. A file is written under a temporary
-    name and given its final name only when the partition completes, so a
-    retried task replaces, never duplicates, its output."""
+    name made by this attempt and given its final name only when the
+    partition completes; a failed attempt removes only its own temporary
+    file, and a retry moves its file onto the same final name."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
@@ -180,6 +181,7 @@ class JsonLinesWriter:
     def open(self, partition_id: int, epoch_id: int) -> bool:
         from pyarrow import fs
         self.fs, base = fs.FileSystem.from_uri(self.folder)
+        self.fs.create_dir(base, recursive=True)
         self.final = f"{base}/part-{partition_id:05d}-{epoch_id}.jsonl"
         self.tmp = f"{self.final}.{_uuid.uuid4().hex}.tmp"
         self.out = self.fs.open_output_stream(self.tmp)

@@ -89,5 +89,5 @@ def redelivery_dedup(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     c = read_table(spark, root, "pageviews").distinct()
     path = out_dir or new_run_dir(spark, "pageviews_dedup")
-    c.write.mode("overwrite").parquet(path)
+    c.write.parquet(path)
     return spark.read.schema(SCHEMAS["pageviews"]).parquet(path)

@@ -1,6 +1,7 @@
 """Several outputs from one pass: rows carry a route column and are written
 with ``partitionBy``, so each route lands in its own folder without
-re-reading the input once per route."""
+re-reading the input once per route. Writers refuse an existing path
+rather than replace it."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def write_routes(df: DataFrame, route_col: str, path: str, fmt: str = "parquet") -> str:
-    df.write.mode("overwrite").partitionBy(route_col).format(fmt).save(path)
+    df.write.partitionBy(route_col).format(fmt).save(path)
     return path
 
 
@@ -22,5 +23,5 @@ def read_route(spark: SparkSession, path: str, route_col: str, route: str,
 
 def write_labelled_text(df: DataFrame, route_col: str, line_col: str, path: str) -> str:
     """Write each route's lines as text files under ``<route_col>=<route>``."""
-    df.select(route_col, line_col).write.mode("overwrite").partitionBy(route_col).text(path)
+    df.select(route_col, line_col).write.partitionBy(route_col).text(path)
     return path

@@ -1,15 +1,19 @@
 """An idempotent keyed table for ``foreachBatch``.
 
-Each micro-batch is written under its own ``batch=<id>`` folder with
-overwrite, so a batch replayed after a restart replaces its own earlier
-attempt instead of adding rows twice. Reading keeps, per key, the row of
-the latest batch (``upsert``) or sums a count column over batches
-(``add``). The read is a grouped aggregate that combines map-side.
+Each write of a micro-batch goes to a new folder
+``batch=<id>/attempt=<time>-<random>``; nothing is ever replaced or removed.
+A batch replayed after a restart simply writes a newer attempt, and readers
+use only the newest attempt of each batch (a failed write leaves no visible
+files, since Spark commits files only when the write job succeeds). Reading
+keeps, per key, the row of the latest batch (``read_latest``, an upsert) or
+sums a count over batches (``read_added``); both are grouped aggregates
+that combine map-side.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +26,16 @@ class KeyedTable:
         self.retries = retries
         self.backoff_s = backoff_s
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={int(batch_id):020d}"
+    def _attempt_path(self, batch_id: int) -> str:
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path}/batch={int(batch_id):020d}/attempt={attempt}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch; a failed write is retried up to
-        ``retries`` times, each attempt replacing the previous one."""
+        ``retries`` times, each attempt into a folder of its own."""
         for attempt in range(self.retries + 1):
             try:
-                df.write.mode("overwrite").parquet(self.batch_path(batch_id))
+                df.write.parquet(self._attempt_path(batch_id))
                 return
             except Exception:
                 if attempt == self.retries:
@@ -40,15 +45,19 @@ class KeyedTable:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write_batch(df, batch_id)
 
-    def _all(self, spark: SparkSession, schema: str | None) -> DataFrame:
+    def read_all(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """Rows of the newest attempt of every batch, with ``batch``."""
         reader = spark.read
         if schema:
-            reader = reader.schema(schema + ", batch long")
-        return reader.parquet(self.path)
+            reader = reader.schema(schema + ", batch long, attempt string")
+        rows = reader.parquet(self.path)
+        newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        # One row per batch: small, so it is broadcast.
+        return rows.join(F.broadcast(newest), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def read_latest(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """One row per key: the row from the latest batch that wrote it."""
-        rows = self._all(spark, schema)
+        rows = self.read_all(spark, schema)
         cols = [c for c in rows.columns if c not in (*self.keys, "batch")]
         last = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
@@ -56,5 +65,5 @@ class KeyedTable:
 
     def read_added(self, spark: SparkSession, count_col: str, schema: str | None = None) -> DataFrame:
         """One row per key with ``count_col`` summed over all batches."""
-        rows = self._all(spark, schema)
+        rows = self.read_all(spark, schema)
         return rows.groupBy(*self.keys).agg(F.sum(count_col).alias(count_col))

@@ -6,8 +6,8 @@ record instead: ``M`` is the largest event time among earlier records
 (earlier batches' maxima plus an ordered scan inside the batch), and a
 record whose window ``[stt, edt)`` satisfies ``M >= edt + delay + lateness``
 is dropped. Each batch writes its count increments and its largest event
-time under its own batch folder, replacing any earlier attempt, so a
-restarted query neither loses nor double-counts a batch.
+time as a new attempt of its own batch, and readers use the newest attempt
+per batch, so a restarted query neither loses nor double-counts a batch.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ class LateAwareWindowCounts:
 
     def _prior_max(self, spark: SparkSession, batch_id: int):
         try:
-            m = spark.read.parquet(self.marks.path)
-        except Exception:
+            m = self.marks.read_all(spark, "max_ts long, one int")
+            row = m.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()
+        except Exception:  # no earlier batch has written a mark yet
             return None
-        row = m.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()
         return row[0] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
