@@ -119,22 +119,41 @@ def bucketed(df: DataFrame, order_col: str, n_buckets: int | None = None) -> Dat
     return with_bucket(df, order_col, bucket_bounds(df, order_col, n))
 
 
+def _surrogates(df: DataFrame, keys: list[str]) -> list[str]:
+    """The partition columns that ``null_free_keys`` made for ``keys``."""
+    cols = []
+    for i, k in enumerate(keys):
+        cols += [f"_kn{i}", f"_kv{i}"] if f"_kn{i}" in df.columns else [k]
+    return cols
+
+
 def running(df: DataFrame, keys: list[str], order: list[str],
             specs: dict[str, Running], n_buckets: int | None = None,
-            dedup: bool = True) -> DataFrame:
+            dedup: bool = True, keep_partitioning: bool = False,
+            partitioned: bool = False) -> DataFrame:
     """Add one column per spec holding the running value per ``keys`` in
     ``order``. ``keys`` may be empty for a scan over the whole table.
 
     A ``prev`` spec also adds ``<name>_found``: whether a previous row exists.
     With ``dedup`` redelivered copies (rows equal in every column) are
     removed first, reusing the scan's own shuffle.
+
+    Scans can be chained: ``keep_partitioning`` keeps the bucket and key
+    columns, and a following scan over the same keys and order with
+    ``partitioned`` reuses them, and the data's existing partitioning, so it
+    adds no shuffle of the rows.
     """
-    b = bucketed(df, order[0], n_buckets)
-    b, kcols = null_free_keys(b, keys)
-    part = [*kcols, BKT]
-    base = b.repartition(*part)
-    if dedup:
-        base = base.distinct()
+    if partitioned:
+        kcols = _surrogates(df, keys)
+        part = [*kcols, BKT]
+        base = df
+    else:
+        b = bucketed(df, order[0], n_buckets)
+        b, kcols = null_free_keys(b, keys)
+        part = [*kcols, BKT]
+        base = b.repartition(*part)
+        if dedup:
+            base = base.distinct()
     w = Window.partitionBy(*part).orderBy(*order)
     w_inc = w.rowsBetween(UP, 0)
     w_exc = w.rowsBetween(UP, -1)
@@ -228,7 +247,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         elif s.kind == "set":
             e = F.array_sort(F.array_union(pcol, wcol))
         out = out.withColumn(name, e)
-    drop = ["_rn", BKT, *[c for c in kcols if c not in keys],
+    kept = [] if keep_partitioning else [BKT, *[c for c in kcols if c not in keys]]
+    drop = ["_rn", *kept,
             *[f"_w_{n}" for n in specs], *[f"_p_{n}" for n in specs],
             *[f"_p_{n}_found" for n, s in specs.items() if s.kind == "prev"]]
     return out.drop(*drop)
