@@ -21,10 +21,30 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_STORE)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 600) -> None:
+def _start(writer: DataStreamWriter, partitions: int | None):
+    """Start a query with its own shuffle partition count.
+
+    A stream keeps the count of its first run for its state, and adaptive
+    execution does not coalesce stream shuffles, so the count should follow
+    the cluster's parallelism rather than a batch-sized session setting. The
+    query clones the session's settings when it starts, so the change is
+    scoped to this query."""
+    spark = SparkSession.getActiveSession()
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 600,
+                  partitions: int | None = None) -> None:
     """Start ``writer`` with ``availableNow`` on ``checkpoint`` and wait."""
-    q = (writer.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = _start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True),
+               partitions)
     try:
         if not q.awaitTermination(timeout_s):
             raise TimeoutError(f"stream did not finish in {timeout_s}s")
