@@ -36,15 +36,15 @@ def running_url_clicks(spark: SparkSession, root: str) -> DataFrame:
     return numbered(_clicks(spark, root, ["url"]), ["url"], "cnt").select("seq", "url", "cnt")
 
 
-def count_windows(numbered_df: DataFrame, keys: list[str], size: int, slide: int,
-                  n: str = "n") -> DataFrame:
+def count_windows(numbered_df: DataFrame, size: int, slide: int, n: str = "n") -> DataFrame:
     """Sliding count windows: at every ``slide``-th record of a key the window
     fires over its last ``size`` records (fewer at the start).
 
-    Each record is sent to the (at most ``ceil(size / slide)``) firings that
-    cover it, then firings are grouped. Returns ``keys, n, first_seq,
-    last_seq, cnt``. A firing number beyond a key's last record is dropped by
-    the caller's check that the group holds record number n itself.
+    Returns one row per (record, firing that covers it) with the firing's
+    number in ``_fire``; each record is in at most ``ceil(size / slide)``
+    firings. Callers group by key and ``_fire`` and keep a group only when
+    it holds the record numbered ``_fire`` itself, which drops firings past
+    a key's last record.
     """
     i = F.col(n)
     lo = F.ceil(i / slide) * slide
@@ -58,7 +58,7 @@ def count_window_sliding(spark: SparkSession, root: str, size: int = 5,
                          slide: int = 3) -> DataFrame:
     """Per user, every third click fires over that user's last five."""
     num = numbered(_clicks(spark, root, ["user_name"]), ["user_name"])
-    f = count_windows(num, ["user_name"], size, slide)
+    f = count_windows(num, size, slide)
     return (f.groupBy("user_name", F.col("_fire").alias("n"))
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("cnt"), F.max("n").alias("_top"))
@@ -70,7 +70,7 @@ def count_window_all(spark: SparkSession, root: str, size: int = 10,
     """Over all clicks, every fifth fires over the last ten: counts and
     distinct users (a null user counts as one)."""
     num = numbered(_clicks(spark, root, ["user_name"]), [])
-    f = count_windows(num, [], size, slide)
+    f = count_windows(num, size, slide)
     users = F.count_distinct("user_name") + F.max(F.col("user_name").isNull().cast("int"))
     return (f.groupBy(F.col("_fire").alias("n"))
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
