@@ -222,7 +222,15 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         elif s.kind == "list":
             e = F.flatten(F.collect_list(sc).over(wb_exc))
         elif s.kind == "set":
-            e = F.array_distinct(F.flatten(F.collect_list(sc).over(wb_exc)))
+            # Carry each value only from the bucket where it first appears, so
+            # the carried arrays grow by new values, not by whole bucket sets.
+            firsts = (summary.select(*kcols, BKT, F.explode(sc).alias("_v"))
+                      .groupBy(*kcols, "_v").agg(F.min(BKT).alias(BKT))
+                      .groupBy(*kcols, BKT).agg(F.collect_list("_v").alias(f"_n_{name}")))
+            prefix = prefix.join(firsts, [*kcols, BKT], "left")
+            e = F.flatten(F.collect_list(f"_n_{name}").over(wb_exc))
+            prefix = prefix.withColumn(f"_p_{name}", e).drop(f"_n_{name}")
+            continue
         prefix = prefix.withColumn(f"_p_{name}", e)
     prefix = prefix.drop(*[f"_s_{n}" for n in specs])
 
