@@ -15,6 +15,7 @@ from eventide.functions.time import epoch_ms, floor_to, utc_day_start
 from eventide.operators.sessions import sessions
 from eventide.operators.topk import top_k
 from eventide.operators.windows import views_and_visitors, window_counts
+from eventide.session import work_dir
 from eventide.sources.tables import read_table, records
 
 TEN_S, EIGHT_S, FIVE_S, HOUR, DAY = 10_000, 8_000, 5_000, 3_600_000, 86_400_000
@@ -154,6 +155,10 @@ def unique_visitors_approx(spark: SparkSession, root: str,
         .withColumn("day_start", utc_day_start("ts"))
     est = c.groupBy("day_start").agg(
         F.approx_count_distinct("user_name", 0.01).cast("double").alias("uv_est"))
+    # One row per day: checkpointed to the shared checkpoint folder so that
+    # the clicks are not scanned again to pick the days to recount.
+    work_dir(spark)
+    est = est.checkpoint()
     small = est.where(F.col("uv_est") < exact_below).select("day_start")
     exact = (c.where(F.col("user_name").isNotNull())
              .join(F.broadcast(small), "day_start", "left_semi")
