@@ -79,9 +79,9 @@ CLICK_ROW_SCHEMA = "seq long, user_name string, url string, ts long"
 
 
 def click_table_upsert(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Every click upserted by ``seq`` into the table ``click_rows``; each
-    micro-batch replaces its own earlier attempt, so replays and restarts
-    leave one row per record. (With a database, ``sinks.jdbc.JdbcUpsert``
+    """Every click upserted by ``seq`` into the table ``click_rows``; a
+    replayed micro-batch writes a newer attempt and only the newest attempt
+    of each batch is read, so replays and restarts leave one row per record. (With a database, ``sinks.jdbc.JdbcUpsert``
     is the same ``foreachBatch`` function against a JDBC table.)"""
     run = run_dir or new_run_dir(spark, "click_rows")
     table = KeyedTable(f"{run}/click_rows", ["seq"])
