@@ -30,6 +30,7 @@ def test_strip_removes_control_characters(spark):
 
 
 def test_strict_integers(spark):
+    # made-up values for the test, several deliberately malformed
     ok = {"12": True, "+12": True, "-3": True, "007": True, " 1": False, "1 ": False,
           "12.5": False, "": False, "1\r": False, "1\n": False, "abc": False,
           "9223372036854775807": True, "9223372036854775808": False}

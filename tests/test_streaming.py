@@ -27,6 +27,7 @@ def test_history_survives_restarts(spark, tmp_path):
     use_rocksdb_state(spark)
     src, run = tmp_path / "in", tmp_path / "run"
     src.mkdir()
+    # made-up payment lines for the test, with padding and a null value
     batches = [[(1, "o1,pay,1"), (2, "o2,pay,2")], [(3, " o1 ,refund,3"), (4, None)],
                [(5, "o1,pay,5"), (6, "o2")]]
     for i, b in enumerate(batches):
@@ -44,6 +45,7 @@ def test_gauge_alerts_carry_state_across_batches(spark, tmp_path):
     use_rocksdb_state(spark)
     src, run = tmp_path / "in", tmp_path / "run"
     src.mkdir()
+    # made-up lines for the test; "g, 99,4" and "g,12.5,5" are deliberately malformed
     batches = [[(1, "g,30,1"), (2, "g,10,2")], [(3, "g,11,3"), (4, "g, 99,4"), (5, "g,12.5,5")],
                [(6, "g,30,6"), (7, "g,4,7"), (8, "h,5,8")]]
     for i, b in enumerate(batches):
