@@ -43,23 +43,11 @@ def in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
     return staged(df.withColumn("part", F.spark_partition_id()), name)
 
 
-def successors(keys: DataFrame) -> DataFrame:
-    """For distinct rows (k, h), the next row (next_k, next_h) in that order;
-    the last is followed by the first.
-
-    The order is global, yet every window spans one range partition; only one
-    head per partition meets in a single task."""
-    ordered = in_order(keys.distinct(), ["k", "h"], "order")
-    me = F.struct("k", "h")
-    heads = ordered.groupBy("part").agg(F.min(me).alias("head"))
-    first = F.first("head").over(Window.orderBy("part").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing))
-    heads = heads.select("part", F.coalesce(F.lead("head").over(Window.orderBy("part")),
-                                            first).alias("head"))
-    after = F.lead(me).over(Window.partitionBy("part").orderBy("k", "h"))
-    return (ordered.withColumn("next", after).join(F.broadcast(heads), "part")
-            .withColumn("next", F.coalesce("next", "head"))
-            .select("k", "h", F.col("next.k").alias("next_k"), F.col("next.h").alias("next_h")))
+def range_heads(keys: DataFrame) -> list[tuple[int, int]]:
+    """The least (k, h) of every range partition of ``keys``, in order. At most
+    one per shuffle partition reaches the driver."""
+    parts = keys.repartitionByRange("k", "h").groupBy(F.spark_partition_id().alias("part"))
+    return sorted((r["head"]["k"], r["head"]["h"]) for r in parts.agg(F.min(F.struct("k", "h")).alias("head")).collect())
 
 
 def running_start(ordered: DataFrame, value: str, order: list[str], group: str) -> DataFrame:

@@ -9,10 +9,10 @@ All steps are DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import row_key, successors, table
+from .common import NO_ID, range_heads, row_key, table
 
 #: Words; longer ones are cut, so text without white space has pieces too.
 PIECE = r"[^\x20\x09-\x0D]{1,8}"
@@ -68,27 +68,29 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and an edited form of it, whose last quarter
     is the beginning of the next document by id, and compare them.
 
-    Null texts are empty, null ids come first, and rows equal in id and text
-    count as one in the order. Whole texts cross the network once; the next
-    document sends only the part that is copied, and its hashes."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = (table(spark, root, "documents", "doc_id", "text").select("doc_id", text.alias("text"), *row_key())
-            .withColumn("n_chars", F.length("text").cast("long")))
-    order = successors(docs.select("k", "h"))
-    sizes = order.join(docs.select("k", "h", "n_chars").distinct(), ["k", "h"])
-    follows = sizes.select(F.col("next_k").alias("k"), F.col("next_h").alias("h"),
-                           F.col("k").alias("to_k"), F.col("h").alias("to_h"),
-                           F.floor(F.col("n_chars") / 4).cast("int").alias("q"))
-    marked = docs.withColumn("marks", winnow(F.col("text")))
-    heads = (marked.join(follows, ["k", "h"])
-             .select(F.col("to_k").alias("k"), F.col("to_h").alias("h"),
-                     F.expr("substring(text, 1, q)").alias("copied"), hashes(F.col("marks")).alias("next"))
-             .dropDuplicates(["k", "h"]))
-    edited = F.concat(F.expr("substring(text, 1, int(n_chars - floor(n_chars / 4)))"), F.col("copied"))
-    return (marked.join(heads, ["k", "h"]).withColumn("edited", edited)
+    Null texts are empty, null ids come first and equal ids are ordered by text.
+    Whole texts cross the network once, into ranges of successive ids; the last
+    document of a range is followed by the first of the next."""
+    docs = table(spark, root, "documents", "doc_id", "text")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *row_key())
+    heads = range_heads(docs.select("k", "h")) or [(NO_ID, 0)]
+    # which range a row lies in: the number of range heads up to its key
+    bounds = F.array(*[F.struct(F.lit(k).cast("long").alias("k"), F.lit(h).cast("long").alias("h")) for k, h in heads])
+    part = F.size(F.filter(bounds, lambda b: b <= F.struct("k", "h")))
+    after = spark.createDataFrame([(k, h, i or len(heads)) for i, (k, h) in enumerate(heads)],
+                                  "k long, h long, part int")
+    marked = docs.withColumn("part", part).withColumn("marks", winnow(F.col("text")))
+    this = F.struct("text", hashes(F.col("marks")).alias("own"))
+    follows = F.lead(this).over(Window.partitionBy("part").orderBy("k", "h"))
+    first = (docs.join(F.broadcast(after), ["k", "h"]).withColumn("marks", winnow(F.col("text")))
+             .select("part", this.alias("first")).dropDuplicates(["part"]))
+    rows = (marked.withColumn("next", follows).join(first, "part")
+            .withColumn("next", F.coalesce("next", "first")).withColumn("n_chars", F.length("text").cast("long")))
+    edited = F.expr("concat(substring(text, 1, int(n_chars - n_chars div 4)), substring(next.text, 1, int(n_chars div 4)))")
+    return (rows.withColumn("edited", edited)
             .withColumn("edited_marks", winnow(F.col("edited"))).withColumn("own", hashes(F.col("marks")))
             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                     as_text(F.col("marks")).alias("fingerprint"),
                     as_text(F.col("edited_marks")).alias("edited_fingerprint"),
                     likeness(F.col("own"), hashes(F.col("edited_marks"))).alias("near_edited"),
-                    likeness(F.col("own"), F.col("next")).alias("near_next")))
+                    likeness(F.col("own"), F.col("next.own")).alias("near_next")))
