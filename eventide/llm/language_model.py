@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import staged, table
+from .counters import sum_counters
 from .labels import held_out
 from .words import coded_words, hash_words, in_parts
 
-FREQUENT, CONTEXTS = 1 << 15, 128
+FREQUENT, CONTEXTS = 1 << 14, 128
 #: Frequent words with a context restaurant of their own; the others share the rest.
 OWN_CONTEXT = 112
 END = b"\n"
@@ -219,21 +220,15 @@ def score_texts(texts: DataFrame) -> DataFrame:
     tokens = staged(texts.select("doc_id", "text", "held_out").mapInPandas(_tokens(spark.sparkContext.broadcast(frequent)), TOKENS), "tokens")
     often, rare = tokens.where("slot < 0"), tokens.where("slot >= 0")
 
-    def count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FREQUENT * CONTEXTS, np.int64)
-        for r in (r for b in batches for r in b.itertuples()):
+    def learned_pairs(rows: pd.DataFrame) -> np.ndarray:
+        parts = []
+        for r in rows.itertuples():
             learn = ~np.frombuffer(r.held, bool)[np.frombuffer(r.docs, np.uint16)]
             key = np.frombuffer(r.words, np.uint16).astype(np.int64) * CONTEXTS + np.frombuffer(r.contexts, np.uint8)
-            at, n = np.unique(key[learn], return_counts=True)
-            total[at] += n
-        at = np.flatnonzero(total)
-        for i in range(0, len(at), 1 << 18):
-            yield pd.DataFrame({"pair": at[i:i + (1 << 18)], "n": total[at[i:i + (1 << 18)]]})
+            parts.append(key[learn])
+        return np.concatenate(parts)
 
-    few = often.select("held", "words", "contexts", "docs").coalesce(spark.sparkContext.defaultParallelism)
-    counts = few.mapInPandas(count_frequent, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table_ = np.zeros(FREQUENT * CONTEXTS, np.int64)
-    table_[counts["pair"]] = counts["n"]
+    counts = sum_counters(often.select("held", "words", "contexts", "docs"), learned_pairs, FREQUENT * CONTEXTS, lambda n: n)
 
     size = rare.agg(F.sum("n")).first()[0] or 0
     # 64 slots of word hashes, each cut further where the corpus is large
@@ -247,8 +242,8 @@ def score_texts(texts: DataFrame) -> DataFrame:
         found = Rare(rows, int(key[0])).totals()
         return pd.DataFrame({"item": np.arange(len(found)), "value": found.astype(float)})
 
-    pair = np.flatnonzero(table_)
-    word, context, customers = pair // CONTEXTS, pair % CONTEXTS, table_[pair]
+    pair = np.flatnonzero(counts)
+    word, context, customers = pair // CONTEXTS, pair % CONTEXTS, counts[pair]
     seating = gibbs(word, context, customers, FREQUENT, seed=1)
     of_word = np.bincount(word, customers, FREQUENT)
     seating.word *= of_word > 0
@@ -264,11 +259,15 @@ def score_texts(texts: DataFrame) -> DataFrame:
         chance = totals.predict(r.pair_context, r.customers, r.seating.pair, sent, r.seating.word[:, r.pair_word])
         return doc_sums(r.doc, r.count[r.word], chance[r.pair])
 
-    every = np.arange(FREQUENT * CONTEXTS)
-    tables = np.zeros((SAMPLES, FREQUENT * CONTEXTS))
-    tables[:, pair] = seating.pair
-    above = np.array([np.repeat(np.bincount(word, t, FREQUENT), CONTEXTS) for t in seating.pair])
-    chances = totals.predict(every % CONTEXTS, table_, tables, above, np.repeat(seating.word, CONTEXTS, 1)).astype(np.float32)
+    chances = np.empty(FREQUENT * CONTEXTS, np.float32)
+    sent = np.array([np.bincount(word, t, FREQUENT) for t in seating.pair])
+    for i in range(0, FREQUENT, 1024):  # a part at a time, to spare the driver's memory
+        at = np.arange(i * CONTEXTS, (i + 1024) * CONTEXTS)
+        lo, hi = np.searchsorted(pair, (at[0], at[-1] + 1))
+        tables = np.zeros((SAMPLES, len(at)))
+        tables[:, pair[lo:hi] - at[0]] = seating.pair[:, lo:hi]
+        of = at // CONTEXTS
+        chances[at] = totals.predict(at % CONTEXTS, counts[at], tables, sent[:, of], seating.word[:, of])
     shared = spark.sparkContext.broadcast((of_word, chances))
 
     def frequent_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

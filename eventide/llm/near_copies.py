@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .common import row_key, staged, table
+from .counters import sum_counters
 from .graph import connected_components
 from .words import coded_words, hash_words, in_parts
 
 WORDS = 5
 #: Least similarity in hundredths.
 ALIKE = 80
-#: The frequency sketch has 2**BITS counters: a few MB, whatever the corpus.
-BITS, SLICES = 23, 64
+#: The frequency sketch has 2**BITS counters of a byte, whatever the corpus. More
+#: counters tell rare shingles apart better, so fewer unlinked documents meet.
+BITS = 25
 #: Sets that are joined in one task at a time.
 BLOCK = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -56,35 +58,13 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def bucket_levels(df: DataFrame, hashes: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """How often each of 2**BITS hash buckets occurs, as one byte on a log
-    scale. Tasks send their counters in slices, which are summed in parallel."""
-    width = (1 << BITS) // SLICES
+def bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << BITS, np.uint32)
-        for b in batches:
-            for part in in_parts(b):
-                at, n = np.unique((hashes(part) >> np.uint64(64 - BITS)).astype(np.int64), return_counts=True)
-                total[at] += n.astype(np.uint32)
-        for i, s in enumerate(total.reshape(SLICES, width)):
-            if s.any():
-                yield pd.DataFrame({"slice": [i], "counts": [s.tobytes()]})
-
-    def add(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(width, np.uint64)
-        for b in rows:
-            for c in b["counts"]:
-                total += np.frombuffer(c, np.uint32)
-        level = np.minimum(255, np.round(8 * np.log2(total + 1.0))).astype(np.uint8)
-        yield pd.DataFrame({"slice": [key[0]], "counts": [level.tobytes()]})
 
-    few = df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
-    parts = few.mapInPandas(count, "slice int, counts binary")
-    out = np.zeros((SLICES, width), np.uint8)
-    for r in parts.groupBy("slice").applyInPandas(add, "slice int, counts binary").collect():
-        out[r["slice"]] = np.frombuffer(r["counts"], np.uint8)
-    return out.ravel()
+def log_level(counts: np.ndarray) -> np.ndarray:
+    """Counts as one byte on a log scale."""
+    return np.minimum(255, np.round(8 * np.log2(counts + 1.0))).astype(np.uint8)
 
 
 def _prefixes(levels, alike: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -95,7 +75,7 @@ def _prefixes(levels, alike: int) -> Callable[[Iterator[pd.DataFrame]], Iterator
             rows = []
             for s in shingle_sets(part["text"].tolist()):
                 first = len(s) - -(-alike * len(s) // 100) + 1 if len(s) else 0
-                order = np.lexsort((s, levels.value[(s >> np.uint64(64 - BITS)).astype(np.int64)]))[:first]
+                order = np.lexsort((s, levels.value[bucket(s)]))[:first]
                 rows.append((hashlib.blake2b(s.tobytes(), digest_size=16).digest(), len(s), s[order].view(np.int64)))
             out = pd.DataFrame(rows, columns=["set", "n", "first"])
             yield part[["doc_id", "k", "h"]].reset_index(drop=True).join(out)
@@ -203,8 +183,8 @@ def link_documents(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     linked. Every pair of different sets that could link is compared exactly."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *row_key(), "text")
-    levels = spark.sparkContext.broadcast(bucket_levels(
-        docs.select("text"), lambda b: np.concatenate(shingle_sets(b["text"].tolist()) or [np.empty(0, np.uint64)])))
+    levels = spark.sparkContext.broadcast(sum_counters(
+        docs.select("text"), lambda b: bucket(np.concatenate(shingle_sets(b["text"].tolist()))), 1 << BITS, log_level))
     members = staged(texts.mapInPandas(_prefixes(levels, alike), "doc_id long, k long, h long, set binary, n long, first array<long>")
                      .withColumn("sid", F.xxhash64("set")), "members")
     filled = members.where("n > 0")
@@ -216,14 +196,12 @@ def link_documents(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     chosen = staged(filled.select("set", "sid", "n", "k", "h").join(groups.withColumnRenamed("node", "sid"), "sid")
                     .groupBy("set", "sid", "n", "component").agg(F.min(F.struct("k", "h")).alias("row"))
                     .select("set", "sid", "n", "component", "row.k", "row.h"), "chosen")
-    wanted = spark.sparkContext.broadcast(np.packbits(bucket_levels(
-        chosen.select("h"), lambda b: b["h"].to_numpy().view(np.uint64)) > 0))
+    wanted = spark.sparkContext.broadcast(sum_counters(
+        chosen.select("h"), lambda b: bucket(b["h"].to_numpy()), 1 << BITS, lambda n: n > 0))
 
     def again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            at = (b["h"].to_numpy().view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
-            hit = b[(wanted.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
-            for part in in_parts(hit):
+            for part in in_parts(b[wanted.value[bucket(b["h"].to_numpy())]]):
                 yield part[["k", "h"]].assign(shingles=[s.tobytes() for s in shingle_sets(part["text"].tolist())])
 
     sets = texts.select("k", "h", "text").mapInPandas(again, "k long, h long, shingles binary")
