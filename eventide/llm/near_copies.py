@@ -188,10 +188,13 @@ def link_documents(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     members = staged(texts.mapInPandas(_prefixes(levels, alike), "doc_id long, k long, h long, set binary, n long, first array<long>")
                      .withColumn("sid", F.xxhash64("set")), "members")
     filled = members.where("n > 0")
-    met = (filled.select("set", "sid", "first").dropDuplicates(["set"])
-           .select("sid", F.explode("first").alias("shingle"))
-           .withColumn("lead", F.min("sid").over(Window.partitionBy("shingle"))))
-    groups = connected_components(met.where("sid <> lead").select(F.col("lead").alias("a"), F.col("sid").alias("b")))
+    # sets that share a shingle are chained by size; where sizes differ too much for a link, the chain
+    # breaks, and no two sets on either side of the gap can link
+    smaller = F.lag(F.struct("n", "sid")).over(Window.partitionBy("shingle").orderBy("n", "sid"))
+    met = (filled.select("set", "sid", "n", "first").dropDuplicates(["set"])
+           .select("sid", "n", F.explode("first").alias("shingle")).withColumn("smaller", smaller)
+           .where(F.col("smaller.n") * 100 >= F.col("n") * alike))
+    groups = connected_components(met.select(F.col("smaller.sid").alias("a"), F.col("sid").alias("b")))
     # one text for each different set that met another; the texts are found by a small filter, then exactly
     chosen = staged(filled.select("set", "sid", "n", "k", "h").join(groups.withColumnRenamed("node", "sid"), "sid")
                     .groupBy("set", "sid", "n", "component").agg(F.min(F.struct("k", "h")).alias("row"))
