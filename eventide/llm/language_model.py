@@ -26,15 +26,15 @@ from .counters import sum_counters
 from .labels import held_out
 from .words import coded_words, hash_words, in_parts
 
-FREQUENT, CONTEXTS = 1 << 14, 128
+FREQUENT, CONTEXTS = 1 << 15, 64
 #: Frequent words with a context restaurant of their own; the others share the rest.
-OWN_CONTEXT = 112
+OWN_CONTEXT = 48
 END = b"\n"
 #: Discount and strength of the context restaurants and of their parent.
 LOWER, UPPER, STRENGTH = 0.8, 0.6, 1.0
 BURN_IN, SAMPLES = 1, 3
 #: Rare tokens that one task holds.
-TASK_TOKENS = 6_000_000
+TASK_TOKENS = 2_000_000
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
