@@ -112,10 +112,10 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
     """Hashes of the most frequent words, most frequent first. Every part of
     the input names its own candidates."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (p for b in batches for p in in_parts(b, 2000)):
+        for part in (p for b in batches for p in in_parts(b)):
             codes, names, _ = coded_words(part["text"].tolist(), END)
             n = np.bincount(codes, minlength=len(names))
-            top = np.argsort(-n, kind="stable")[:FREQUENT // 2]
+            top = np.argsort(-n, kind="stable")[:FREQUENT // 8]
             yield pd.DataFrame({"word": hash_words([names[i] for i in top]).view(np.int64), "n": n[top]})
 
     found = (texts.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -130,7 +130,7 @@ def _tokens(frequent) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
         known = frequent.value
         by_hash = np.argsort(known)
         base = TaskContext.get().partitionId() << 36
-        for part in (p for b in batches for p in in_parts(b, 1000)):
+        for part in (p for b in batches for p in in_parts(b)):
             codes, names, sizes = coded_words(part["text"].tolist(), END)
             hashes = hash_words(names)
             at = np.minimum(np.searchsorted(known[by_hash], hashes), len(known) - 1)
