@@ -27,14 +27,13 @@ from eventide.streaming.runner import run_available, to_files
 from eventide.streaming.window_counts import LateAwareWindowCounts
 
 ROLL_RECORDS = 100_000  # about 10 MB of click JSON lines per file
-DEDUP_DELAY = "1 hour"  # copies of a record arrive together; this bounds dedup state
 
 
 def _click_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The click table as a stream, copies removed within an arrival-time
-    watermark so that dedup state stays bounded."""
+    """The click table as a stream without copies. No watermark applies, which
+    would also drop records that are read late."""
     s = stream_table(spark, root, "pageviews")
-    return s.withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
+    return s.dropDuplicates(["seq"])
 
 
 def click_json_buckets(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -98,7 +97,7 @@ def url_count_upsert(spark: SparkSession, root: str, run_dir: str | None = None)
     no padding around the time) are set aside."""
     run = run_dir or new_run_dir(spark, "url_count")
     raw = (stream_table(spark, root, "click_lines")
-           .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]))
+           .dropDuplicates(["seq"]))
     parsed = parse_clicks(raw, trim=False)
     valid = parsed.where(F.col("_valid")).select("seq", "url", "ts")
     sink = LateAwareWindowCounts(f"{run}/url_count", ["url"], "ts", 10_000, 2_000)

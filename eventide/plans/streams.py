@@ -25,7 +25,6 @@ from eventide.streaming.processors import (
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.streaming.runner import run_available, to_files, use_rocksdb_state
 
-DEDUP_DELAY = "1 hour"  # copies of a record arrive together; this bounds dedup state
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 
@@ -44,7 +43,7 @@ def gauge_line_alerts(spark: SparkSession, root: str, run_dir: str | None = None
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "gauge_line_alerts")
     lines = (stream_table(spark, root, "gauge_lines")
-             .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]))
+             .dropDuplicates(["seq"]))
     for _ in range(restarts + 1):
         to_files(gauge_alert_stream(lines.select("seq", "value")), f"{run}/out", f"{run}/chk")
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/out")
@@ -65,7 +64,7 @@ def history_restart(spark: SparkSession, root: str, run_dir: str | None = None,
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "history_restart")
     lines = (stream_table(spark, root, "app_pay_lines")
-             .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]))
+             .dropDuplicates(["seq"]))
     for _ in range(restarts + 1):
         to_files(history_stream(lines.select("seq", "value")), f"{run}/out", f"{run}/chk", fmt="json")
     return (spark.read.schema(HISTORY_SCHEMA + ", line string").json(f"{run}/out")
@@ -107,7 +106,7 @@ def sensor_stats_streamed(spark: SparkSession, root: str, run_dir: str | None =
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "sensor_stats")
     src = (stream_table(spark, root, "gauge_readings")
-           .withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]))
+           .dropDuplicates(["seq"]))
     to_files(sensor_stats_stream(src), f"{run}/out", f"{run}/chk")
     return spark.read.schema(STATS_SCHEMA).parquet(f"{run}/out")
 
@@ -131,7 +130,7 @@ def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None =
 
     def feed(name):
         return (stream_table(spark, root, name)
-                .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
+                .dropDuplicates(["seq"])
                 .select("seq", "value"))
     to_files(payment_match_stream(feed("app_pay_lines"), feed("psp_pay_lines")),
              f"{run}/out", f"{run}/chk")
@@ -149,8 +148,8 @@ def url_view_count_stream(spark: SparkSession, root: str, delay_ms: int = 2000,
     batch ``url_view_count``."""
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "url_view_count_stream")
-    clicks = with_event_time(stream_table(spark, root, "pageviews"), "ts", watermark_ms=delay_ms)
-    counts = window_counts(clicks.dropDuplicatesWithinWatermark(["seq"]), ["url"], ET, 10_000,
+    clicks = with_event_time(stream_table(spark, root, "pageviews").dropDuplicates(["seq"]), "ts", watermark_ms=delay_ms)
+    counts = window_counts(clicks, ["url"], ET, 10_000,
                            time_is_timestamp=True)
     table = KeyedTable(f"{run}/url_count", ["url", "stt", "edt"])
     run_available(counts.writeStream.outputMode("update").foreachBatch(table), f"{run}/chk")

@@ -66,10 +66,11 @@ def dedup_seq(df: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a file stream: the folder is watched and only this
-    table's files are picked up."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """The table as a file stream, whether it is one file or a folder of part
+    files. A stream takes a single file only where its path is a pattern, so the
+    last letter is written as one."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    path = table_path(root, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -40,13 +40,15 @@ def _start(writer: DataStreamWriter, partitions: int | None):
         spark.conf.set(key, old)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 600,
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None,
                   partitions: int | None = None) -> None:
     """Start ``writer`` with ``availableNow`` on ``checkpoint`` and wait."""
     q = _start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True),
                partitions)
     try:
-        if not q.awaitTermination(timeout_s):
+        if timeout_s is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_s):
             raise TimeoutError(f"stream did not finish in {timeout_s}s")
     finally:
         if q.isActive:
@@ -57,7 +59,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 60
 
 def to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
              partition_by: list[str] | None = None, max_records_per_file: int | None = None,
-             timeout_s: int = 600) -> None:
+             timeout_s: float | None = None) -> None:
     """Append a stream into a file sink, exactly once per record: the sink's
     own commit log skips a batch that was already written before a restart."""
     w = df.writeStream.format(fmt).option("path", path).outputMode("append")
