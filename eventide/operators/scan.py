@@ -9,8 +9,8 @@ rows.
 
 The scan here splits the order column into quantile ranges ("buckets"):
 
-1. ``percentile_approx`` over the order column gives bucket bounds (one
-   small aggregate, no shuffle of rows).
+1. A random sample of the order column, of a fixed size per bucket, gives
+   the bucket bounds (no shuffle of rows).
 2. Rows are hash-partitioned on (key, bucket) once; inside each partition
    a window computes the running value within the bucket.
 3. Each (key, bucket) is summarised to one row. A window over buckets per
@@ -27,12 +27,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.session import shuffle_partitions
 
+#: A range then holds its share of the rows to within about 10%.
+SAMPLED_PER_BUCKET = 100
 BKT = "_bkt"
 UP = Window.unboundedPreceding
 
@@ -43,14 +46,20 @@ def default_buckets(df: DataFrame) -> int:
 
 def bucket_bounds(df: DataFrame, col: str, n_buckets: int) -> list[float]:
     """Approximate quantile bounds of ``col`` splitting it into ``n_buckets``
-    ranges. Only the ``n_buckets - 1`` bounds reach the driver."""
+    ranges, from a random sample of about ``SAMPLED_PER_BUCKET`` values per
+    range, whatever the number of rows or tasks. The bounds only balance the
+    work: results are the same for any bounds."""
     if n_buckets <= 1:
         return []
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 50 * n_buckets)
-    row = df.agg(F.percentile_approx(F.col(col), probs, accuracy).alias("b")).first()
-    values = row["b"] or []
-    return sorted({float(v) for v in values if v is not None})
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    rows, wanted = values.count(), SAMPLED_PER_BUCKET * n_buckets
+    if rows > wanted:
+        values = values.sample(wanted / rows, seed=7)
+    drawn = np.sort(values.toPandas()["v"].to_numpy())
+    if not len(drawn):
+        return []
+    cuts = drawn[np.arange(1, n_buckets) * len(drawn) // n_buckets]
+    return np.unique(cuts).tolist()
 
 
 def with_bucket(df: DataFrame, col: str, bounds: list[float], out: str = BKT) -> DataFrame:

@@ -227,7 +227,7 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str], processor_fa
 
         for pdf in batches:
             for row in pdf.itertuples(index=False):
-                k = tuple(getattr(row, c) for c in keys)
+                k = tuple(None if pd.isna(x) else x for x in (getattr(row, c) for c in keys))
                 if ctx is None or k != ctx.key:
                     if ctx is not None:
                         fire(None)

@@ -42,14 +42,14 @@ def count_windows(numbered_df: DataFrame, size: int, slide: int, n: str = "n") -
 
     Returns one row per (record, firing that covers it) with the firing's
     number in ``_fire``; each record is in at most ``ceil(size / slide)``
-    firings. Callers group by key and ``_fire`` and keep a group only when
+    firings, or in none when it falls between them. Callers group by key and ``_fire`` and keep a group only when
     it holds the record numbered ``_fire`` itself, which drops firings past
     a key's last record.
     """
     i = F.col(n)
     lo = F.ceil(i / slide) * slide
     hi = F.floor((i + size - 1) / slide) * slide
-    fired = numbered_df.withColumn(
+    fired = numbered_df.where(lo <= hi).withColumn(
         "_fire", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"), F.lit(slide).cast("bigint"))))
     return fired
 

@@ -5,12 +5,13 @@ url_idx, ts``: pool positions drawn by a seeded splitmix64 hash, so the
 rows do not depend on how the id range is split into partitions. Joining
 the positions to numbered pools (``generate.indexed_pool``) gives names.
 Options: ``n`` rows, ``seed``, ``users`` and ``urls`` (pool sizes), ``t0``
-(epoch ms of the first click), ``partitions``; streams also take
-``rows_per_batch``.
+(epoch ms of the first click), ``partitions``.
 """
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.datasource import (
@@ -55,16 +56,18 @@ class _Options:
         self.urls = int(o["urls"])
         self.t0 = int(o.get("t0", 0))
         self.partitions = int(o.get("partitions", 8))
-        self.rows_per_batch = int(o.get("rows_per_batch", 1000))
 
 
 class _Reader(DataSourceReader):
     def __init__(self, o: _Options):
         self.o = o
 
+    def split(self, start: int, end: int) -> list[_Range]:
+        step = max(1, -(-(end - start) // self.o.partitions))
+        return [_Range(s, min(s + step, end)) for s in range(start, end, step)]
+
     def partitions(self):
-        step = max(1, -(-self.o.n // self.o.partitions))
-        return [_Range(s, min(s + step, self.o.n)) for s in range(0, self.o.n, step)]
+        return self.split(0, self.o.n)
 
     def read(self, partition):
         o = self.o
@@ -72,25 +75,19 @@ class _Reader(DataSourceReader):
             yield _batch(s, min(s + 65536, partition.end), o.seed, o.users, o.urls, o.t0)
 
 
-class _StreamReader(DataSourceStreamReader):
-    def __init__(self, o: _Options):
-        self.o = o
-        self.pos = 0
+class _StreamReader(_Reader, DataSourceStreamReader):
+    """A click arrives once the clock passes its ``ts``. Offsets follow from the
+    clock alone, so a restarted stream goes on where its checkpoint ends."""
 
     def initialOffset(self):
         return {"offset": 0}
 
     def latestOffset(self):
-        self.pos = min(self.o.n, self.pos + self.o.rows_per_batch)
-        return {"offset": self.pos}
+        due = (time.time_ns() // 1_000_000 - self.o.t0) // 1000 + 1
+        return {"offset": max(0, min(self.o.n, due))}
 
     def partitions(self, start, end):
-        return [_Range(start["offset"], end["offset"])]
-
-    def read(self, partition):
-        o = self.o
-        if partition.end > partition.start:
-            yield _batch(partition.start, partition.end, o.seed, o.users, o.urls, o.t0)
+        return self.split(start["offset"], end["offset"])
 
     def commit(self, end):
         pass
