@@ -25,6 +25,15 @@ def floor_to(ms: Column | str, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(size_ms).cast("bigint"))
 
 
+def time_slice(ms: Column | str, size_ms: int) -> Column:
+    """Number of the epoch-aligned interval of ``size_ms`` holding ``ms``, exact
+    for every bigint."""
+    ms = _col(ms)
+    size = F.lit(size_ms).cast("bigint")
+    below = (ms < 0) & (F.pmod(ms, size) != 0)
+    return F.call_function("div", ms, size) - F.when(below, 1).otherwise(0)
+
+
 def utc_day_start(ms: Column | str) -> Column:
     return floor_to(ms, MS_PER_DAY)
 

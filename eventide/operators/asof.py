@@ -1,11 +1,9 @@
 """As-of join of a data feed to a control feed on arrival order.
 
 Each data record takes the control record with the largest ``seq`` below
-its own. Both feeds are unioned (control rows tagged), the latest control
-``seq`` is a prefix maximum from the bucketed ordered scan, so no task ever
-holds the whole stream, and the control values are then joined on that
-``seq``. That join lets Spark choose broadcast or shuffle from the control
-table's measured size.
+its own. Both feeds are unioned, and the latest control record, ``seq`` first,
+is a prefix maximum from the bucketed ordered scan, so no task ever holds the
+whole stream and no join follows.
 """
 
 from __future__ import annotations
@@ -21,12 +19,7 @@ def asof_control(data: DataFrame, control: DataFrame, value_cols: list[str],
     """Add ``ctl_seq`` and ``value_cols`` of the latest earlier control row
     (all null when there is none). Copies in either feed are removed by the
     scan's own shuffle."""
-    ctl = control.select("seq", *value_cols).distinct()
-    marks = ctl.select("seq", F.lit(True).alias("_ctl"))
-    both = (data.withColumn("_ctl", F.lit(False))
-            .unionByName(marks, allowMissingColumns=True)
-            .withColumn("_cseq", F.when(F.col("_ctl"), F.col("seq"))))
-    scanned = running(both, [], ["seq"], {ctl_seq: Running("max", "_cseq", inclusive=False)})
-    rows = scanned.where(~F.col("_ctl")).drop("_ctl", "_cseq")
-    values = ctl.select(F.col("seq").alias(ctl_seq), *value_cols)
-    return rows.join(values, ctl_seq, "left")
+    row = F.struct(F.col("seq").alias(ctl_seq), *value_cols)
+    both = data.unionByName(control.select("seq", row.alias("_ctl")), allowMissingColumns=True)
+    scanned = running(both, [], ["seq"], {"_latest": Running("max", "_ctl", inclusive=False)})
+    return scanned.where(F.col("_ctl").isNull()).select(*data.columns, "_latest.*")

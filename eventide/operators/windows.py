@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ET = "_event_time"
+#: A timestamp counts microseconds in a bigint.
+MAX_TIMESTAMP_MS = (2 ** 63 - 1) // 1000
 
 
 def duration(ms: int) -> str:
@@ -20,11 +22,16 @@ def duration(ms: int) -> str:
 def with_event_time(df: DataFrame, ms_col: str, out: str = ET,
                     watermark_ms: int | None = None) -> DataFrame:
     """Add a timestamp column from epoch ms, optionally with a watermark
-    ``watermark_ms`` behind the largest value seen."""
-    d = df.withColumn(out, F.timestamp_millis(F.col(ms_col)))
-    if watermark_ms is not None:
-        d = d.withWatermark(out, duration(watermark_ms))
-    return d
+    ``watermark_ms`` behind the largest value seen.
+
+    Under a watermark, a time that no timestamp can hold becomes null, so that
+    one bad record neither stops a stream nor moves its watermark; a null time
+    falls into no window."""
+    ms = F.col(ms_col)
+    if watermark_ms is None:
+        return df.withColumn(out, F.timestamp_millis(ms))
+    valid = F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), ms)
+    return df.withColumn(out, F.timestamp_millis(valid)).withWatermark(out, duration(watermark_ms))
 
 
 def window_col(time_col: str, size_ms: int, slide_ms: int | None = None) -> Column:

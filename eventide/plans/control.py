@@ -11,7 +11,7 @@ from eventide.functions.records import sensor_json
 from eventide.operators.asof import asof_control
 from eventide.operators.parse import parse_limit, parse_readings
 from eventide.session import new_run_dir
-from eventide.sinks.files import write_routes
+from eventide.sinks.topics import topic_records, write_topic
 from eventide.sources.tables import read_table
 
 DEFAULT_LIMIT = 10
@@ -34,15 +34,21 @@ def check_limit(data: DataFrame, lims: DataFrame, level: str = "vc") -> DataFram
     return j.withColumn("lim", lim).withColumn("passed", passed)
 
 
+def _written(checked: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write checked readings in one pass, the failing ones to the alert output
+    ``passed=false``, and return what was written."""
+    checked.write.partitionBy("passed").parquet(path)
+    return checked.sparkSession.read.schema(f"{schema}, passed boolean").parquet(path)
+
+
 def dynamic_threshold(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Each reading checked against the latest limit; failing readings go
-    to an alert output with their limit."""
+    """Each reading checked against the latest limit. All are written to
+    ``out_dir``; its folder ``passed=false`` is the alert output."""
     r = (read_table(spark, root, "gauge_readings", ["seq", "sensor_id", "vc"])
          .where(F.col("vc").isNotNull()))
     checked = check_limit(r, limits(spark, root)).select("seq", "sensor_id", "vc", "lim", "passed")
-    alerts = checked.where(~F.col("passed"))
-    alerts.write.parquet(out_dir or new_run_dir(spark, "threshold_alerts"))
-    return checked
+    return _written(checked, out_dir or new_run_dir(spark, "dynamic_threshold"),
+                    "seq long, sensor_id string, vc int, lim int")
 
 
 def mode_switch(spark: SparkSession, root: str) -> DataFrame:
@@ -56,14 +62,15 @@ def mode_switch(spark: SparkSession, root: str) -> DataFrame:
     return j.select("seq", mode.alias("mode"), "line")
 
 
-def threshold_topics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Reading lines checked against the latest limit: passing readings
-    rendered as JSON for the data topic, failing ones for the alert output.
-    Both outputs are written in one pass, split by ``passed``."""
+def threshold_topics(spark: SparkSession, root: str, servers: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Reading lines checked against the latest limit. All are written to
+    ``out_dir/checked``, whose folder ``passed=false`` is the alert output; the
+    passing ones are published as JSON values to the topic ``readings``."""
+    out = out_dir or new_run_dir(spark, "threshold_topics")
     raw = read_table(spark, root, "gauge_lines", ["seq", "value"])
     parsed = parse_readings(raw).where(F.col("_valid")).select("seq", "id", "vc", "ts")
     checked = check_limit(parsed, limits(spark, root)).select("seq", "id", "vc", "ts", "lim", "passed")
-    routed = checked.withColumn("route", F.when(F.col("passed"), F.lit("data")).otherwise(F.lit("alert"))) \
-        .withColumn("json", F.when(F.col("passed"), sensor_json()))
-    write_routes(routed, "route", out_dir or new_run_dir(spark, "threshold_topics"), fmt="json")
-    return checked
+    written = _written(checked, f"{out}/checked", "seq long, id string, vc int, ts long, lim int")
+    write_topic(topic_records(written.where("passed"), sensor_json()), "readings", servers, out)
+    return written

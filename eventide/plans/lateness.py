@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to
 from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE, classify, with_max_before
+from eventide.session import new_run_dir
+from eventide.sinks.files import read_route, write_routes
 from eventide.sources.tables import read_table
 
 SIZE, DELAY, LATENESS, HOUR = 10_000, 2_000, 10_000, 3_600_000
+CLICK_SCHEMA = "seq long, user_name string, ts long, stt long"
 LONG_MIN = -(2 ** 63)
 
 
@@ -33,23 +36,33 @@ def watermark_trace(spark: SparkSession, root: str, delay_ms: int = DELAY) -> Da
                     (max_ts - F.col("ts")).alias("lag_ms"), behind.alias("behind"))
 
 
-def late_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks per user per 10 s window with 2 s delay and 10 s lateness;
-    too-late clicks are left out (see ``late_rows``)."""
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    """Each click with its window's start and how late it is."""
     c = classify(_clicks(spark, root, ["user_name"]), "ts", SIZE, DELAY, LATENESS)
-    counted = c.where(F.col("lateness") != TOO_LATE)
-    stt = floor_to("ts", SIZE)
-    return (counted.groupBy("user_name", stt.alias("stt"))
+    return c.select("seq", "user_name", "ts", floor_to("ts", SIZE).alias("stt"), "lateness")
+
+
+def late_window_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clicks per user per 10 s window with 2 s delay and 10 s lateness.
+
+    One pass writes every click under its route in ``out_dir``: ``counted``,
+    or ``late`` for those that came too late. The counted ones are then read
+    back and counted."""
+    route = F.when(F.col("lateness") == TOO_LATE, F.lit("late")).otherwise(F.lit("counted"))
+    routed = _classified(spark, root).withColumn("route", route).drop("lateness")
+    path = write_routes(routed, "route", out_dir or new_run_dir(spark, "late_window_counts"))
+    return (read_route(spark, path, "route", "counted", CLICK_SCHEMA).groupBy("user_name", "stt")
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select("user_name", "stt", (F.col("stt") + SIZE).alias("edt"), "cnt"))
 
 
-def late_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The late output: clicks past the watermark delay and allowed lateness."""
-    c = classify(_clicks(spark, root, ["user_name"]), "ts", SIZE, DELAY, LATENESS)
-    return (c.where(F.col("lateness") == TOO_LATE)
-            .select("seq", "user_name", "ts", floor_to("ts", SIZE).alias("stt"),
-                    F.lit(1).cast("bigint").alias("cnt")))
+def late_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clicks past the watermark delay and allowed lateness to the
+    late output ``out_dir`` and return what it holds."""
+    path = out_dir or new_run_dir(spark, "late_rows")
+    late = _classified(spark, root).where(F.col("lateness") == TOO_LATE)
+    late.select("seq", "user_name", "ts", "stt", F.lit(1).cast("bigint").alias("cnt")).write.parquet(path)
+    return spark.read.schema(f"{CLICK_SCHEMA}, cnt long").parquet(path)
 
 
 def late_data_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -72,11 +85,17 @@ def url_view_count_monotonic(spark: SparkSession, root: str) -> DataFrame:
             .select("url", "stt", (F.col("stt") + SIZE).alias("edt"), "cnt"))
 
 
-def event_time_timers(spark: SparkSession, root: str, delay_ms: int = DELAY) -> DataFrame:
+def event_time_timers(spark: SparkSession, root: str, delay_ms: int = DELAY,
+                      out_dir: str | None = None) -> DataFrame:
     """Distinct per-user event-time timers, one second past the watermark
     current when each click arrived (``M - delay - 1``, or the smallest
-    long before any click). All fire when the input ends."""
-    m = with_max_before(_clicks(spark, root, ["user_name"]))
+    long before any click). All fire when the input ends.
+
+    Every click passes through to ``out_dir`` unchanged, next to the timer
+    that it set."""
+    path = out_dir or new_run_dir(spark, "event_time_timers")
+    m = with_max_before(_clicks(spark, root, ["user_name", "url", "arrival_ts"]))
     wm = F.coalesce(F.col("max_before") - (delay_ms + 1), F.lit(LONG_MIN))
-    return (m.groupBy("user_name", (wm + 1000).alias("timer_ts"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    m.withColumn("timer_ts", wm + 1000).drop("max_before").write.parquet(path)
+    return (spark.read.schema("user_name string, timer_ts long").parquet(path)
+            .groupBy("user_name", "timer_ts").agg(F.count(F.lit(1)).alias("n")))

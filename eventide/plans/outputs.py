@@ -21,7 +21,7 @@ from eventide.operators.parse import parse_clicks
 from eventide.operators.scan import Running, running
 from eventide.session import new_run_dir
 from eventide.sinks.keyed_table import KeyedTable
-from eventide.sinks.topics import topic_records, write_topic
+from eventide.sinks.topics import topic_records, write_topic, write_topic_in_order
 from eventide.sources.tables import read_table, records, stream_table
 from eventide.streaming.runner import run_available, to_files
 from eventide.streaming.window_counts import LateAwareWindowCounts
@@ -58,20 +58,17 @@ def click_topic_json(spark: SparkSession, root: str, servers: str | None = None,
     """Every click as a JSON message value with no key."""
     recs = topic_records(records(spark, root, "pageviews", ["user_name", "url", "ts"]),
                          click_json(), keep=["seq"])
-    write_topic(recs, "clicks_json", servers, out_dir or new_run_dir(spark, "topics"))
-    return recs.select("seq", "value")
+    sent = write_topic(recs, "clicks_json", servers, out_dir or new_run_dir(spark, "topics"))
+    return sent.select("seq", "value")
 
 
 def click_topic_keyed(spark: SparkSession, root: str, servers: str | None = None,
                       out_dir: str | None = None) -> DataFrame:
     """Every click keyed by its user name (UTF-8 bytes) with the JSON record
-    as value. Records are clustered by key and sorted by ``seq`` within each
-    task, so one key's messages are sent in arrival order."""
+    as value. One key's messages are sent in arrival order."""
     recs = topic_records(records(spark, root, "pageviews", ["user_name", "url", "ts"]),
                          click_json(), key=F.col("user_name"), keep=["seq"])
-    ordered = recs.repartition("key").sortWithinPartitions("key", "seq")
-    write_topic(ordered, "clicks_keyed", servers, out_dir or new_run_dir(spark, "topics"))
-    return recs.select("seq", "key", "value")
+    return write_topic_in_order(recs, "clicks_keyed", "seq", servers, out_dir or new_run_dir(spark, "topics"))
 
 
 CLICK_ROW_SCHEMA = "seq long, user_name string, url string, ts long"
@@ -114,11 +111,12 @@ def field_count_topic(spark: SparkSession, root: str, servers: str | None = None
     parts = java_split(F.col("value"), ",")
     fields = (raw.where(F.size(parts) >= 3)
               .select("seq", strip_ctrl(F.get(parts, 2)).alias("field")))
-    counted = running(fields, ["field"], ["seq"], {"cnt": Running("count")})
+    out = out_dir or new_run_dir(spark, "topics")
+    running(fields, ["field"], ["seq"], {"cnt": Running("count")}).write.parquet(f"{out}/counted")
+    counted = spark.read.schema("seq long, field string, cnt long").parquet(f"{out}/counted")
     msgs = topic_records(counted, F.col("cnt").cast("string"), key=F.col("field"), keep=["seq"])
-    ordered = msgs.repartition("key").sortWithinPartitions("key", "seq")
-    write_topic(ordered, "field_counts", servers, out_dir or new_run_dir(spark, "topics"))
-    return fields.distinct().groupBy("field").agg(F.count(F.lit(1)).alias("cnt"))
+    write_topic_in_order(msgs, "field_counts", "seq", servers, out)
+    return counted.groupBy("field").agg(F.max("cnt").alias("cnt"))
 
 
 class SuffixClient:

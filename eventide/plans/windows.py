@@ -15,7 +15,6 @@ from eventide.functions.time import epoch_ms, floor_to, utc_day_start
 from eventide.operators.sessions import sessions
 from eventide.operators.topk import top_k
 from eventide.operators.windows import views_and_visitors, window_counts
-from eventide.session import work_dir
 from eventide.sources.tables import read_table, records
 
 TEN_S, EIGHT_S, FIVE_S, HOUR, DAY = 10_000, 8_000, 5_000, 3_600_000, 86_400_000
@@ -84,15 +83,13 @@ def top_urls_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Event-time sessions per user closing after 8 s without a click."""
-    return sessions(_clicks(spark, root, ["user_name", "ts"]), ["user_name"], "ts", EIGHT_S,
-                    dedup=False).select("user_name", "stt", "edt", "cnt")
+    clicks = read_table(spark, root, "pageviews", ["seq", "user_name", "ts"])
+    return sessions(clicks, ["user_name"], "ts", EIGHT_S)
 
 
 def user_session_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per user: sessions, clicks, the longest session and clicks per session."""
-    s = sessions(_clicks(spark, root, ["user_name", "ts"]), ["user_name"], "ts", EIGHT_S,
-                 dedup=False)
-    return (s.groupBy("user_name")
+    return (user_sessions(spark, root).groupBy("user_name")
             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("cnt").alias("clicks"),
                  F.max(F.col("edt") - F.col("stt")).alias("longest_ms"))
             .withColumn("avg_clicks", F.col("clicks") / F.col("sessions")))
@@ -130,8 +127,9 @@ def proctime_sliding_count(spark: SparkSession, root: str) -> DataFrame:
 
 def proctime_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Arrival-time sessions per user closing after 8 s of silence."""
-    return sessions(_arrival(spark, root, ["user_name"]), ["user_name"], "p", EIGHT_S,
-                    dedup=False).select("user_name", "stt", "edt", "cnt")
+    clicks = read_table(spark, root, "pageviews", ["seq", "user_name", "arrival_ts"])
+    arrivals = clicks.select("seq", "user_name", epoch_ms("arrival_ts").alias("p"))
+    return sessions(arrivals, ["user_name"], "p", EIGHT_S)
 
 
 def processing_time_timers(spark: SparkSession, root: str) -> DataFrame:
@@ -141,29 +139,15 @@ def processing_time_timers(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def unique_visitors_approx(spark: SparkSession, root: str,
-                           exact_below: int = 1000) -> DataFrame:
+def unique_visitors_approx(spark: SparkSession, root: str, log_entries: int = 14) -> DataFrame:
     """Approximate distinct users per UTC day.
 
-    A HyperLogLog++ sketch per day (1% relative error) merges map-side;
-    copies do not change a distinct count, so no dedup shuffle is needed.
-    Days whose estimate is under ``exact_below`` are recounted exactly: the
-    few such days are broadcast to a semi-join and counted in two grouping
-    steps, which is cheap exactly because those days have few users.
+    One theta sketch per day of at most ``2 ** log_entries`` hashes merges
+    map-side (standard error 0.8%); a day with fewer users is exact. Copies do
+    not change a distinct count, so no dedup shuffle is needed.
     """
-    c = read_table(spark, root, "pageviews", ["user_name", "ts"]) \
-        .withColumn("day_start", utc_day_start("ts"))
-    est = c.groupBy("day_start").agg(
-        F.approx_count_distinct("user_name", 0.01).cast("double").alias("uv_est"))
-    # One row per day: checkpointed to the shared checkpoint folder so that
-    # the clicks are not scanned again to pick the days to recount.
-    work_dir(spark)
-    est = est.checkpoint()
-    small = est.where(F.col("uv_est") < exact_below).select("day_start")
-    exact = (c.where(F.col("user_name").isNotNull())
-             .join(F.broadcast(small), "day_start", "left_semi")
-             .select("day_start", "user_name").distinct()
-             .groupBy("day_start").agg(F.count(F.lit(1)).cast("double").alias("_exact")))
-    return (est.join(exact, "day_start", "left")
-            .select("day_start", F.coalesce("_exact", "uv_est").alias("uv_est")))
+    clicks = read_table(spark, root, "pageviews", ["user_name", "ts"])
+    users = F.theta_sketch_agg("user_name", log_entries)
+    return (clicks.groupBy(utc_day_start("ts").alias("day_start"))
+            .agg(F.theta_sketch_estimate(users).cast("double").alias("uv_est")))
 

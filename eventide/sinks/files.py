@@ -15,10 +15,14 @@ def write_routes(df: DataFrame, route_col: str, path: str, fmt: str = "parquet")
 
 
 def read_route(spark: SparkSession, path: str, route_col: str, route: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read one route back; the folder filter prunes the other routes."""
-    return (spark.read.format(fmt).option("basePath", path).load(path)
-            .where(F.col(route_col) == route).drop(route_col))
+               schema: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read one route back; the folder filter prunes the other routes. With a
+    ``schema``, which leaves out ``route_col``, an output without rows reads
+    as an empty table."""
+    reader = spark.read.format(fmt).option("basePath", path)
+    if schema:
+        reader = reader.schema(f"{schema}, {route_col} string")
+    return reader.load(path).where(F.col(route_col) == route).drop(route_col)
 
 
 def write_labelled_text(df: DataFrame, route_col: str, line_col: str, path: str) -> str:

@@ -11,6 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import bucket_bounds
+
+RANGE_ROWS = 5_000_000
+#: More than the partitions of any topic.
+TOPIC_PARTITIONS = 1 << 16
+
 
 def topic_records(df: DataFrame, value: Column, key: Column | None = None,
                   keep: list[str] | None = None) -> DataFrame:
@@ -19,8 +25,9 @@ def topic_records(df: DataFrame, value: Column, key: Column | None = None,
 
 
 def write_topic(records: DataFrame, topic: str, servers: str | None = None,
-                folder: str | None = None, checkpoint: str | None = None) -> None:
-    """Publish ``key, value`` records at least once."""
+                folder: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Publish ``key, value`` records at least once. Returns what the topic's
+    folder holds then, or the records as given when they went to a broker."""
     out = records.select("key", "value")
     if servers:
         opts = {"kafka.bootstrap.servers": servers, "topic": topic}
@@ -29,19 +36,47 @@ def write_topic(records: DataFrame, topic: str, servers: str | None = None,
             w.option("checkpointLocation", checkpoint).start()
         else:
             out.write.format("kafka").options(**opts).save()
-        return
+        return records
     if folder is None:
         raise ValueError("give a broker address or a folder")
-    records.write.mode("append").parquet(f"{folder.rstrip('/')}/{topic}")
+    path = f"{folder.rstrip('/')}/{topic}"
+    records.write.mode("append").parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
+
+
+def write_topic_in_order(records: DataFrame, topic: str, order: str, servers: str | None = None,
+                         folder: str | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Publish records so that those of one key arrive by ``order``.
+
+    Successive ranges of ``order`` are published one after another, each by
+    many tasks. Within a range a key's records share a task, so that even a key
+    with most of the records never puts more than about ``range_rows`` there."""
+    bounds = bucket_bounds(records, order, -(-records.count() // range_rows))
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        part = records
+        if low is not None:
+            part = part.where(F.col(order) >= low)
+        if high is not None:
+            part = part.where(F.coalesce(F.col(order) < high, F.lit(low is None)))
+        published = write_topic(part.repartition("key").sortWithinPartitions("key", order),
+                                topic, servers, folder)
+    return records if servers else published
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, group: str | None = None,
                starting: str = "earliest") -> DataFrame:
     """Stream a topic's values as text, starting at ``starting`` when the
-    checkpoint has no offsets yet."""
+    checkpoint has no offsets yet. ``seq`` joins offset and partition: it is
+    unique in the topic and rises within each partition."""
     r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("subscribe", topic).option("startingOffsets", starting))
     if group:
         r = r.option("kafka.group.id", group)
-    return r.load().select(F.col("offset").alias("seq"), F.col("timestamp").alias("received_at"),
+    return identified(r.load())
+
+
+def identified(messages: DataFrame) -> DataFrame:
+    """Kafka's columns of a message to ``seq, received_at, value``."""
+    seq = F.col("offset") * TOPIC_PARTITIONS + F.col("partition")
+    return messages.select(seq.alias("seq"), F.col("timestamp").alias("received_at"),
                            F.col("value").cast("string").alias("value"))

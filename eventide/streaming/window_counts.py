@@ -12,11 +12,13 @@ per batch, so a restarted query neither loses nor double-counts a batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to
 from eventide.operators.lateness import with_max_before
+from eventide.operators.windows import MAX_TIMESTAMP_MS
 from eventide.sinks.keyed_table import KeyedTable
 
 
@@ -31,15 +33,18 @@ class LateAwareWindowCounts:
 
     def _prior_max(self, spark: SparkSession, batch_id: int):
         try:
-            m = self.marks.read_all(spark, "max_ts long, one int")
-            row = m.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()
-        except Exception:  # no earlier batch has written a mark yet
+            marks = self.marks.read_all(spark, "max_ts long, one int")
+        except AnalysisException as missing:  # no earlier batch has written a mark yet
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return row[0] if row else None
+        return marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a batch. A record whose time no timestamp can hold is set aside:
+        it has no window, and it does not move the watermark."""
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.where(F.col(self.ts).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)).persist()
         try:
             prior = self._prior_max(spark, batch_id)
             m = with_max_before(batch, self.ts)
