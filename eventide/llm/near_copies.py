@@ -67,18 +67,32 @@ def log_level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(255, np.round(8 * np.log2(counts + 1.0))).astype(np.uint8)
 
 
-def _prefixes(levels, alike: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Per document: its set's key and size, and the rarest shingles, of which
-    a linked document shares at least one."""
+def name_of(shingles: np.ndarray) -> bytes:
+    """Names a set: only equal sets share it."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per document: its set's name and size."""
+    for part in (p for b in batches for p in in_parts(b)):
+        sets = shingle_sets(part["text"].tolist())
+        yield part[["doc_id", "k", "h"]].assign(set=[name_of(s) for s in sets], n=[len(s) for s in sets])
+
+
+def _rarest(levels, alike: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Per set: the rarest shingles, of which a linked set shares at least one.
+    Every task names a set once, so copies of a text cannot pile up."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()  # no larger than the task's part of the input
         for part in (p for b in batches for p in in_parts(b)):
             rows = []
             for s in shingle_sets(part["text"].tolist()):
-                first = len(s) - -(-alike * len(s) // 100) + 1 if len(s) else 0
-                order = np.lexsort((s, levels.value[bucket(s)]))[:first]
-                rows.append((hashlib.blake2b(s.tobytes(), digest_size=16).digest(), len(s), s[order].view(np.int64)))
-            out = pd.DataFrame(rows, columns=["set", "n", "first"])
-            yield part[["doc_id", "k", "h"]].reset_index(drop=True).join(out)
+                name = name_of(s)
+                if len(s) and name not in seen:
+                    seen.add(name)
+                    order = np.lexsort((s, levels.value[bucket(s)]))[:len(s) - -(-alike * len(s) // 100) + 1]
+                    rows.append((name, len(s), s[order].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["set", "n", "first"])
     return run
 
 
@@ -185,14 +199,15 @@ def link_documents(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *row_key(), "text")
     levels = spark.sparkContext.broadcast(sum_counters(
         docs.select("text"), lambda b: bucket(np.concatenate(shingle_sets(b["text"].tolist()))), 1 << BITS, log_level))
-    members = staged(texts.mapInPandas(_prefixes(levels, alike), "doc_id long, k long, h long, set binary, n long, first array<long>")
+    members = staged(texts.mapInPandas(_members, "doc_id long, k long, h long, set binary, n long")
                      .withColumn("sid", F.xxhash64("set")), "members")
     filled = members.where("n > 0")
     # sets that share a shingle are chained by size; where sizes differ too much for a link, the chain
-    # breaks, and no two sets on either side of the gap can link
+    # breaks, and no two sets on either side of the gap can link. The rarest shingles, a fifth of all, go
+    # straight into the shuffle: reading the texts again is cheaper than writing them down first
     smaller = F.lag(F.struct("n", "sid")).over(Window.partitionBy("shingle").orderBy("n", "sid"))
-    met = (filled.select("set", "sid", "n", "first").dropDuplicates(["set"])
-           .select("sid", "n", F.explode("first").alias("shingle")).withColumn("smaller", smaller)
+    met = (texts.select("text").mapInPandas(_rarest(levels, alike), "set binary, n long, first array<long>")
+           .select(F.xxhash64("set").alias("sid"), "n", F.explode("first").alias("shingle")).withColumn("smaller", smaller)
            .where(F.col("smaller.n") * 100 >= F.col("n") * alike))
     groups = connected_components(met.select(F.col("smaller.sid").alias("a"), F.col("sid").alias("b")))
     # one text for each different set that met another; the texts are found by a small filter, then exactly
