@@ -4,7 +4,8 @@ Each document is the set of its distinct runs of five words. Two documents
 link when their sets' Jaccard similarity is 0.8 or more. In any common order
 of shingles, linked sets share a shingle among their first fifth; the order
 puts rare shingles first, so few unlinked documents meet. Documents that meet,
-directly or through others, form a group. Within a group the sets are stored
+directly or through others, form a group. Short bit rows tell most unlinked
+ones of a group apart, which splits it. Within what remains the sets are stored
 in a prefix tree, which is traversed once for all documents: partial overlaps
 are shared along its paths, and subtrees that are too short or too different
 are pruned. Equal sets are joined only once.
@@ -72,11 +73,46 @@ def name_of(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """A row of bits, two to four per shingle: whether an odd number of shingles
+    falls on each. The rows of two sets differ in no more bits than the sets do
+    in shingles."""
+    size = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).tobytes()
+
+
+def folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Rows of parities as if they had been made with ``width`` words of bits."""
+    while bits.shape[1] > width:
+        half = bits.shape[1] // 2
+        bits = bits[:, :half] ^ bits[:, half:]
+    return bits
+
+
+def likely_pairs(bits: list[bytes], size: np.ndarray, probe: np.ndarray, stored: np.ndarray,
+                 alike: int = ALIKE) -> Iterator[tuple[int, int]]:
+    """Pairs (probe, stored) that may be ``alike``; no pair that is gets lost."""
+    width = np.array([len(b) // 8 for b in bits])
+    rows = lambda at: np.frombuffer(b"".join(bits[i] for i in at), np.uint64).reshape(len(at), -1)
+    for w in np.unique(width[probe]):
+        ask = probe[width[probe] == w]
+        for v in np.unique(width[stored]):
+            held = stored[width[stored] == v]
+            if 100 * min(size[ask].max(), size[held].max()) < alike * max(size[ask].min(), size[held].min()):
+                continue
+            known = folded(rows(held), min(w, v))
+            for p, row in zip(ask, folded(rows(ask), min(w, v))):
+                apart = np.maximum(np.bitwise_count(known ^ row).sum(1, dtype=np.int64), np.abs(size[held] - size[p]))
+                near = (100 + alike) * apart <= (100 - alike) * (size[held] + size[p])
+                yield from ((int(p), int(i)) for i in held[near] if i != p)
+
+
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per document: its set's name and size."""
+    """Per document: its set's name, size and parities."""
     for part in (p for b in batches for p in in_parts(b)):
         sets = shingle_sets(part["text"].tolist())
-        yield part[["doc_id", "k", "h"]].assign(set=[name_of(s) for s in sets], n=[len(s) for s in sets])
+        yield part[["doc_id", "k", "h"]].assign(set=[name_of(s) for s in sets], n=[len(s) for s in sets],
+                                                 bits=[parities(s) for s in sets])
 
 
 def _rarest(levels, alike: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -144,30 +180,43 @@ def join_sets(sets: list[np.ndarray], probe: np.ndarray, stored: np.ndarray, ali
         stack += [(lo + x, lo + y, end, overlap) for x, y in zip(cuts, cuts[1:])]
 
 
+def spanning(ids: np.ndarray, pairs: Iterator[tuple[int, int]]) -> pd.DataFrame:
+    """The pairs, as ids, without those that connect nothing new."""
+    parent = {i: i for i in ids.tolist()}
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    out = []
+    for p, q in pairs:
+        a, b = root(int(ids[p])), root(int(ids[q]))
+        if a != b:
+            parent[a] = b
+            out.append((int(ids[p]), int(ids[q])))
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+
+def _likely(alike: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pairs of one task's sets that may link."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        side = rows["side"].to_numpy()
+        return spanning(rows["sid"].to_numpy(), likely_pairs(
+            rows["bits"].tolist(), rows["n"].to_numpy(), np.flatnonzero(side != 2), np.flatnonzero(side != 1), alike))
+    return run
+
+
 def _links(alike: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Links of one task's sets; those that connect nothing new are left out."""
+    """Links of one task's sets."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["set", "side"])
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        ids, side = rows["sid"].to_numpy(), rows["side"].to_numpy()
-        parent = {i: i for i in ids.tolist()}
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = i = parent[parent[i]]
-            return i
-
-        out = []
-        for p, q in join_sets(sets, np.flatnonzero(side != 2), np.flatnonzero(side != 1), alike):
-            a, b = root(int(ids[p])), root(int(ids[q]))
-            if a != b:
-                parent[a] = b
-                out.append((int(ids[p]), int(ids[q])))
-        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+        sets, side = [np.frombuffer(s, np.uint64) for s in rows["shingles"]], rows["side"].to_numpy()
+        return spanning(rows["sid"].to_numpy(), join_sets(sets, np.flatnonzero(side != 2), np.flatnonzero(side != 1), alike))
     return run
 
 
-def _tasks(nodes: DataFrame) -> DataFrame:
+def _tasks(nodes: DataFrame, alike: int) -> DataFrame:
     """Split groups into tasks: (sid, task, side). Small groups share tasks.
     A large one is cut into blocks by set size, and every two blocks whose sizes
     allow a link make a task (side 1 and 2; side 0 joins with itself)."""
@@ -178,7 +227,7 @@ def _tasks(nodes: DataFrame) -> DataFrame:
     more = blocks.where("block > 0").select("component").distinct().withColumn("large", F.lit(True))
     large = blocks.join(more, "component")
     x, y = large.alias("x"), large.alias("y")
-    pairs = (x.join(y, "component").where(f"x.block <= y.block and 100 * x.most >= {ALIKE} * y.least")
+    pairs = (x.join(y, "component").where(f"x.block <= y.block and 100 * x.most >= {alike} * y.least")
              .select("component", F.col("x.block").alias("i"), F.col("y.block").alias("j"))
              .withColumn("task", F.concat_ws("-", "component", "i", "j")))
     sides = (pairs.select("component", F.col("i").alias("block"), "task", F.when(F.col("i") == F.col("j"), 0).otherwise(1).alias("side"))
@@ -199,7 +248,7 @@ def link_documents(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *row_key(), "text")
     levels = spark.sparkContext.broadcast(sum_counters(
         docs.select("text"), lambda b: bucket(np.concatenate(shingle_sets(b["text"].tolist()))), 1 << BITS, log_level))
-    members = staged(texts.mapInPandas(_members, "doc_id long, k long, h long, set binary, n long")
+    members = staged(texts.mapInPandas(_members, "doc_id long, k long, h long, set binary, n long, bits binary")
                      .withColumn("sid", F.xxhash64("set")), "members")
     filled = members.where("n > 0")
     # sets that share a shingle are chained by size; where sizes differ too much for a link, the chain
@@ -210,10 +259,15 @@ def link_documents(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
            .select(F.xxhash64("set").alias("sid"), "n", F.explode("first").alias("shingle")).withColumn("smaller", smaller)
            .where(F.col("smaller.n") * 100 >= F.col("n") * alike))
     groups = connected_components(met.select(F.col("smaller.sid").alias("a"), F.col("sid").alias("b")))
-    # one text for each different set that met another; the texts are found by a small filter, then exactly
-    chosen = staged(filled.select("set", "sid", "n", "k", "h").join(groups.withColumnRenamed("node", "sid"), "sid")
-                    .groupBy("set", "sid", "n", "component").agg(F.min(F.struct("k", "h")).alias("row"))
-                    .select("set", "sid", "n", "component", "row.k", "row.h"), "chosen")
+    # one row for each different set that met another
+    met_sets = staged(filled.select("set", "sid", "n", "k", "h", "bits").join(groups.withColumnRenamed("node", "sid"), "sid")
+                      .groupBy("set", "sid", "n", "component").agg(F.min(F.struct("k", "h", "bits")).alias("row"))
+                      .select("set", "sid", "n", "component", "row.*"), "met")
+    likely = (met_sets.select("sid", "n", "bits").join(_tasks(met_sets.select("sid", "n", "component").distinct(), alike), "sid")
+              .groupBy("task").applyInPandas(_likely(alike), "a long, b long"))
+    closer = connected_components(likely).withColumnRenamed("node", "sid")
+    chosen = staged(met_sets.drop("component", "bits").join(closer, "sid"), "chosen")
+    # their texts are found by a small filter, then exactly
     wanted = spark.sparkContext.broadcast(sum_counters(
         chosen.select("h"), lambda b: bucket(b["h"].to_numpy()), 1 << BITS, lambda n: n > 0))
 
@@ -223,8 +277,9 @@ def link_documents(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
                 yield part[["k", "h"]].assign(shingles=[s.tobytes() for s in shingle_sets(part["text"].tolist())])
 
     sets = texts.select("k", "h", "text").mapInPandas(again, "k long, h long, shingles binary")
-    tasks = _tasks(chosen.select("sid", "n", "component").distinct())
-    links = (chosen.select("set", "sid", "k", "h").join(sets, ["k", "h"]).join(tasks, "sid")
+    tasks = _tasks(chosen.select("sid", "n", "component").distinct(), alike)
+    # narrow rows are joined first, so that the sets cross the network as seldom as possible
+    links = (chosen.select("set", "sid", "k", "h").join(tasks, "sid").join(sets, ["k", "h"])
              .select("task", "side", "sid", "set", "shingles")
              .groupBy("task").applyInPandas(_links(alike), "a long, b long"))
     linked = connected_components(links).withColumnRenamed("node", "sid")
