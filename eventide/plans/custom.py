@@ -143,11 +143,13 @@ def keyed_process(spark: SparkSession, root: str, factory=RiseAlertProcessor) ->
                          "seq long, sensor_id string, vc int, prev_vc int")
 
 
-def global_window_trigger(spark: SparkSession, root: str, every: int = 100) -> DataFrame:
-    """One endless window per user; the example trigger fires at every
+def global_window_trigger(spark: SparkSession, root: str, every: int = 100,
+                          trigger: str | None = None) -> DataFrame:
+    """One endless window per user. The example trigger fires at every
     ``every``-th click and emits the window's count and latest event time
-    at that point."""
+    at that point. ``trigger`` replaces it: an SQL condition on the click
+    (``seq``, ``user_name``, ``ts``) and the window so far (``cnt``, ``max_ts``)."""
     c = read_table(spark, root, "pageviews", ["seq", "user_name", "ts"])
     r = running(c, ["user_name"], ["seq"], {"cnt": Running("count"), "max_ts": Running("max", "ts")})
-    fires = F.col("cnt") % every == 0
+    fires = F.expr(trigger) if trigger else F.col("cnt") % every == 0
     return r.where(fires).select("user_name", F.col("seq").alias("fired_seq"), "cnt", "max_ts")

@@ -63,3 +63,12 @@ def test_keyed_process_fires_timers_by_watermark_and_at_end(spark):
                         watermark_col="wm").collect()
     a = [(r["what"], r["ts"]) for r in got if r["k"] == "a"]
     assert a == [("row", 0), ("row", 5), ("timer", 10), ("timer", 15), ("row", 30), ("timer", 40)]
+
+
+def test_endless_window_takes_a_callers_trigger(spark, data_dir):
+    from eventide.plans.custom import global_window_trigger
+    root = f"{data_dir}/sf0.001"
+    asked = global_window_trigger(spark, root, trigger="cnt % 50 = 0").collect()
+    assert asked and sorted(asked) == sorted(global_window_trigger(spark, root, every=50).collect())
+    late = global_window_trigger(spark, root, trigger="ts < max_ts").collect()
+    assert 0 < len(late) < spark.read.parquet(f"{root}/pageviews.parquet").count()
