@@ -21,8 +21,21 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-#: Long unnamed strings that mix letters and digits; kept when they look live.
-BARE = r"[A-Za-z0-9+/_-]{24,}+={0,2}"
+#: Long unnamed strings, kept when they look random and live. Links are taken
+#: whole, from ``://`` or the end of a host on, so that no piece of one counts;
+#: a link that names a user is searched, as that part often is a credential.
+LINK = r"""(?:://(?=[^\s/?#@]*+@)|(?:://|\.[a-z]{2,6}+/)[^\s"'`<>()\[\]{}|,;\\]*+)"""
+BARE = LINK + r"|[A-Za-z0-9+/_-]{24,}+={0,2}"
+#: A file path: one of its folders is a plain word.
+PATH = r"(?:^|/)[a-z]{3,}+/|/[a-z]{3,}+$"
+#: What readable names are made of: UUIDs, words, numbers, words with a number.
+READABLE = (r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+            r"|(?<![A-Za-z0-9])(?:[A-Za-z]++[0-9]*+|[0-9]++[A-Za-z]*+)(?![A-Za-z0-9])|[/_-]")
+#: Places where random strings change between digits, capitals and small
+#: letters; the capital of a word inside a name is none.
+TURN = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z](?![a-z]{2}))"
+#: Characters that must be left without the readable ones, and how many may share a turn.
+RANDOM_LENGTH, TURN_LENGTH = 20, 6
 EXAMPLE_OWNERS = 5
 SALTS = 16
 
@@ -53,9 +66,17 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
                   ).otherwise(F.array().cast(_SPAN))
 
 
+def looks_random(string: Column) -> Column:
+    """Whether a match of ``BARE`` looks like a generated key, not like a link,
+    path, slug, UUID or other name."""
+    rest = F.regexp_replace(string, READABLE, "")
+    return (string.rlike("^[A-Za-z0-9+/_-]") & ~string.rlike(PATH) & (F.length(rest) >= RANDOM_LENGTH)
+            & (F.regexp_count(rest, F.lit(TURN)) * TURN_LENGTH >= F.length(rest)))
+
+
 def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """Per row: ``base`` spans of the named kinds and ``bare`` spans that
-    overlap none of them. A null text is empty."""
+    """Per row: ``base`` spans of the named kinds and random-looking ``bare``
+    spans that overlap none of them. A null text is empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", *row_key(), F.col(repository).cast("string").alias("repo"),
                        F.col(owner).cast("string").alias("owner"), text.alias("text"))
@@ -63,11 +84,10 @@ def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
                        F.concat(*[_spans(F.col("text"), n, *p) for n, p in KINDS.items()]).alias("base"),
                        _spans(F.col("text"), "bare", BARE, 0, 24).alias("bare"),
                        F.regexp_extract_all("text", F.lit(BARE), F.lit(0)).alias("strings"))
-    mixed = F.transform(F.filter("strings", lambda s: s.rlike("[0-9]") & s.rlike("[A-Za-z]")),
-                        lambda s: F.xxhash64(s))
-    free = F.filter("bare", lambda b: F.array_contains(F.col("mixed"), b["value"]) & ~F.exists(
+    random = F.transform(F.filter("strings", looks_random), lambda s: F.xxhash64(s))
+    free = F.filter("bare", lambda b: F.array_contains(F.col("random"), b["value"]) & ~F.exists(
         "base", lambda a: (a["start"] < b["end"]) & (b["start"] < a["end"])))
-    return rows.withColumn("mixed", mixed).withColumn("bare", free).drop("strings", "mixed")
+    return rows.withColumn("random", random).withColumn("bare", free).drop("strings", "random")
 
 
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
