@@ -1,40 +1,58 @@
 """Hierarchical Pitman-Yor language model of a whole corpus.
 
-The word before decides in which context restaurant a word sits; all context
+Every word has a context restaurant that seats the words after it; all context
 restaurants share one parent, whose own parent spreads over the vocabulary.
 Seatings are sampled by Gibbs sweeps, and a text's probability is the average
 of the samples' predictive probabilities.
 
-Words are dealt out by hash, so a task holds all customers of its words. The
-most frequent words, a table of fixed size, would make such tasks uneven: they
-are counted in every task, seated once, and their probabilities sent back.
+Word pairs are dealt out by hash: by the word before if that is rare, else by
+the word if that is rare, else by both. So a task holds whole restaurants of
+rare contexts, and no frequent word fills a task. What tasks know of a word is
+then summed by word and sent back to the tasks that hold it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import staged, table
-from .counters import sum_counters
 from .labels import held_out
 from .words import coded_words, hash_words, in_parts
 
-FREQUENT, CONTEXTS = 1 << 15, 64
-#: Frequent words with a context restaurant of their own; the others share the rest.
-OWN_CONTEXT = 48
+#: Words known in every task, by rank; all others go by hash with this bit set.
+FREQUENT, RARE = 1 << 15, np.uint64(1 << 63)
 END = b"\n"
 #: Discount and strength of the context restaurants and of their parent.
 LOWER, UPPER, STRENGTH = 0.8, 0.6, 1.0
 BURN_IN, SAMPLES = 1, 3
-#: Rare tokens that one task holds.
-TASK_TOKENS = 2_000_000
+#: Bytes of text whose tokens one task holds.
+TASK_BYTES = 6_000_000
+#: In a token's document number: the document is held out.
+HELD = np.uint16(1 << 15)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes first."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    raw = pa.decompress(data, n * size, "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(size, n).T.copy().view(kind).ravel()
+
+
+def dealt(code: np.ndarray, parts: int) -> np.ndarray:
+    """The part of ``parts`` that each code falls in."""
+    mixed = (code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -53,64 +71,9 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return tables
 
 
-@dataclass
-class Seating:
-    """Per sample, tables of every (word, context) pair and of every word in the
-    parent restaurant."""
-
-    pair: np.ndarray
-    word: np.ndarray
-
-    def totals(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Per sample: tables per context, then the parent's tables."""
-        return np.array([[*np.bincount(context, t, CONTEXTS), s.sum()] for t, s in zip(self.pair, self.word)])
-
-
-def gibbs(word: np.ndarray, context: np.ndarray, customers: np.ndarray, words: int, seed: int) -> Seating:
-    """Sample seatings of ``customers`` per (word, context). In every sweep all
-    dishes are seated anew given the tables that the last sweep left, first in
-    the contexts, then, one customer per table, in the parent."""
-    rng = np.random.default_rng(seed)
-    pair, parent = np.minimum(customers, 1).astype(float), np.ones(words)
-    kept = []
-    for sweep in range(BURN_IN + SAMPLES):
-        sent = np.bincount(word, pair, words)
-        share = np.bincount(context, pair, CONTEXTS) / max(pair.sum(), 1)
-        chance = np.maximum(sent - UPPER * parent, 0) + UPPER * parent.sum() / max(words, 1)
-        pair = seat(customers, LOWER * share[context] * chance[word], LOWER, rng)
-        sent = np.bincount(word, pair, words).astype(np.int64)
-        parent = seat(sent, np.full(words, UPPER * parent.sum() / max(words, 1)), UPPER, rng)
-        if sweep >= BURN_IN:
-            kept.append((pair, parent))
-    return Seating(np.array([p for p, _ in kept]), np.array([w for _, w in kept]))
-
-
-@dataclass(frozen=True)
-class Totals:
-    """What all restaurants hold together: customers per context, tables per
-    sample and context, the parent's tables per sample, and the vocabulary."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent: np.ndarray
-    vocabulary: int
-
-    def predict(self, context: np.ndarray, customers: np.ndarray, pair: np.ndarray,
-                sent: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        """Average predictive probability of words with these customers and
-        tables in the context, and with these in the parent (rows: samples)."""
-        total = 0.0
-        for j in range(SAMPLES):
-            spread = (STRENGTH + UPPER * self.parent[j]) / (self.vocabulary + 1)
-            above = (sent[j] - UPPER * parent[j] + spread) / (STRENGTH + self.tables[j].sum())
-            total = total + (customers - LOWER * pair[j] + (STRENGTH + LOWER * self.tables[j][context]) * above) / (
-                STRENGTH + self.customers[context])
-        return total / SAMPLES
-
-
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words, most frequent first. Every part of
-    the input names its own candidates."""
+def frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the most frequent words, most frequent first, and how often
+    they were counted. Every part of the input names its own candidates."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (p for b in batches for p in in_parts(b)):
             codes, names, _ = coded_words(part["text"].tolist(), END)
@@ -120,78 +83,101 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
 
     found = (texts.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas())
-    return found["word"].to_numpy(np.int64).view(np.uint64)
+    return found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(float)
 
 
-def _tokens(frequent) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Texts as packed tokens: per part of the input, one row of frequent words
-    (by rank) and one for every slot of rare ones (by hash)."""
+TOKENS = "base long, slot int, n long, words binary, contexts binary, docs binary, ids array<long>, sizes array<long>, held binary"
+
+
+def _tokens(frequent, slots: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Texts as packed tokens: per part of the input, one row that lists its
+    documents (slot -1) and one row for every slot of word pairs."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = frequent.value
+        known = frequent.value[0]
         by_hash = np.argsort(known)
         base = TaskContext.get().partitionId() << 36
         for part in (p for b in batches for p in in_parts(b)):
             codes, names, sizes = coded_words(part["text"].tolist(), END)
             hashes = hash_words(names)
-            at = np.minimum(np.searchsorted(known[by_hash], hashes), len(known) - 1)
-            rank = np.where(known[by_hash[at]] == hashes, by_hash[at], -1)
-            kind = np.where((rank >= 0) & (rank < OWN_CONTEXT), rank,
-                            OWN_CONTEXT + (hashes % np.uint64(CONTEXTS - OWN_CONTEXT)).astype(np.int64)).astype(np.uint8)
-            end = kind[names.index(END)]
-            context = np.append(end, kind[codes[:-1]])  # every text starts after an end
-            doc = np.repeat(np.arange(len(part), dtype=np.uint16), sizes)
-            ranks, held = rank[codes], part["held_out"].to_numpy(bool)
-            often = ranks >= 0
-            common = {"base": base, "held": held.tobytes()}
-            yield pd.DataFrame([common | {
-                "slot": -1, "n": int(often.sum()), "ids": part["doc_id"].tolist(), "sizes": sizes.tolist(),
-                "words": ranks[often].astype(np.uint16).tobytes(), "contexts": context[often].tobytes(), "docs": doc[often].tobytes()}])
-            rare = np.flatnonzero(~often)
-            words = hashes[codes[rare]]
-            slot = (words >> np.uint64(58)).astype(np.int64)
-            order = np.argsort(slot, kind="stable")
+            at = by_hash[np.minimum(np.searchsorted(known, hashes, sorter=by_hash), len(known) - 1)]
+            code = np.where(known[at] == hashes, at.astype(np.uint64), hashes | RARE)
+            word = code[codes]
+            context = np.append(code[names.index(END)], word[:-1])  # every text starts after an end
+            held = part["held_out"].to_numpy(bool)
+            doc = np.repeat(np.arange(len(part), dtype=np.uint16) | np.where(held, HELD, np.uint16(0)), sizes)
+            both = context * np.uint64(FREQUENT) + word
+            slot = dealt(np.where(context >= RARE, context, np.where(word >= RARE, word, both)), slots)
+            order = np.lexsort((context, word, slot))
+            none = dict.fromkeys(["words", "contexts", "docs", "ids", "sizes", "held"])
+            yield pd.DataFrame([{"base": base, "slot": -1, "n": len(part)} | none | {
+                "ids": part["doc_id"].tolist(), "sizes": sizes.tolist(), "held": held.tobytes()}])
+            rows = []
             for piece in np.split(order, np.flatnonzero(np.diff(slot[order])) + 1):
-                if len(piece):
-                    yield pd.DataFrame([common | {
-                        "slot": int(slot[piece[0]]), "n": len(piece), "ids": None, "sizes": None, "words": words[piece].tobytes(),
-                        "contexts": context[rare[piece]].tobytes(), "docs": doc[rare[piece]].tobytes()}])
+                rows.append({"base": base, "slot": int(slot[piece[0]]), "n": len(piece)} | none | {
+                    "words": pack(word[piece]), "contexts": pack(context[piece]), "docs": pack(doc[piece])})
+            yield pd.DataFrame(rows)
             base += len(part)
     return run
 
 
-TOKENS = ("base long, held binary, slot int, n long, ids array<long>, sizes array<long>, "
-          "words binary, contexts binary, docs binary")
-
-
-@dataclass
-class Rare:
-    """All occurrences of one task's rare words, and their seating."""
-
-    rows: pd.DataFrame
-    seed: int
-
-    def __post_init__(self) -> None:
-        join = lambda c, kind: np.frombuffer(b"".join(self.rows[c]), kind)
-        names, self.word = np.unique(join("words", np.uint64), return_inverse=True)
-        self.context = join("contexts", np.uint8).astype(np.int64)
-        doc, n = join("docs", np.uint16).astype(np.int64), self.rows["n"].to_numpy()
-        held = np.concatenate([np.frombuffer(h, bool)[d] for h, d in zip(
-            self.rows["held"], np.split(doc, np.cumsum(n)[:-1]))])
-        self.doc = doc + np.repeat(self.rows["base"].to_numpy(), n)
-        self.words = len(names)
-        key = self.word * CONTEXTS + self.context
-        pairs, self.pair = np.unique(key, return_inverse=True)
-        self.customers = np.bincount(self.pair[~held], minlength=len(pairs))
-        self.pair_word, self.pair_context = pairs // CONTEXTS, pairs % CONTEXTS
-        seen = np.bincount(self.pair_word, self.customers, self.words) > 0
-        self.seen = int(seen.sum())
-        self.count = np.bincount(self.pair_word, self.customers, self.words)
-        self.seating = gibbs(self.pair_word, self.pair_context, self.customers, self.words, self.seed)
-        self.seating.word *= seen
-
-    def totals(self) -> np.ndarray:
-        tables = self.seating.totals(self.pair_word, self.pair_context).ravel()
-        return np.concatenate([np.bincount(self.pair_context, self.customers, CONTEXTS), tables, [self.seen]])
+def sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Every row of ``values`` summed by ``at``."""
+    return np.array([np.bincount(at, v, size) for v in values])
+
+
+class Slot:
+    """All occurrences of one slot's word pairs, and the pairs' seatings."""
+
+    def __init__(self, rows: pd.DataFrame, often: np.ndarray, seed: int) -> None:
+        n = rows["n"].to_numpy()
+        join = lambda c, kind: np.concatenate([unpack(d, k, kind) for d, k in zip(rows[c], n)])
+        self.words, word = np.unique(join("words", np.uint64), return_inverse=True)
+        self.contexts, context = np.unique(join("contexts", np.uint64), return_inverse=True)
+        doc = join("docs", np.uint16)
+        self.doc = (doc & ~HELD).astype(np.int64) + np.repeat(rows["base"].to_numpy(), n)
+        pairs, self.pair = np.unique(word * len(self.contexts) + context, return_inverse=True)
+        self.word, self.context = pairs // len(self.contexts), pairs % len(self.contexts)
+        self.customers = np.bincount(self.pair[doc < HELD], minlength=len(pairs))
+        self.tables = self.seatings(often, np.random.default_rng(seed))
+
+    def seatings(self, often: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """Tables of every pair, per sample. Each sweep seats all pairs anew,
+        given the tables that the last one left. Of frequent words the slot
+        holds a part, so their tables are taken in proportion to all uses."""
+        here = [np.bincount(at, self.customers, len(names)) for at, names in ((self.word, self.words), (self.context, self.contexts))]
+        whole = [np.where(names < RARE, often[np.minimum(names, np.uint64(len(often) - 1)).astype(np.int64)], n)
+                 for names, n in zip((self.words, self.contexts), here)]
+        grown = [w / np.maximum(n, 1) for w, n in zip(whole, here)]
+        tables, kept = np.minimum(self.customers, 1).astype(float), []
+        for sweep in range(BURN_IN + SAMPLES):
+            of_word = np.bincount(self.word, tables, len(self.words)) * grown[0]
+            of_context = np.bincount(self.context, tables, len(self.contexts)) * grown[1]
+            all_tables = max(often.sum() * tables.sum() / max(self.customers.sum(), 1), 1)
+            odds = (STRENGTH + LOWER * of_context[self.context]) * of_word[self.word] / all_tables
+            tables = seat(self.customers, odds, LOWER, rng)
+            if sweep >= BURN_IN:
+                kept.append(tables)
+        return np.array(kept)
+
+    def known(self) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+        """Customers and tables of the words, then of the frequent contexts."""
+        values = np.vstack([self.customers, self.tables])
+        yield False, self.words, sums(self.word, values, len(self.words))
+        often = self.contexts < RARE
+        yield True, self.contexts[often], sums(self.context, values, len(self.contexts))[:, often]
+
+
+def parents(count: np.ndarray, tables: np.ndarray, seed: int) -> np.ndarray:
+    """Tables of words in the parent restaurant, per sample; each table of a
+    context is one customer there."""
+    rng, seen = np.random.default_rng(seed), count > 0
+    out = []
+    for sent in tables.astype(np.int64):
+        parent = np.ones(len(sent))
+        for _ in range(BURN_IN + 1):
+            parent = seat(sent, np.full(len(sent), UPPER * parent[seen].sum() / max(seen.sum(), 1)), UPPER, rng)
+        out.append(parent * seen)
+    return np.array(out)
 
 
 def doc_sums(doc: np.ndarray, count: np.ndarray, chance: np.ndarray) -> pd.DataFrame:
@@ -203,6 +189,46 @@ def doc_sums(doc: np.ndarray, count: np.ndarray, chance: np.ndarray) -> pd.DataF
 
 
 SUMS = "uid long, known long, base double, model double"
+#: Values of words on their way: ``part`` sums them, ``slot`` sent them or gets them back.
+VALUES = "part int, slot int, context boolean, n long, codes binary, data binary"
+#: In place of a slot: values for all tasks, and totals.
+ALL, TOTALS = -1, -2
+
+
+def _values(part: int, slot: int, context: bool, codes: np.ndarray, data: np.ndarray) -> dict:
+    return {"part": part, "slot": slot, "context": context, "n": len(codes), "codes": pack(codes),
+            "data": pack(data.astype(float).ravel())}
+
+
+def _read(r) -> tuple[np.ndarray, np.ndarray]:
+    rows = 1 + SAMPLES if r.slot != TOTALS else 2 + 2 * SAMPLES
+    return unpack(r.codes, r.n, np.uint64), unpack(r.data, r.n * rows, float).reshape(rows, r.n)
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["part", "slot", "context", "n", "codes", "data"])
+
+
+def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Sum what all slots know of one part's words. Every slot gets its rare
+    words back: their customers, and per sample their discounted customers in
+    the parent. Frequent words, frequent contexts and totals go to all."""
+    out, part = [], int(key[0])
+    for context, group in rows.groupby("context"):
+        sent = [(r.slot, *_read(r)) for r in group.itertuples()]
+        codes, at = np.unique(np.concatenate([c for _, c, _ in sent]), return_inverse=True)
+        total = sums(at, np.hstack([v for *_, v in sent]), len(codes))
+        if not context:
+            parent = parents(total[0], total[1:], part)
+            whole = [total[0].sum(), (total[0] > 0).sum(), *total[1:].sum(axis=1), *parent.sum(axis=1)]
+            out.append(_values(part, TOTALS, False, np.zeros(1, np.uint64), np.array(whole, float)))
+            total[1:] -= UPPER * parent
+            for slot, c, _ in sent:
+                c = c[c >= RARE]
+                out.append(_values(part, slot, False, c, total[:, np.searchsorted(codes, c)]))
+        often = codes < RARE
+        out.append(_values(part, ALL, bool(context), codes[often], total[:, often]))
+    return _frame(out)
 
 
 def score_texts(texts: DataFrame) -> DataFrame:
@@ -214,101 +240,66 @@ def score_texts(texts: DataFrame) -> DataFrame:
     empty; repeated rows are scored each; an empty table gives none."""
     spark = texts.sparkSession
     frequent = frequent_words(texts.select("text"))
-    if not len(frequent):
+    if not len(frequent[0]):
         return texts.select("doc_id", "held_out", *[F.lit(0).cast(t).alias(c) for c, t in (
             ("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double"))])
-    tokens = staged(texts.select("doc_id", "text", "held_out").mapInPandas(_tokens(spark.sparkContext.broadcast(frequent)), TOKENS), "tokens")
-    often, rare = tokens.where("slot < 0"), tokens.where("slot >= 0")
-
-    def learned_pairs(rows: pd.DataFrame) -> np.ndarray:
-        parts = []
-        for r in rows.itertuples():
-            learn = ~np.frombuffer(r.held, bool)[np.frombuffer(r.docs, np.uint16)]
-            key = np.frombuffer(r.words, np.uint16).astype(np.int64) * CONTEXTS + np.frombuffer(r.contexts, np.uint8)
-            parts.append(key[learn])
-        return np.concatenate(parts)
-
-    counts = sum_counters(often.select("held", "words", "contexts", "docs"), learned_pairs, FREQUENT * CONTEXTS, lambda n: n)
-
-    size = rare.agg(F.sum("n")).first()[0] or 0
-    # 64 slots of word hashes, each cut further where the corpus is large
-    cuts = max(1, -(-size // (64 * TASK_TOKENS)))
-    tasks = max(1, min(64, -(-size // TASK_TOKENS)))
-    spread = _split(cuts)
-    dealt = (rare.drop("ids", "sizes") if cuts == 1 else rare.drop("ids", "sizes").mapInPandas(spread, SPREAD))
-    dealt = dealt.withColumn("task", F.col("slot") if cuts > 1 else F.pmod("slot", F.lit(tasks)))
-
-    def rare_totals(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found = Rare(rows, int(key[0])).totals()
-        return pd.DataFrame({"item": np.arange(len(found)), "value": found.astype(float)})
-
-    pair = np.flatnonzero(counts)
-    word, context, customers = pair // CONTEXTS, pair % CONTEXTS, counts[pair]
-    seating = gibbs(word, context, customers, FREQUENT, seed=1)
-    of_word = np.bincount(word, customers, FREQUENT)
-    seating.word *= of_word > 0
-    sums = np.concatenate([np.bincount(context, customers, CONTEXTS), seating.totals(word, context).ravel(), [(of_word > 0).sum()]])
-    for r in dealt.groupBy("task").applyInPandas(rare_totals, "item int, value double").groupBy("item").agg(F.sum("value").alias("v")).collect():
-        sums[r["item"]] += r["v"]
-    samples = sums[CONTEXTS:-1].reshape(SAMPLES, CONTEXTS + 1)
-    totals = Totals(sums[:CONTEXTS], samples[:, :-1], samples[:, -1], int(sums[-1]))
-
-    def rare_scores(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        r = Rare(rows, int(key[0]))
-        sent = np.array([np.bincount(r.pair_word, t, r.words)[r.pair_word] for t in r.seating.pair])
-        chance = totals.predict(r.pair_context, r.customers, r.seating.pair, sent, r.seating.word[:, r.pair_word])
-        return doc_sums(r.doc, r.count[r.word], chance[r.pair])
-
-    chances = np.empty(FREQUENT * CONTEXTS, np.float32)
-    sent = np.array([np.bincount(word, t, FREQUENT) for t in seating.pair])
-    for i in range(0, FREQUENT, 1024):  # a part at a time, to spare the driver's memory
-        at = np.arange(i * CONTEXTS, (i + 1024) * CONTEXTS)
-        lo, hi = np.searchsorted(pair, (at[0], at[-1] + 1))
-        tables = np.zeros((SAMPLES, len(at)))
-        tables[:, pair[lo:hi] - at[0]] = seating.pair[:, lo:hi]
-        of = at // CONTEXTS
-        chances[at] = totals.predict(at % CONTEXTS, counts[at], tables, sent[:, of], seating.word[:, of])
-    shared = spark.sparkContext.broadcast((of_word, chances))
-
-    def frequent_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count, chance = shared.value
-        for r in (r for b in batches for r in b.itertuples()):
-            words, docs = np.frombuffer(r.words, np.uint16).astype(np.int64), np.frombuffer(r.docs, np.uint16).astype(np.int64)
-            yield doc_sums(docs + r.base, count[words], chance[words * CONTEXTS + np.frombuffer(r.contexts, np.uint8)])
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = max(1, -(-size // TASK_BYTES))
+    meeting = min(slots, max(64, slots // 16))
+    words = spark.sparkContext.broadcast(frequent)
+    tokens = staged(texts.select("doc_id", "text", "held_out").mapInPandas(_tokens(words, slots), TOKENS), "tokens")
+    pairs = tokens.where("slot >= 0").select("base", "slot", "n", "words", "contexts", "docs")
+
+    def learn(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for context, codes, values in Slot(rows, words.value[1], int(key[0])).known():
+            part = dealt(codes, meeting)
+            for p in np.unique(part):
+                out.append(_values(int(p), int(key[0]), context, codes[part == p], values[:, part == p]))
+        return _frame(out)
+
+    learned = staged(pairs.groupBy("slot").applyInPandas(learn, VALUES).groupBy("part").applyInPandas(meet, VALUES), "words")
+    often, totals = np.zeros((2, 1 + SAMPLES, FREQUENT)), 0.0
+    for r in learned.where("slot < 0").toPandas().itertuples():
+        codes, values = _read(r)
+        if r.slot == TOTALS:
+            totals = totals + values[:, 0]
+        else:
+            often[int(r.context)][:, codes.astype(np.int64)] = values
+    train, vocabulary, sent, parent = int(totals[0]), int(totals[1]), totals[2:2 + SAMPLES], totals[2 + SAMPLES:]
+    shared = spark.sparkContext.broadcast(often)
+
+    def score(key: tuple, rows: pd.DataFrame, back: pd.DataFrame) -> pd.DataFrame:
+        s = Slot(rows, words.value[1], int(key[0]))
+        of_word = np.zeros((1 + SAMPLES, len(s.words)))
+        of_context = sums(s.context, np.vstack([s.customers, s.tables]), len(s.contexts))
+        for r in back.itertuples():
+            codes, values = _read(r)
+            of_word[:, np.searchsorted(s.words, codes)] = values
+        for names, values, known in ((s.words, of_word, shared.value[0]), (s.contexts, of_context, shared.value[1])):
+            values[:, names < RARE] = known[:, names[names < RARE].astype(np.int64)]
+        chance = 0.0
+        for j in range(SAMPLES):
+            above = (of_word[1 + j] + (STRENGTH + UPPER * parent[j]) / (vocabulary + 1)) / (STRENGTH + sent[j])
+            chance = chance + (s.customers - LOWER * s.tables[j] + (STRENGTH + LOWER * of_context[1 + j][s.context]) * above[s.word]) / (
+                STRENGTH + of_context[0][s.context])
+        return doc_sums(s.doc, of_word[0][s.word[s.pair]], (chance / SAMPLES)[s.pair])
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in (r for b in batches for r in b.itertuples()):
             yield pd.DataFrame({"uid": r.base + np.arange(len(r.sizes)), "doc_id": pd.array(list(r.ids), "Int64"),
                                 "held_out": np.frombuffer(r.held, bool), "n_tokens": r.sizes})
 
-    parts = (often.select("base", "words", "contexts", "docs").mapInPandas(frequent_scores, SUMS)
-             .unionByName(dealt.groupBy("task").applyInPandas(rare_scores, SUMS)))
+    parts = pairs.groupBy("slot").cogroup(learned.where("slot >= 0").groupBy("slot")).applyInPandas(score, SUMS)
     scores = parts.groupBy("uid").agg(F.sum("known").alias("n_known"), F.sum("base").alias("base"), F.sum("model").alias("score"))
-    docs = often.select("base", "held", "ids", "sizes").mapInPandas(documents, "uid long, doc_id long, held_out boolean, n_tokens long")
-    learned = int(totals.customers.sum())
-    each = float(np.log10(learned + totals.vocabulary + 1))
+    docs = tokens.where("slot < 0").select("base", "held", "ids", "sizes").mapInPandas(
+        documents, "uid long, doc_id long, held_out boolean, n_tokens long")
+    each = float(np.log10(train + vocabulary + 1))
     return (docs.join(scores, "uid").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"),
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score"))
 
 
-SPREAD = "base long, held binary, slot int, n long, words binary, contexts binary, docs binary"
-
-
-def _split(cuts: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Cut every slot of rare words into ``cuts`` by further bits of the hash."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for r in (r for b in batches for r in b.itertuples()):
-            words = np.frombuffer(r.words, np.uint64)
-            part = (words % np.uint64(cuts)).astype(np.int64)
-            contexts, docs = np.frombuffer(r.contexts, np.uint8), np.frombuffer(r.docs, np.uint16)
-            for p in np.unique(part):
-                at = part == p
-                yield pd.DataFrame([{"base": r.base, "held": r.held, "slot": int(r.slot * cuts + p), "n": int(at.sum()),
-                                     "words": words[at].tobytes(), "contexts": contexts[at].tobytes(), "docs": docs[at].tobytes()}])
-    return run
-
-
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of the corpus that has
     not seen the held-out fold."""
