@@ -22,12 +22,15 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from .common import in_order, row_key, running_start, staged, table
+from .common import NO_ID, in_order, row_key, running_start, staged, table
 
 SEQUENCE = 2048
 #: Ends every document.
 END = 0
+#: A task passes its pieces on once they hold this many ids.
+HELD_IDS = 1_000_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 
@@ -40,6 +43,16 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def encode_text(text: str, encoding: tiktoken.Encoding, folder: str) -> np.ndarray:
+    """The text's ids. The fast library gives up on runs of white space over
+    about half a million characters; the slower one takes over there."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        return np.array(library.encode(text, add_special_tokens=False).ids)
+
+
 def cut(n: int, most: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``n`` tokens; only the first may be short."""
     first = n % most or most
@@ -47,25 +60,29 @@ def cut(n: int, most: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(docs: DataFrame, most: int, folder: str | None, with_ids: bool) -> DataFrame:
-    """Tokenize whole texts (null: empty), end each with ``END`` and cut it."""
-    schema = "doc_id long, k long, h long, piece int, start long, length long, ids_crc32 long"
+    """Tokenize whole texts (null: empty), end each with ``END`` and cut it. A
+    missing id stays missing; a task holds the ids of few documents at a time."""
+    columns = ["k", "h", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    schema = "k long, h long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(folder or os.environ["TOKENIZER_DIR"])
+        path = folder or os.environ["TOKENIZER_DIR"]
+        encoding, rows, held = load_encoding(path), [], 0
         for b in batches:
-            rows = []
-            for doc_id, k, h, text in zip(b["doc_id"], b["k"], b["h"], b["text"]):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), END).astype("<u4")
+            for k, h, text in zip(b["k"], b["h"], b["text"]):
+                ids = np.append(encode_text(text, encoding, path), END).astype("<u4")
                 for i, (start, length) in enumerate(cut(len(ids), most)):
                     part = ids[start:start + length]
-                    rows.append((doc_id, k, h, i, start, length, zlib.crc32(part.tobytes()),
+                    rows.append((k, h, i, start, length, zlib.crc32(part.tobytes()),
                                  *([part.astype("int32")] if with_ids else [])))
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")] + ["ids"] * with_ids)
-            yield out.astype({"doc_id": "Int64"})
+                held += len(ids)
+                if held > HELD_IDS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), *row_key(),
-                        F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(encode, schema + ", ids array<int>" * with_ids))
+    pieces = docs.select(*row_key(), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(encode, schema)
+    return pieces.select(F.when(F.col("k") != NO_ID, F.col("k")).alias("doc_id"), *columns)
 
 
 def plan_rounds(counts: dict[int, int], most: int) -> np.ndarray:
@@ -113,7 +130,7 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE) -> DataFrame:
     plan = plan_rounds(counts, most)
     starts = list(map(tuple, plan[:, :2]))
     ranked = running_start(ordered.withColumnRenamed("start", "begin"), "one", ["k", "h", "piece"], "length")
-    columns = [c for c in pieces.columns if c != "start"]
+    columns = [c for c in pieces.columns if c not in ("start", "doc_id")]  # pandas would make a float of a null id
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -124,7 +141,8 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE) -> DataFrame:
                                     offset=offset + nth % each * b["length"])
 
     fields = [f"{n} {t}" for n, t in pieces.select(*columns).dtypes] + ["start long", "sequence_id long", "offset long"]
-    return ranked.select(*columns, "begin", "start").mapInPandas(place, ", ".join(fields))
+    placed = ranked.select(*columns, "begin", "start").mapInPandas(place, ", ".join(fields))
+    return placed.withColumn("doc_id", F.when(F.col("k") != NO_ID, F.col("k")))
 
 
 def packed_sequences(docs: DataFrame, most: int = SEQUENCE, folder: str | None = None) -> DataFrame:
