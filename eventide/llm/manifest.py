@@ -63,19 +63,21 @@ def ranked(rows: DataFrame, order: list[str], name: str) -> DataFrame:
 def grow(leaves: DataFrame, name: str) -> Forest:
     """Build the trees of ``leaves`` (tree, rank, node). ``tree`` is never null.
     A tree of one leaf has that leaf as its root, at height 0."""
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-    nodes, levels = leaves.join(sizes, "tree"), []
-    roots = [nodes.where("size = 1")]
-    while largest > 1 or not levels:
+    size = (leaves.agg(F.max("rank")).first()[0] or 0) + 1
+    nodes, levels, roots = leaves, [], []
+    while size > 1 or not levels:
         in_rank = F.array_sort(F.collect_list(F.struct("rank", "node")))
-        runs = (nodes.where("size > 1").groupBy("tree", F.floor(F.col("rank") / FANOUT).alias("rank"))
-                .agg(F.ceil(F.first("size") / FANOUT).alias("size"), in_rank["node"].alias("children")))
-        nodes = staged(runs.withColumn("node", digest(F.array_join("children", ""))), name)
+        runs = (nodes.groupBy("tree", F.floor(F.col("rank") / FANOUT).alias("rank"))
+                .agg(in_rank["node"].alias("children"))
+                .withColumn("lone", (F.col("rank") == 0) & (F.size("children") == 1)))  # the root of its tree
+        node = F.when(F.col("lone"), F.get("children", F.lit(0))).otherwise(digest(F.array_join("children", "")))
+        runs = staged(runs.withColumn("node", node), name)
+        roots.append(runs.where("lone"))
+        nodes = runs.where("not lone")
         levels.append(nodes.select("node", "children"))
-        roots.append(nodes.where("size = 1"))
-        largest = -(-largest // FANOUT)
-    found = [r.select("tree", F.col("node").alias("root"), F.lit(h).alias("height")) for h, r in enumerate(roots)]
+        size = -(-size // FANOUT)
+    found = [r.select("tree", F.col("node").alias("root"), F.lit(h).alias("height"))
+             for h, r in enumerate([*roots, nodes])]
     return Forest(levels, functools.reduce(DataFrame.unionByName, found))
 
 
@@ -87,14 +89,14 @@ def with_siblings(path: str, digit: Column) -> Column:
 
 
 def descend(forest: Forest, starts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Find the way to every requested leaf. Returns ``requests`` plus ``found``,
-    the leaf's digest, and ``path``: its siblings to the left and to the right
-    at each step from the leaf up.
+    """Find the way to every requested leaf. Returns ``requests`` plus ``root``,
+    its tree's root, ``found``, the leaf's digest, and ``path``: its siblings to
+    the left and to the right at each step from the leaf up.
 
     ``requests`` has tree, rank and columns of its own; ``starts`` has tree,
     root, height and ``above``, the path that leads on from the tree's root.
     A request for a leaf that doesn't exist gives no row."""
-    begun = starts.select("tree", "height", F.lit(0).cast("long").alias("prefix"), F.col("root").alias("node"),
+    begun = starts.select("tree", "root", "height", F.lit(0).cast("long").alias("prefix"), F.col("root").alias("node"),
                           F.reverse("above").alias("path"))
     own = [c for c in requests.columns if c != "tree"]
     batches = (requests.groupBy("tree", F.floor(F.col("rank") / FANOUT).alias("prefix"))
@@ -106,20 +108,20 @@ def descend(forest: Forest, starts: DataFrame, requests: DataFrame) -> DataFrame
         at = at.join(store, "node")
         if level > 1:
             wanted = batches.select("tree", F.floor(F.col("prefix") / FANOUT ** (level - 2)).alias("prefix")).distinct()
-            parted = at.select("tree", "height", "path", "children", F.col("prefix").alias("above"),
+            parted = at.select("tree", "root", "height", "path", "children", F.col("prefix").alias("above"),
                                F.posexplode("children").alias("digit", "node"))
             at = (parted.withColumn("prefix", F.col("above") * FANOUT + F.col("digit"))
                   .join(wanted, ["tree", "prefix"], "left_semi")
-                  .select("tree", "height", "prefix", "node", with_siblings("path", F.col("digit")))
+                  .select("tree", "root", "height", "prefix", "node", with_siblings("path", F.col("digit")))
                   .unionByName(begun.where(F.col("height") == level - 1)))
     digit = (F.col("r.rank") % FANOUT).cast("int")
     reached = (at.join(batches, ["tree", "prefix"])
-               .select("tree", "path", "children", F.explode("requests").alias("r"))
+               .select("tree", "root", "path", "children", F.explode("requests").alias("r"))
                .where(digit < F.size("children"))
-               .select("tree", "r.*", F.get("children", digit).alias("found"), with_siblings("path", digit)))
+               .select("tree", "r.*", "root", F.get("children", digit).alias("found"), with_siblings("path", digit)))
     lone = (requests.where("rank = 0").select("tree", F.struct(*own).alias("r"))
             .join(begun.where("height = 0"), "tree")
-            .select("tree", "r.*", F.col("node").alias("found"), "path"))
+            .select("tree", "r.*", "root", F.col("node").alias("found"), "path"))
     return reached.unionByName(lone).withColumn("path", F.reverse("path"))
 
 
@@ -141,15 +143,14 @@ def manifest(rows: DataFrame, source: str, order: str) -> tuple[str | None, Data
     leaves = ranked(rows.select(tree.alias("tree"), F.col(order).alias("order"), F.col("leaf").alias("node"),
                                 kept.alias("row")), ["order", "node"], "leaves")
     sources = grow(leaves.select("tree", "rank", "node"), "nodes")
-    subroots = sources.roots.select(F.lit("").alias("tree"), F.col("tree").alias("of"), "root", "height")
+    subroots = sources.roots.select(F.lit("").alias("tree"), F.col("tree").alias("of"), F.col("root").alias("node"), "height")
     subroots = ranked(subroots, ["of"], "subroots")
-    top = grow(subroots.select("tree", "rank", F.col("root").alias("node")), "top")
+    top = grow(subroots.select("tree", "rank", "node"), "top")
     root = (top.roots.first() or {"root": None})["root"]
-    starts = descend(top, top.roots.withColumn("above", F.array().cast(PATH)), subroots)
-    starts = staged(starts.select(F.col("of").alias("tree"), "root", "height", F.col("path").alias("above")), "starts")
-    proofs = descend(sources, starts, leaves.select("tree", "rank", "row"))
-    return root, (proofs.join(starts.select("tree", F.col("root").alias("subroot")), "tree")
-                  .select("row.*", "subroot", F.lit(root).cast("string").alias("root"), "path"))
+    above = descend(top, top.roots.withColumn("above", F.array().cast(PATH)), subroots)
+    starts = above.select(F.col("of").alias("tree"), F.col("node").alias("root"), "height", F.col("path").alias("above"))
+    proofs = descend(sources, staged(starts, "starts"), leaves.select("tree", "rank", "row"))
+    return root, proofs.select("row.*", F.col("root").alias("subroot"), F.lit(root).cast("string").alias("root"), "path")
 
 
 def tampered(text: Column) -> Column:

@@ -94,9 +94,9 @@ def test_descent_serves_single_requests(spark):
     starts = forest.roots.withColumn("above", F.array().cast(manifest.PATH))
     asked = spark.createDataFrame([("t", 5, "a"), ("t", 999, "b"), ("t", 1000, "none such")], "tree string, rank long, who string")
     found = {r["who"]: r for r in manifest.descend(forest, starts, asked).withColumn(
-        "root", manifest.folded(F.col("found"))).collect()}
+        "folded", manifest.folded(F.col("found"))).collect()}
     root, paths = tree([sha(str(i)) for i in range(1000)])
-    assert set(found) == {"a", "b"} and {r["root"] for r in found.values()} == {root}
+    assert set(found) == {"a", "b"} and {r[c] for r in found.values() for c in ("root", "folded")} == {root}
     assert [tuple(s) for s in found["b"]["path"]] == paths[999] and found["a"]["found"] == sha("5")
 
 
