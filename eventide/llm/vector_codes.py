@@ -111,16 +111,18 @@ def remembered(memories: pd.Series) -> np.ndarray | None:
 
 
 def _round(books: Codebooks, width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Assign a task's vectors. Each batch gives its rows' memories and one more
-    row with the batch's sums."""
+    """Assign a task's vectors. Each batch gives its rows' memories, and one more
+    row per codebook entry in use with the number and sums of its parts."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if not len(b):
                 continue
             parts = as_parts(b["v"], width)
             memory, _ = assign(parts, remembered(b["memory"]), books)
-            yield pd.DataFrame({"uid": b["uid"], "memory": [m.tobytes() for m in memory], "sums": None})
-            yield pd.DataFrame({"uid": [-1], "memory": [None], "sums": [sums_of(parts, memory["code"]).ravel()]})
+            yield pd.DataFrame({"uid": b["uid"], "memory": [m.tobytes() for m in memory], "entry": -1, "sums": None})
+            sums = sums_of(parts, memory["code"]).reshape(PARTS * ENTRIES, -1)
+            used = np.flatnonzero(sums[:, 0])
+            yield pd.DataFrame({"uid": -1, "memory": None, "entry": used, "sums": list(sums[used])})
     return run
 
 
@@ -158,10 +160,13 @@ def compress(vectors: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, np.nd
     now = held.withColumn("memory", F.lit(None).cast("binary"))
     try:
         for _ in range(rounds if len(first) else 0):
-            out = staged(now.mapInPandas(_round(books, width), "uid long, memory binary, sums array<long>"), "round")
-            totals = (out.where("uid < 0").select(F.posexplode("sums").alias("at", "s"))
-                      .groupBy("at").agg(F.sum("s").alias("s")).orderBy("at").toPandas()["s"].to_numpy())
-            sums = totals.reshape(PARTS, ENTRIES, -1)[:, :len(first)]
+            out = staged(now.mapInPandas(_round(books, width), "uid long, memory binary, entry int, sums array<long>"),
+                         "round")
+            added = [F.sum(F.get("sums", F.lit(i))) for i in range(width // PARTS + 1)]
+            sums = np.zeros((PARTS * ENTRIES, len(added)), np.int64)
+            for row in out.where("uid < 0").groupBy("entry").agg(F.array(*added).alias("sums")).collect():
+                sums[row["entry"]] = row["sums"]
+            sums = sums.reshape(PARTS, ENTRIES, -1)[:, :len(first)]
             count, total = sums[..., :1], sums[..., 1:]
             books.history.append(np.where(count, total // np.maximum(count, 1), books.history[-1]))
             now = held.join(out.where("uid >= 0").select("uid", "memory"), "uid")
