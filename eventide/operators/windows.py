@@ -1,8 +1,9 @@
 """Event-time and processing-time windows over epoch-millisecond columns.
 
-Windows are Spark's own ``window`` on a timestamp derived from the epoch
-column, so the same function plans a batch aggregate or, with a watermark,
-a streaming one. Bounds come back as epoch milliseconds ``stt`` and ``edt``.
+On a stream, windows are Spark's own ``window`` on a timestamp with a
+watermark. Over a table, window bounds are computed from the epoch column by
+integer arithmetic, so a time that no timestamp can hold counts as well.
+Bounds come back as epoch milliseconds ``stt`` and ``edt``.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.time import floor_to
+
 ET = "_event_time"
 #: A timestamp counts microseconds in a bigint.
 MAX_TIMESTAMP_MS = (2 ** 63 - 1) // 1000
@@ -40,30 +43,36 @@ def window_col(time_col: str, size_ms: int, slide_ms: int | None = None) -> Colu
     return F.window(time_col, duration(size_ms), duration(slide_ms))
 
 
+def window_starts(ms_col: str, size_ms: int, slide_ms: int) -> Column:
+    """The starts of all epoch-aligned windows that hold ``ms_col``, latest first."""
+    latest = floor_to(ms_col, slide_ms)
+    starts = F.array(*[latest - i * slide_ms for i in range(-(-size_ms // slide_ms))])
+    return F.filter(starts, lambda start: start > F.col(ms_col) - size_ms)
+
+
 def window_aggregate(df: DataFrame, keys: list[str], ms_col: str, size_ms: int,
                      aggs: list[Column], slide_ms: int | None = None,
-                     watermark_ms: int | None = None, time_is_timestamp: bool = False) -> DataFrame:
+                     time_is_timestamp: bool = False) -> DataFrame:
     """Group by ``keys`` and an epoch-aligned window of ``ms_col``; return
     ``keys, stt, edt`` and the aggregates. Partial aggregation runs before
     the shuffle, so a hot key costs one row per task, not one per click.
-    With ``time_is_timestamp`` the column is already an event-time
-    timestamp (carrying the stream's watermark) and is used as it is."""
+    With ``time_is_timestamp`` the column is an event-time timestamp
+    (carrying the stream's watermark) and the plan fits a stream."""
     if time_is_timestamp:
-        d, tcol = df, ms_col
+        g = df.groupBy(*keys, window_col(ms_col, size_ms, slide_ms).alias("_w")).agg(*aggs)
+        stt, edt = F.unix_millis("_w.start"), F.unix_millis("_w.end")
     else:
-        d, tcol = with_event_time(df, ms_col, watermark_ms=watermark_ms), ET
-    g = d.groupBy(*keys, window_col(tcol, size_ms, slide_ms).alias("_w")).agg(*aggs)
-    return g.select(*keys, F.unix_millis("_w.start").alias("stt"),
-                    F.unix_millis("_w.end").alias("edt"),
-                    *[c for c in g.columns if c not in (*keys, "_w")])
+        sliding = slide_ms is not None and slide_ms != size_ms
+        start = F.explode(window_starts(ms_col, size_ms, slide_ms)) if sliding else floor_to(ms_col, size_ms)
+        g = df.withColumn("_w", start).groupBy(*keys, "_w").agg(*aggs)
+        stt, edt = F.col("_w"), F.col("_w") + size_ms
+    return g.select(*keys, stt.alias("stt"), edt.alias("edt"), *[c for c in g.columns if c not in (*keys, "_w")])
 
 
 def window_counts(df: DataFrame, keys: list[str], ms_col: str, size_ms: int,
-                  slide_ms: int | None = None, watermark_ms: int | None = None,
-                  name: str = "cnt", time_is_timestamp: bool = False) -> DataFrame:
+                  slide_ms: int | None = None, name: str = "cnt", time_is_timestamp: bool = False) -> DataFrame:
     return window_aggregate(df, keys, ms_col, size_ms, [F.count(F.lit(1)).alias(name)],
-                            slide_ms=slide_ms, watermark_ms=watermark_ms,
-                            time_is_timestamp=time_is_timestamp)
+                            slide_ms=slide_ms, time_is_timestamp=time_is_timestamp)
 
 
 def views_and_visitors(df: DataFrame, keys: list[str], ms_col: str, size_ms: int,
