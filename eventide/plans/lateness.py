@@ -14,7 +14,9 @@ from eventide.functions.time import floor_to
 from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE, classify, with_max_before
 from eventide.session import new_run_dir
 from eventide.sinks.files import read_route, write_routes
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.runner import run_available
+from eventide.streaming.window_counts import LateAwareWindowCounts
 
 SIZE, DELAY, LATENESS, HOUR = 10_000, 2_000, 10_000, 3_600_000
 CLICK_SCHEMA = "seq long, user_name string, ts long, stt long"
@@ -45,14 +47,15 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
 def late_window_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clicks per user per 10 s window with 2 s delay and 10 s lateness.
 
-    One pass writes every click under its route in ``out_dir``: ``counted``,
-    or ``late`` for those that came too late. The counted ones are then read
-    back and counted."""
-    route = F.when(F.col("lateness") == TOO_LATE, F.lit("late")).otherwise(F.lit("counted"))
-    routed = _classified(spark, root).withColumn("route", route).drop("lateness")
-    path = write_routes(routed, "route", out_dir or new_run_dir(spark, "late_window_counts"))
-    return (read_route(spark, path, "route", "counted", CLICK_SCHEMA).groupBy("user_name", "stt")
-            .agg(F.count(F.lit(1)).alias("cnt"))
+    One pass counts them and writes two routes in ``out_dir``: ``counted`` holds
+    the counts, ``late`` each click that came too late."""
+    late = F.col("lateness") == TOO_LATE
+    clicks = _classified(spark, root).select(
+        F.when(late, "late").otherwise("counted").alias("route"), "user_name", "stt",
+        F.when(late, F.col("seq")).alias("seq"), F.when(late, F.col("ts")).alias("ts"))
+    counts = clicks.groupBy(*clicks.columns).agg(F.count(F.lit(1)).alias("cnt"))
+    path = write_routes(counts, "route", out_dir or new_run_dir(spark, "late_window_counts"))
+    return (read_route(spark, path, "route", "counted", f"{CLICK_SCHEMA}, cnt long")
             .select("user_name", "stt", (F.col("stt") + SIZE).alias("edt"), "cnt"))
 
 
@@ -65,6 +68,31 @@ def late_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     return spark.read.schema(f"{CLICK_SCHEMA}, cnt long").parquet(path)
 
 
+def _counted_live(spark: SparkSession, root: str, run_dir: str | None,
+                  files_per_batch: int | None) -> LateAwareWindowCounts:
+    """Count the clicks as a stream, stopped and resumed on one checkpoint."""
+    run = run_dir or new_run_dir(spark, "late_clicks")
+    sink = LateAwareWindowCounts(f"{run}/windows", "user_name string", "ts", SIZE, DELAY, LATENESS)
+    clicks = stream_table(spark, root, "pageviews", files_per_batch).dropDuplicates(["seq"])
+    for _ in range(2):
+        run_available(clicks.writeStream.foreachBatch(sink), f"{run}/chk")
+    return sink
+
+
+def late_window_counts_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """``late_window_counts`` on a live stream: each late click that still counts
+    makes its window's count come out again; the latest one stands."""
+    return _counted_live(spark, root, run_dir, files_per_batch).read(spark)
+
+
+def late_rows_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """``late_rows`` on a live stream: the clicks that it routes to the late output."""
+    late = _counted_live(spark, root, run_dir, files_per_batch).read_late(spark)
+    return late.select("seq", "user_name", "ts", "stt", F.lit(1).cast("bigint").alias("cnt"))
+
+
 def late_data_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per event-time hour: clicks on time, late but counted, and too late."""
     c = classify(_clicks(spark, root, []), "ts", SIZE, DELAY, LATENESS)

@@ -97,10 +97,10 @@ def url_count_upsert(spark: SparkSession, root: str, run_dir: str | None = None)
            .dropDuplicates(["seq"]))
     parsed = parse_clicks(raw, trim=False)
     valid = parsed.where(F.col("_valid")).select("seq", "url", "ts")
-    sink = LateAwareWindowCounts(f"{run}/url_count", ["url"], "ts", 10_000, 2_000)
+    sink = LateAwareWindowCounts(f"{run}/url_count", "url string")
     for _ in range(2):
         run_available(valid.writeStream.foreachBatch(sink), f"{run}/chk")
-    return sink.read(spark, "url string")
+    return sink.read(spark)
 
 
 def field_count_topic(spark: SparkSession, root: str, servers: str | None = None,

@@ -125,7 +125,7 @@ def proctime_sliding_count(spark: SparkSession, root: str) -> DataFrame:
     return window_counts(_arrival(spark, root, ["user_name"]), ["user_name"], "p", EIGHT_S, FIVE_S)
 
 
-def proctime_sessions(spark: SparkSession, root: str) -> DataFrame:
+def arrival_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Arrival-time sessions per user closing after 8 s of silence."""
     clicks = read_table(spark, root, "pageviews", ["seq", "user_name", "arrival_ts"])
     arrivals = clicks.select("seq", "user_name", epoch_ms("arrival_ts").alias("p"))

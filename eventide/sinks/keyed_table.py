@@ -5,9 +5,8 @@ Each write of a micro-batch goes to a new folder
 A batch replayed after a restart simply writes a newer attempt, and readers
 use only the newest attempt of each batch (a failed write leaves no visible
 files, since Spark commits files only when the write job succeeds). Reading
-keeps, per key, the row of the latest batch (``read_latest``, an upsert) or
-sums a count over batches (``read_added``); both are grouped aggregates
-that combine map-side.
+keeps, per key, the row of the latest batch (``read_latest``, an upsert), by a
+grouped aggregate that combines map-side.
 """
 
 from __future__ import annotations
@@ -26,9 +25,12 @@ class KeyedTable:
         self.retries = retries
         self.backoff_s = backoff_s
 
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch={int(batch_id):020d}"
+
     def _attempt_path(self, batch_id: int) -> str:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.path}/batch={int(batch_id):020d}/attempt={attempt}"
+        return f"{self.batch_path(batch_id)}/attempt={attempt}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch; a failed write is retried up to
@@ -62,8 +64,3 @@ class KeyedTable:
         last = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
         return last.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-    def read_added(self, spark: SparkSession, count_col: str, schema: str | None = None) -> DataFrame:
-        """One row per key with ``count_col`` summed over all batches."""
-        rows = self.read_all(spark, schema)
-        return rows.groupBy(*self.keys).agg(F.sum(count_col).alias(count_col))

@@ -3,16 +3,17 @@
 Spark's streaming watermark advances once per micro-batch, so inside one
 batch nothing is late. This ``foreachBatch`` function applies the rule per
 record instead: ``M`` is the largest event time among earlier records
-(earlier batches' maxima plus an ordered scan inside the batch), and a
+(earlier batches' maximum plus an ordered scan inside the batch), and a
 record whose window ``[stt, edt)`` satisfies ``M >= edt + delay + lateness``
-is dropped. Each batch writes its count increments and its largest event
-time as a new attempt of its own batch, and readers use the newest attempt
-per batch, so a restarted query neither loses nor double-counts a batch.
+is too late: it goes to the late output and is counted nowhere.
+
+Every other record updates its window's count, which is emitted again with
+each micro-batch that changes it. Only windows that may still change are
+handed on to the next batch, so a batch's work doesn't grow with the table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,47 +21,53 @@ from eventide.functions.time import floor_to
 from eventide.operators.lateness import with_max_before
 from eventide.operators.windows import MAX_TIMESTAMP_MS
 from eventide.sinks.keyed_table import KeyedTable
+from eventide.streaming.carried import CarriedState
 
 
 class LateAwareWindowCounts:
-    def __init__(self, path: str, keys: list[str], ts: str = "ts", size_ms: int = 10_000,
+    """``key_schema`` lists the grouping columns, such as ``url string``. A batch
+    has ``seq``, these columns and ``ts``."""
+
+    def __init__(self, path: str, key_schema: str, ts: str = "ts", size_ms: int = 10_000,
                  delay_ms: int = 2_000, lateness_ms: int = 0):
         self.path = path.rstrip("/")
-        self.keys, self.ts = keys, ts
-        self.size, self.delay, self.lateness = size_ms, delay_ms, lateness_ms
-        self.counts = KeyedTable(f"{self.path}/counts", [*keys, "stt", "edt"])
-        self.marks = KeyedTable(f"{self.path}/marks", ["one"])
-
-    def _prior_max(self, spark: SparkSession, batch_id: int):
-        try:
-            marks = self.marks.read_all(spark, "max_ts long, one int")
-        except AnalysisException as missing:  # no earlier batch has written a mark yet
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+        self.keys, self.ts = [k.split()[0] for k in key_schema.split(",")], ts
+        self.size, self.close_ms = size_ms, size_ms + delay_ms + lateness_ms
+        self.count_schema = f"{key_schema}, stt long, edt long, cnt long"
+        self.late_schema = f"seq long, {key_schema}, {ts} long, stt long"
+        self.counts = KeyedTable(f"{self.path}/counts", [*self.keys, "stt", "edt"])
+        self.late = KeyedTable(f"{self.path}/late", ["seq"])
+        self.open = CarriedState(f"{self.path}/open", self.count_schema)
+        self.mark = CarriedState(f"{self.path}/mark", "max_ts long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Count a batch. A record whose time no timestamp can hold is set aside:
         it has no window, and it does not move the watermark."""
-        spark = batch.sparkSession
-        batch = batch.where(F.col(self.ts).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)).persist()
+        spark, stt = batch.sparkSession, F.col("stt")
+        prior = self.mark.before(spark, batch_id).agg(F.max("max_ts")).first()[0]
+        timed = batch.where(F.col(self.ts).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS))
+        before = F.greatest("max_before", F.lit(prior).cast("long"))
+        too_late = F.coalesce(before >= stt + self.close_ms, F.lit(False))
+        rows = (with_max_before(timed.select("seq", *self.keys, self.ts), self.ts)
+                .withColumn("stt", floor_to(self.ts, self.size)).withColumn("late", too_late).persist())
         try:
-            prior = self._prior_max(spark, batch_id)
-            m = with_max_before(batch, self.ts)
-            mb = F.col("max_before")
-            if prior is not None:
-                mb = F.greatest(mb, F.lit(prior))
-            stt = floor_to(self.ts, self.size)
-            kept = m.where(mb.isNull() | (mb < stt + self.size + self.delay + self.lateness))
-            inc = (kept.groupBy(*self.keys, stt.alias("stt")).agg(F.count(F.lit(1)).alias("cnt"))
-                   .withColumn("edt", F.col("stt") + self.size))
-            self.counts.write_batch(inc, batch_id)
-            mark = batch.agg(F.max(self.ts).alias("max_ts")).withColumn("one", F.lit(1))
-            self.marks.write_batch(mark, batch_id)
+            self.late.write_batch(rows.where("late").select("seq", *self.keys, self.ts, "stt"), batch_id)
+            new = rows.where("not late").select(*self.keys, "stt", (stt + self.size).alias("edt"), F.lit(1).alias("cnt"))
+            held = self.open.before(spark, batch_id)
+            totals = (new.withColumn("new", F.lit(True)).unionByName(held.withColumn("new", F.lit(False)))
+                      .groupBy(*self.keys, "stt", "edt").agg(F.sum("cnt").alias("cnt"), F.max("new").alias("new")))
+            self.counts.write_batch(totals.where("new").drop("new"), batch_id)
+            newest = rows.agg(F.greatest(F.max(self.ts), F.lit(prior).cast("long")).alias("max_ts")).first()[0]
+            still_open = F.lit(True) if newest is None else stt + self.close_ms > newest
+            self.open.leave(totals.where(still_open).drop("new"), batch_id)
+            self.mark.leave(spark.createDataFrame([(newest,)], "max_ts long"), batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current count of every window: keys, stt, edt, cnt."""
+        return self.counts.read_latest(spark, self.count_schema)
 
-    def read(self, spark: SparkSession, key_schema: str) -> DataFrame:
-        schema = f"{key_schema}, stt long, edt long, cnt long"
-        return self.counts.read_added(spark, "cnt", schema).select(*self.keys, "stt", "edt", "cnt")
+    def read_late(self, spark: SparkSession) -> DataFrame:
+        """The records that came too late."""
+        return self.late.read_latest(spark, self.late_schema)

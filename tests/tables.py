@@ -13,8 +13,9 @@ _ARROW = {"bigint": pa.int64(), "string": pa.string(), "int": pa.int32(),
           "timestamp": pa.timestamp("us", tz="UTC")}
 
 
-def write_table(folder, name: str, rows: list[tuple]) -> None:
-    fields = [(f.name, _ARROW[f.dataType.simpleString()]) for f in SCHEMAS[name].fields]
+def write_table(folder, name: str, rows: list[tuple], schema_of: str | None = None) -> None:
+    """Write ``rows`` as ``name``; a part of a table names the table whose schema it has."""
+    fields = [(f.name, _ARROW[f.dataType.simpleString()]) for f in SCHEMAS[schema_of or name].fields]
     cols = list(zip(*rows)) if rows else [[] for _ in fields]
     arrays = []
     for (fname, typ), values in zip(fields, cols):

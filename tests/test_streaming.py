@@ -62,7 +62,7 @@ def test_late_aware_counts_match_per_record_rule(spark, tmp_path):
     # (seq, "user,url,ts"): the third batch holds a record behind the watermark
     batches = [[(1, "u,/a,1000"), (2, "u,/a,12500")], [(3, "u,/a,2000"), (4, "u,/b,15000")],
                [(5, "u,/a,9000"), (6, "u,/b,30000")]]
-    sink = LateAwareWindowCounts(f"{run}/counts", ["url"], "ts", 10_000, 2_000)
+    sink = LateAwareWindowCounts(f"{run}/counts", "url string")
     for i, b in enumerate(batches):
         _lines(src, f"part-{i}", b)
         raw = _stream(spark, src, "click_lines")
@@ -70,7 +70,7 @@ def test_late_aware_counts_match_per_record_rule(spark, tmp_path):
         parsed = raw.select("seq", parts[1].alias("url"), parts[2].cast("long").alias("ts"))
         run_available(parsed.writeStream.foreachBatch(sink), f"{run}/chk")
         run_available(parsed.writeStream.foreachBatch(sink), f"{run}/chk")
-    got = sorted(tuple(r) for r in sink.read(spark, "url string").collect())
+    got = sorted(tuple(r) for r in sink.read(spark).collect())
     # seq 3 (ts 2000): M = 12500 >= 10000 + 2000 -> dropped; seq 5 likewise.
     assert got == [("/a", 0, 10000, 1), ("/a", 10000, 20000, 1), ("/b", 10000, 20000, 1),
                    ("/b", 30000, 40000, 1)]
@@ -153,3 +153,25 @@ def test_streaming_window_counts_follow_batch_watermark(spark, tmp_path):
     got = sorted(tuple(r) for r in table.read_latest(spark, "url string, stt long, edt long, cnt long").collect())
     # the click at 2000 arrives after the watermark passed 10000 and is dropped
     assert got == [("/a", 0, 10000, 1), ("/a", 10000, 20000, 3)]
+
+
+def test_late_clicks_on_a_live_stream_equal_the_batch_jobs(spark, tmp_path):
+    """Made-up clicks over eight files: windows are counted again when late clicks
+    come, and clicks that come too late go to the late output."""
+    import random
+    import time
+
+    from eventide.plans import lateness
+    from tests.tables import write_table
+    draw, folder = random.Random(2), tmp_path / "pageviews.parquet"
+    folder.mkdir()
+    rows = [(i, draw.choice(["guest", "Ann", None]), "/", i * 900 - draw.choice([0, 0, 5_000, 12_000, 40_000]), i)
+            for i in range(200)]
+    for i in range(8):
+        part = rows[i * 25:i * 25 + 25]
+        write_table(folder, f"part-{i}", part + part[:2], "pageviews")
+        time.sleep(.02)
+    for job in ("late_window_counts", "late_rows"):
+        got = getattr(lateness, f"{job}_stream")(spark, str(tmp_path), files_per_batch=1).collect()
+        want = getattr(lateness, job)(spark, str(tmp_path)).collect()
+        assert sorted(map(str, got)) == sorted(map(str, want)) and len(want) > 10
