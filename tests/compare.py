@@ -68,7 +68,7 @@ def assert_same_rows(df, con, sql: str, name: str = "") -> None:
             f"unexpected {extra}; missing {missing}")
 
 
-PLAN_MODULES = ["gauge_reports", "shop_reports", "silence", "windows", "sensors", "running", "lateness", "text", "ingest", "routing",
+PLAN_MODULES = ["gauge_reports", "history", "shop_reports", "silence", "windows", "sensors", "running", "lateness", "text", "ingest", "routing",
                 "payments", "control", "streams", "outputs", "custom", "generate"]
 
 
