@@ -43,10 +43,9 @@ def in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
     return staged(df.withColumn("part", F.spark_partition_id()), name)
 
 
-def range_heads(keys: DataFrame) -> list[tuple[int, int]]:
-    """The least (k, h) of every range partition of ``keys``, in order. At most
-    one per shuffle partition reaches the driver."""
-    parts = keys.repartitionByRange("k", "h").groupBy(F.spark_partition_id().alias("part"))
+def range_heads(keys: DataFrame, ranges: int) -> list[tuple[int, int]]:
+    """The least (k, h) of each of at most ``ranges`` even ranges of ``keys``, in order."""
+    parts = keys.repartitionByRange(ranges, "k", "h").groupBy(F.spark_partition_id().alias("part"))
     return sorted((r["head"]["k"], r["head"]["h"]) for r in parts.agg(F.min(F.struct("k", "h")).alias("head")).collect())
 
 

@@ -9,6 +9,8 @@ All steps are DataFrame functions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from .common import NO_ID, range_heads, row_key, table
 #: Words; longer ones are cut, so text without white space has pieces too.
 PIECE = r"[^\x20\x09-\x0D]{1,8}"
 GRAM, WINDOW = 4, 8
+#: Texts of about this size are put in order by one task; more ranges are of no use to it.
+RANGE_BYTES, MOST_RANGES = 8 << 20, 20_000
 _LOW = (1 << 31) - 1
 
 
@@ -69,28 +73,31 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
     is the beginning of the next document by id, and compare them.
 
     Null texts are empty, null ids come first and equal ids are ordered by text.
-    Whole texts cross the network once, into ranges of successive ids; the last
-    document of a range is followed by the first of the next."""
+    Whole texts, and nothing derived from them, cross the network once, into
+    ranges of successive ids; the last document of a range is followed by the
+    first of the next. Ranges only spread the work."""
     docs = table(spark, root, "documents", "doc_id", "text")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *row_key())
-    heads = range_heads(docs.select("k", "h")) or [(NO_ID, 0)]
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    heads = range_heads(docs.select("k", "h"), min(-(-size // RANGE_BYTES) or 1, MOST_RANGES)) or [(NO_ID, 0)]
     # which range a row lies in: the number of range heads up to its key
-    bounds = F.array(*[F.struct(F.lit(k).cast("long").alias("k"), F.lit(h).cast("long").alias("h")) for k, h in heads])
+    bounds = F.from_json(F.lit(json.dumps([{"k": k, "h": h} for k, h in heads])), "array<struct<k: long, h: long>>")
     part = F.size(F.filter(bounds, lambda b: b <= F.struct("k", "h")))
     after = spark.createDataFrame([(k, h, i or len(heads)) for i, (k, h) in enumerate(heads)],
                                   "k long, h long, part int")
-    marked = docs.withColumn("part", part).withColumn("marks", winnow(F.col("text")))
-    this = F.struct("text", hashes(F.col("marks")).alias("own"))
-    follows = F.lead(this).over(Window.partitionBy("part").orderBy("k", "h"))
-    first = (docs.join(F.broadcast(after), ["k", "h"]).withColumn("marks", winnow(F.col("text")))
-             .select("part", this.alias("first")).dropDuplicates(["part"]))
-    rows = (marked.withColumn("next", follows).join(first, "part")
-            .withColumn("next", F.coalesce("next", "first")).withColumn("n_chars", F.length("text").cast("long")))
-    edited = F.expr("concat(substring(text, 1, int(n_chars - n_chars div 4)), substring(next.text, 1, int(n_chars div 4)))")
-    return (rows.withColumn("edited", edited)
-            .withColumn("edited_marks", winnow(F.col("edited"))).withColumn("own", hashes(F.col("marks")))
+    first = (docs.join(F.broadcast(after), ["k", "h"]).dropDuplicates(["part"])
+             .select("part", "text", hashes(winnow(F.col("text"))).alias("own")))
+    first = first.select("part", F.col("text").alias("first_text"), F.col("own").alias("first_own"))
+    in_range = Window.partitionBy("part").orderBy("k", "h")
+    rows = (docs.withColumn("part", part).withColumn("next_text", F.lead("text").over(in_range))
+            .withColumn("marks", winnow(F.col("text"))).withColumn("own", hashes(F.col("marks")))
+            .withColumn("next_own", F.lead("own").over(in_range)).join(first, "part")
+            .withColumn("next_text", F.coalesce("next_text", "first_text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+    edited = F.expr("concat(substring(text, 1, int(n_chars - n_chars div 4)), substring(next_text, 1, int(n_chars div 4)))")
+    return (rows.withColumn("edited", edited).withColumn("edited_marks", winnow(F.col("edited")))
             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                     as_text(F.col("marks")).alias("fingerprint"),
                     as_text(F.col("edited_marks")).alias("edited_fingerprint"),
                     likeness(F.col("own"), hashes(F.col("edited_marks"))).alias("near_edited"),
-                    likeness(F.col("own"), F.col("next.own")).alias("near_next")))
+                    likeness(F.col("own"), F.coalesce("next_own", "first_own")).alias("near_next")))
