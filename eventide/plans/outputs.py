@@ -29,21 +29,23 @@ from eventide.streaming.window_counts import LateAwareWindowCounts
 ROLL_RECORDS = 100_000  # about 10 MB of click JSON lines per file
 
 
-def _click_stream(spark: SparkSession, root: str) -> DataFrame:
+def _click_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The click table as a stream without copies. No watermark applies, which
     would also drop records that are read late."""
-    s = stream_table(spark, root, "pageviews")
+    s = stream_table(spark, root, "pageviews", files_per_batch)
     return s.dropDuplicates(["seq"])
 
 
-def click_json_buckets(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def click_json_buckets(spark: SparkSession, root: str, run_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Clicks as JSON lines in one folder per UTC arrival minute
     (``bucket=yyyy-MM-dd HH-mm``). The file sink's commit log makes a
-    restart neither lose nor repeat a line; files roll by record count."""
+    restart neither lose nor repeat a line; files roll by record count.
+    ``files_per_batch`` bounds how much of the table a micro-batch reads."""
     run = run_dir or new_run_dir(spark, "click_json_buckets")
     # Clustering by bucket gives one file per bucket and micro-batch instead
     # of one per bucket and task; a micro-batch bounds any one bucket's rows.
-    lines = (_click_stream(spark, root)
+    lines = (_click_stream(spark, root, files_per_batch)
              .select(minute_bucket("arrival_ts").alias("bucket"), click_json().alias("value"))
              .repartition("bucket"))
     for _ in range(2):

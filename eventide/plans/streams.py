@@ -58,12 +58,13 @@ def history_stream(lines: DataFrame) -> DataFrame:
 
 
 def history_restart(spark: SparkSession, root: str, run_dir: str | None = None,
-                    restarts: int = 1) -> DataFrame:
+                    restarts: int = 1, files_per_batch: int | None = None) -> DataFrame:
     """Each app payment line with its order's history, written as JSON lines;
-    stopping and restarting on the checkpoint adds no line twice."""
+    stopping and restarting on the checkpoint adds no line twice.
+    ``files_per_batch`` bounds how much of the table a micro-batch reads."""
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "history_restart")
-    lines = (stream_table(spark, root, "app_pay_lines")
+    lines = (stream_table(spark, root, "app_pay_lines", files_per_batch)
              .dropDuplicates(["seq"]))
     for _ in range(restarts + 1):
         to_files(history_stream(lines.select("seq", "value")), f"{run}/out", f"{run}/chk", fmt="json")
@@ -72,7 +73,7 @@ def history_restart(spark: SparkSession, root: str, run_dir: str | None = None,
 
 
 def union_watermarked(spark: SparkSession, root: str, delay_ms: int = 2000,
-                      run_dir: str | None = None) -> DataFrame:
+                      run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Merge the click table and the parsed click topic, each with its own
     event-time watermark; the merged watermark is the smaller one
     (``spark.sql.streaming.multipleWatermarkPolicy=min``), so the merge
@@ -81,9 +82,9 @@ def union_watermarked(spark: SparkSession, root: str, delay_ms: int = 2000,
     can carry only one watermark and that one belongs to event time."""
     spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
     run = run_dir or new_run_dir(spark, "union_watermarked")
-    a = (with_event_time(stream_table(spark, root, "pageviews"), "ts", watermark_ms=delay_ms)
+    a = (with_event_time(stream_table(spark, root, "pageviews", files_per_batch), "ts", watermark_ms=delay_ms)
          .select("seq", "user_name", "url", "ts"))
-    raw = stream_table(spark, root, "click_lines").select("seq", "value")
+    raw = stream_table(spark, root, "click_lines", files_per_batch).select("seq", "value")
     b = (with_event_time(parse_clicks(raw).where(F.col("_valid")), "ts", watermark_ms=delay_ms)
          .select("seq", "user_name", "url", "ts"))
     merged = a.unionByName(b).select("seq", click_json().alias("json"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import bucket_bounds
+from eventide.operators.scan import bucket_bounds, with_bucket
+from eventide.session import new_run_dir
 
 RANGE_ROWS = 5_000_000
 #: More than the partitions of any topic.
@@ -48,19 +49,23 @@ def write_topic_in_order(records: DataFrame, topic: str, order: str, servers: st
                          folder: str | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Publish records so that those of one key arrive by ``order``.
 
-    Successive ranges of ``order`` are published one after another, each by
-    many tasks. Within a range a key's records share a task, so that even a key
-    with most of the records never puts more than about ``range_rows`` there."""
+    The records are written once, in folders of successive ranges of ``order``.
+    Within a range a key's records share a task, so that even a key with most of
+    the records never puts more than about ``range_rows`` there. Without a broker
+    these folders are the topic; with one, they are published one after another."""
+    if not servers and folder is None:
+        raise ValueError("give a broker address or a folder")
+    spark = records.sparkSession
+    path = new_run_dir(spark, topic) if servers else f"{folder.rstrip('/')}/{topic}"
     bounds = bucket_bounds(records, order, -(-records.count() // range_rows))
-    for low, high in zip([None, *bounds], [*bounds, None]):
-        part = records
-        if low is not None:
-            part = part.where(F.col(order) >= low)
-        if high is not None:
-            part = part.where(F.coalesce(F.col(order) < high, F.lit(low is None)))
-        published = write_topic(part.repartition("key").sortWithinPartitions("key", order),
-                                topic, servers, folder)
-    return records if servers else published
+    ranged = with_bucket(records, order, bounds, out="range")
+    (ranged.repartition("range", "key").sortWithinPartitions("range", "key", order)
+     .write.mode("append").partitionBy("range").parquet(path))
+    written = spark.read.schema(ranged.schema).parquet(path)
+    for i in range(len(bounds) + 2 if servers else 0):  # the last one holds records without ``order``
+        part = written.where(F.col("range") == i).drop("range")
+        write_topic(part.repartition("key").sortWithinPartitions("key", order), topic, servers)
+    return written.drop("range")
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, group: str | None = None,
