@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import staged, table
+from .common import WORD, staged, table
 from .labels import held_out
 from .words import coded_words, hash_words, in_parts
 
@@ -237,14 +237,19 @@ def score_texts(texts: DataFrame) -> DataFrame:
     ``texts`` has doc_id, text and held_out. Returns doc_id, held_out, n_tokens
     (words and one end), n_known, train_tokens, base_score (add-one unigrams)
     and score, both as log10 probability of the whole text. Null texts are
-    empty; repeated rows are scored each; an empty table gives none."""
+    empty; repeated rows are scored each; an empty table gives none. Nothing in
+    a held-out text changes another text's score. With no text to learn from,
+    nothing is known and all scores are 0."""
     spark = texts.sparkSession
-    frequent = frequent_words(texts.select("text"))
+    learned_from = texts.where(~F.col("held_out"))
+    frequent = frequent_words(learned_from.select("text"))
     if not len(frequent[0]):
-        return texts.select("doc_id", "held_out", *[F.lit(0).cast(t).alias(c) for c, t in (
-            ("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double"))])
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slots = max(1, -(-size // TASK_BYTES))
+        words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long") + 1
+        return texts.select("doc_id", "held_out", words.alias("n_tokens"), *[F.lit(0).cast(t).alias(c) for c, t in (
+            ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double"))])
+    # Held-out texts bear on the cut into tasks only where they are most of the input.
+    train, all_ = (df.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for df in (learned_from, texts))
+    slots = max(1, -(-train // TASK_BYTES), -(-all_ // (4 * TASK_BYTES)))
     meeting = min(slots, max(64, slots // 16))
     words = spark.sparkContext.broadcast(frequent)
     tokens = staged(texts.select("doc_id", "text", "held_out").mapInPandas(_tokens(words, slots), TOKENS), "tokens")
