@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir, shuffle_partitions
 from .common import WORD, staged, table
 from .labels import held_out
 from .words import coded_words, hash_words, in_parts
@@ -86,16 +87,21 @@ def frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(float)
 
 
-TOKENS = "base long, slot int, n long, words binary, contexts binary, docs binary, ids array<long>, sizes array<long>, held binary"
+TOKENS = ("base long, slot int, n long, known long, codes binary, words binary, contexts binary, docs binary, "
+          "ids array<long>, sizes array<long>, held binary")
+#: Most files that the grouped word pairs are written to.
+MOST_FILES = 50_000
 
 
 def _tokens(frequent, slots: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Texts as packed tokens: per part of the input, one row that lists its
-    documents (slot -1) and one row for every slot of word pairs."""
+    documents (with a slot below 0) and one row for every slot of word pairs.
+    Such a row names its distinct words once; pairs point to them."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = frequent.value[0]
         by_hash = np.argsort(known)
-        base = TaskContext.get().partitionId() << 36
+        task = TaskContext.get().partitionId()
+        base = task << 36
         for part in (p for b in batches for p in in_parts(b)):
             codes, names, sizes = coded_words(part["text"].tolist(), END)
             hashes = hash_words(names)
@@ -108,18 +114,34 @@ def _tokens(frequent, slots: int) -> Callable[[Iterator[pd.DataFrame]], Iterator
             both = context * np.uint64(FREQUENT) + word
             slot = dealt(np.where(context >= RARE, context, np.where(word >= RARE, word, both)), slots)
             order = np.lexsort((context, word, slot))
-            none = dict.fromkeys(["words", "contexts", "docs", "ids", "sizes", "held"])
-            yield pd.DataFrame([{"base": base, "slot": -1, "n": len(part)} | none | {
+            none = dict.fromkeys(["known", "codes", "words", "contexts", "docs", "ids", "sizes", "held"])
+            yield pd.DataFrame([{"base": base, "slot": -1 - task % slots, "n": len(part)} | none | {
                 "ids": part["doc_id"].tolist(), "sizes": sizes.tolist(), "held": held.tobytes()}])
             rows = []
             for piece in np.split(order, np.flatnonzero(np.diff(slot[order])) + 1):
+                codes, at = np.unique(np.append(word[piece], context[piece]), return_inverse=True)
+                at = at.astype(np.uint32)
                 rows.append({"base": base, "slot": int(slot[piece[0]]), "n": len(piece)} | none | {
-                    "words": pack(word[piece]), "contexts": pack(context[piece]), "docs": pack(doc[piece])})
+                    "known": len(codes), "codes": pack(codes), "words": pack(np.diff(at[:len(piece)], prepend=np.uint32(0))),
+                    "contexts": pack(at[len(piece):]), "docs": pack(doc[piece])})
             yield pd.DataFrame(rows)
             base += len(part)
     return run
 
 
+def grouped_by_slot(tokens: DataFrame, slots: int) -> DataFrame:
+    """Write packed tokens once, in files by slot, so that every later job
+    finds a slot's rows together and shuffles none of them."""
+    spark, path = tokens.sparkSession, new_run_dir(tokens.sparkSession, "tokens")
+    files = min(MOST_FILES, max(slots, shuffle_partitions(spark)))
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    (tokens.repartition(files, "slot").write.format("parquet").option("path", path)
+     .bucketBy(files, "slot").saveAsTable(name))
+    grouped = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name goes: files under a path of their own stay
+    return grouped
+
+
 def sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Every row of ``values`` summed by ``at``."""
     return np.array([np.bincount(at, v, size) for v in values])
@@ -130,10 +152,13 @@ class Slot:
 
     def __init__(self, rows: pd.DataFrame, often: np.ndarray, seed: int) -> None:
         n = rows["n"].to_numpy()
-        join = lambda c, kind: np.concatenate([unpack(d, k, kind) for d, k in zip(rows[c], n)])
-        self.words, word = np.unique(join("words", np.uint64), return_inverse=True)
-        self.contexts, context = np.unique(join("contexts", np.uint64), return_inverse=True)
-        doc = join("docs", np.uint16)
+        codes = [unpack(c, k, np.uint64) for c, k in zip(rows["codes"], rows["known"])]
+        join = lambda c, kind: [unpack(d, k, kind) for d, k in zip(rows[c], n)]
+        self.words, word = np.unique(np.concatenate(
+            [c[np.cumsum(at)] for c, at in zip(codes, join("words", np.uint32))]), return_inverse=True)
+        self.contexts, context = np.unique(np.concatenate(
+            [c[at] for c, at in zip(codes, join("contexts", np.uint32))]), return_inverse=True)
+        doc = np.concatenate(join("docs", np.uint16))
         self.doc = (doc & ~HELD).astype(np.int64) + np.repeat(rows["base"].to_numpy(), n)
         pairs, self.pair = np.unique(word * len(self.contexts) + context, return_inverse=True)
         self.word, self.context = pairs // len(self.contexts), pairs % len(self.contexts)
@@ -252,8 +277,8 @@ def score_texts(texts: DataFrame) -> DataFrame:
     slots = max(1, -(-train // TASK_BYTES), -(-all_ // (4 * TASK_BYTES)))
     meeting = min(slots, max(64, slots // 16))
     words = spark.sparkContext.broadcast(frequent)
-    tokens = staged(texts.select("doc_id", "text", "held_out").mapInPandas(_tokens(words, slots), TOKENS), "tokens")
-    pairs = tokens.where("slot >= 0").select("base", "slot", "n", "words", "contexts", "docs")
+    tokens = grouped_by_slot(texts.select("doc_id", "text", "held_out").mapInPandas(_tokens(words, slots), TOKENS), slots)
+    pairs = tokens.where("slot >= 0").select("base", "slot", "n", "known", "codes", "words", "contexts", "docs")
 
     def learn(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         out = []
