@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventide.functions.fields import java_split, strip_ctrl
 from eventide.functions.records import click_json
-from eventide.operators.parse import parse_clicks, parse_readings
+from eventide.operators.parse import parse_clicks, parse_payments, parse_readings
 from eventide.operators.windows import ET, window_counts, with_event_time
 from eventide.plans.running import order_id_of
+from eventide.plans.text import tokens
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_table
-from eventide.operators.parse import parse_payments
 from eventide.streaming.processors import (
-    ALERT_SCHEMA, HISTORY_SCHEMA, MATCH_SCHEMA, ORDER_HISTORY_STATE, PREVIOUS_LEVEL_STATE,
-    SENSOR_STATS_STATE, STATS_SCHEMA, WAITING_STATE, order_history, payment_matcher,
-    previous_level_alert, sensor_running_stats,
+    ALERT_SCHEMA, AS_WRITTEN_SCHEMA, COUNT_SCHEMA, COUNT_STATE, HISTORY_SCHEMA, LAST_SIDE_STATE, MATCH_SCHEMA,
+    ORDER_HISTORY_STATE, PREVIOUS_LEVEL_STATE, SENSOR_STATS_STATE, STATS_SCHEMA, WAITING_STATE, after_confirmation,
+    order_history, payment_matcher, previous_level_alert, running_count, sensor_running_stats,
 )
 from eventide.sinks.keyed_table import KeyedTable
+from eventide.sinks.topics import topic_records
 from eventide.streaming.runner import run_available, to_files, use_rocksdb_state
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
@@ -112,14 +114,19 @@ def sensor_stats_streamed(spark: SparkSession, root: str, run_dir: str | None =
     return spark.read.schema(STATS_SCHEMA).parquet(f"{run}/out")
 
 
-def payment_match_stream(app_lines: DataFrame, psp_lines: DataFrame) -> DataFrame:
-    """Both payment feeds (``seq, value``) parsed, merged and matched one to
-    one per order, with the waiting record of each order as state."""
+def payment_records(app_lines: DataFrame, psp_lines: DataFrame) -> DataFrame:
+    """Both payment feeds (``seq, value``) parsed and merged; lines that do not
+    parse are set aside."""
     app = parse_payments(app_lines, "app")
     psp = parse_payments(psp_lines, "psp")
-    both = (app.unionByName(psp).where(F.col("_valid"))
+    return (app.unionByName(psp).where(F.col("_valid"))
             .select("seq", "order_id", "side", "ts"))
-    return both.groupBy("order_id").applyInPandasWithState(
+
+
+def payment_match_stream(app_lines: DataFrame, psp_lines: DataFrame) -> DataFrame:
+    """Both payment feeds matched one to one per order, with the waiting record
+    of each order as state."""
+    return payment_records(app_lines, psp_lines).groupBy("order_id").applyInPandasWithState(
         payment_matcher, MATCH_SCHEMA, WAITING_STATE, "append", NO_TIMEOUT)
 
 
@@ -138,6 +145,63 @@ def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None =
     return spark.read.schema(MATCH_SCHEMA).parquet(f"{run}/out")
 
 
+def bill_reconcile_literal_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """``bill_reconcile_literal`` over both payment feeds read as streams, with
+    the side of each order's last record as state. Called again with the same
+    ``run_dir``, it goes on with the records that came since."""
+    use_rocksdb_state(spark)
+    run = run_dir or new_run_dir(spark, "bill_reconcile_literal_stream")
+    app, psp = (stream_table(spark, root, name, files_per_batch).dropDuplicates(["seq"]).select("seq", "value")
+                for name in ("app_pay_lines", "psp_pay_lines"))
+    found = payment_records(app, psp).select("seq", "order_id", "side").groupBy("order_id").applyInPandasWithState(
+        after_confirmation, AS_WRITTEN_SCHEMA, LAST_SIDE_STATE, "append", NO_TIMEOUT)
+    to_files(found, f"{run}/out", f"{run}/chk")
+    return spark.read.schema(AS_WRITTEN_SCHEMA).parquet(f"{run}/out")
+
+
+def counted_tokens(found: DataFrame) -> DataFrame:
+    """A stream of tokens (``seq, pos, token``) with each token's count so far.
+    A frequent token's records of one micro-batch meet in one task, so bound
+    the micro-batches of a large backlog."""
+    return found.groupBy("token").applyInPandasWithState(running_count, COUNT_SCHEMA, COUNT_STATE, "append", NO_TIMEOUT)
+
+
+def running_word_count_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """``running_word_count`` over the text lines read as an unbounded stream.
+    Called again with the same ``run_dir``, it counts on from where it stopped."""
+    use_rocksdb_state(spark)
+    run = run_dir or new_run_dir(spark, "running_word_count_stream")
+    lines = (stream_table(spark, root, "text_lines", files_per_batch).where(F.col("line").isNotNull())
+             .dropDuplicates(["seq"]))
+    to_files(counted_tokens(tokens(lines)), f"{run}/out", f"{run}/chk")
+    return spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/out").withColumnRenamed("token", "word")
+
+
+def field_count_messages(lines: DataFrame) -> DataFrame:
+    """Click lines (``seq, value``) to one message per line of three fields or
+    more: key is the trimmed third field, value its count so far. ``lines`` may
+    be a topic as ``read_topic`` streams it. A key's messages stay in order."""
+    parts = java_split(F.col("value"), ",")
+    third = lines.where(F.size(parts) >= 3).select("seq", F.lit(3).alias("pos"), strip_ctrl(F.get(parts, 2)).alias("token"))
+    return topic_records(counted_tokens(third), F.col("cnt").cast("string"), key=F.col("token"), keep=["seq"])
+
+
+def field_count_topic_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """``field_count_topic`` as a stream: its checkpoint remembers which lines
+    were read and starts with the earliest. Returns the last count per field
+    that the topic's folder ``run_dir/field_counts`` holds."""
+    use_rocksdb_state(spark)
+    run = run_dir or new_run_dir(spark, "field_count_topic_stream")
+    lines = stream_table(spark, root, "click_lines", files_per_batch).dropDuplicates(["seq"])
+    to_files(field_count_messages(lines), f"{run}/field_counts", f"{run}/chk")
+    sent = spark.read.schema("seq long, key binary, value string").parquet(f"{run}/field_counts")
+    return (sent.groupBy(F.decode("key", "UTF-8").alias("field"))
+            .agg(F.max(F.col("value").cast("long")).alias("cnt")))
+
+
 def url_view_count_stream(spark: SparkSession, root: str, delay_ms: int = 2000,
                           run_dir: str | None = None) -> DataFrame:
     """Views per URL per 10 s window by Spark's own streaming aggregation:
