@@ -22,6 +22,8 @@ from .labels import held_out, labelled_sample
 
 TRAINING_ROWS = 6000
 DICTIONARY = 1 << 17
+#: Bytes of a text that go into a dictionary at a time.
+PIECE = 256
 #: Bytes compressed at a time, so that a dictionary matters all through a long text.
 CHUNK = 1024
 LEVEL = 9
@@ -56,10 +58,16 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def sampled_content(texts: list[str]) -> bytes:
-    """Even parts of many texts, up to the dictionary's size."""
-    each = max(256, DICTIONARY // max(1, len(texts)))
-    return b"\n".join(t.encode("utf-8", "replace")[:each] for t in texts)[:DICTIONARY]
+def sampled_content(texts: list[str], seed: int = 4) -> bytes:
+    """All texts if they fit the dictionary; else pieces from random places of
+    texts drawn from the whole list, none twice before each was drawn once."""
+    raw = [t.encode("utf-8", "replace") for t in texts]
+    if sum(map(len, raw)) + len(raw) <= DICTIONARY:
+        return b"\n".join(raw)
+    rng, n = np.random.default_rng(seed), DICTIONARY // (PIECE + 1)
+    rounds = [rng.permutation(len(raw)) for _ in range(-(-n // len(raw)))]
+    starts = ((raw[i], int(rng.integers(max(1, len(raw[i]) - PIECE + 1)))) for i in np.concatenate(rounds)[:n])
+    return b"\n".join(text[at:at + PIECE] for text, at in starts)
 
 
 def train(texts: list[str], labels: np.ndarray) -> QualityModel:
