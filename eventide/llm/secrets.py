@@ -9,6 +9,8 @@ shuffled, never texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +40,30 @@ TURN = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z](?![a-z
 RANDOM_LENGTH, TURN_LENGTH = 20, 6
 EXAMPLE_OWNERS = 5
 SALTS = 16
+#: Matches of a text that are gathered at a time.
+BLOCK = 256
 
 _SPAN = "array<struct<kind:string,start:int,end:int,value:bigint>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """All leftmost non-overlapping matches with positions in code points.
 
     ``split`` returns the gaps between the matches, so the lengths of gaps
-    and matches add up to the positions."""
+    and matches add up to the positions. Every step copies the spans found so
+    far, so they are gathered in blocks, and a text may hold very many."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.arrays_zip(found.alias("m"), values.alias("v"),
                          F.split(text, pattern, -1).alias("gap"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
+
+    def state(at: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"))
 
     def step(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["gap"])
@@ -59,11 +71,15 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         one = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
                                F.xxhash64(x["v"]).alias("value")))
         keep = F.length(x["v"]) >= least
-        return F.struct(end.alias("at"), F.when(keep, F.concat(acc["out"], one))
-                        .otherwise(acc["out"]).alias("out"))
+        return state(end, F.when(keep, F.concat(acc["out"], one)).otherwise(acc["out"]))
+
+    def add_block(acc: Column, block: Column) -> Column:
+        return _bound(F.aggregate(block, state(acc["at"], F.array().cast(_SPAN)), step),
+                      lambda done: state(done["at"], F.concat(acc["out"], F.array(done["out"]))))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, step, lambda a: a["out"])
-                  ).otherwise(F.array().cast(_SPAN))
+    blocks = _bound(parts, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, BLOCK)))
+    spans = F.aggregate(blocks, state(F.lit(0), F.array().cast(f"array<{_SPAN}>")), add_block, lambda a: F.flatten(a["out"]))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
 
 
 def looks_random(string: Column) -> Column:
