@@ -18,17 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import BKT, UP, _join_carry, bucketed, null_free_keys
+from eventide.operators.scan import BKT, UP, _join_carry, arranged, by_key
 
 _NONE = -(2 ** 63)  # stands for "no value yet" below every real level
 
 
 def running_top3(df: DataFrame, keys: list[str], order: list[str], value: str,
                  out: str = "top3", n_buckets: int | None = None) -> DataFrame:
-    b = bucketed(df, order[0], n_buckets)
-    b, kcols = null_free_keys(b, keys)
-    part = [*kcols, BKT]
-    base = b.repartition(*part).distinct()
+    base, kcols, tasks = arranged(df, keys, order[0], n_buckets)
+    base, part = base.distinct(), [*kcols, BKT]
     v = F.col(value).cast("bigint")
     none = F.lit(_NONE)
     w = Window.partitionBy(*part).orderBy(*order)
@@ -52,7 +50,7 @@ def running_top3(df: DataFrame, keys: list[str], order: list[str], value: str,
     wb = Window.partitionBy(*kcols).orderBy(BKT) if keys else Window.orderBy(BKT)
     wbx = wb.rowsBetween(UP, -1)
     s1, s2, s3 = F.col("_s._t1"), F.col("_s._t2"), F.col("_s._t3")
-    prefix = (summary
+    prefix = (by_key(summary, kcols, tasks)
               .withColumn("_a1", F.coalesce(F.max(s1).over(wbx), none))
               .withColumn("_k2", F.greatest(s2, F.least(s1, F.col("_a1"))))
               .withColumn("_a2", F.coalesce(F.max("_k2").over(wbx), none))

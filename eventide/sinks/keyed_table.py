@@ -6,7 +6,7 @@ A batch replayed after a restart simply writes a newer attempt, and readers
 use only the newest attempt of each batch (a failed write leaves no visible
 files, since Spark commits files only when the write job succeeds). Reading
 keeps, per key, the row of the latest batch (``read_latest``, an upsert), by a
-grouped aggregate that combines map-side.
+grouped aggregate.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import spread
+
 
 class KeyedTable:
     def __init__(self, path: str, keys: list[str], retries: int = 5, backoff_s: float = 1.0):
@@ -61,6 +63,6 @@ class KeyedTable:
         """One row per key: the row from the latest batch that wrote it."""
         rows = self.read_all(spark, schema)
         cols = [c for c in rows.columns if c not in (*self.keys, "batch")]
-        last = rows.groupBy(*self.keys).agg(
+        last = spread(rows, rows.count(), self.keys).groupBy(*self.keys).agg(
             F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
         return last.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])

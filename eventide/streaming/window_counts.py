@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to
 from eventide.operators.lateness import with_max_before
+from eventide.operators.scan import spread
 from eventide.operators.windows import MAX_TIMESTAMP_MS
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.streaming.carried import CarriedState
@@ -45,16 +46,18 @@ class LateAwareWindowCounts:
         it has no window, and it does not move the watermark."""
         spark, stt = batch.sparkSession, F.col("stt")
         prior = self.mark.before(spark, batch_id).agg(F.max("max_ts")).first()[0]
-        timed = batch.where(F.col(self.ts).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS))
+        timed = (batch.where(F.col(self.ts).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS))
+                 .select("seq", *self.keys, self.ts).persist())  # the stream's own steps then run once
         before = F.greatest("max_before", F.lit(prior).cast("long"))
         too_late = F.coalesce(before >= stt + self.close_ms, F.lit(False))
-        rows = (with_max_before(timed.select("seq", *self.keys, self.ts), self.ts)
+        rows = (with_max_before(timed, self.ts)
                 .withColumn("stt", floor_to(self.ts, self.size)).withColumn("late", too_late).persist())
         try:
             self.late.write_batch(rows.where("late").select("seq", *self.keys, self.ts, "stt"), batch_id)
             new = rows.where("not late").select(*self.keys, "stt", (stt + self.size).alias("edt"), F.lit(1).alias("cnt"))
             held = self.open.before(spark, batch_id)
-            totals = (new.withColumn("new", F.lit(True)).unionByName(held.withColumn("new", F.lit(False)))
+            changed = new.withColumn("new", F.lit(True)).unionByName(held.withColumn("new", F.lit(False)))
+            totals = (spread(changed, rows.count(), [*self.keys, "stt"])
                       .groupBy(*self.keys, "stt", "edt").agg(F.sum("cnt").alias("cnt"), F.max("new").alias("new")))
             self.counts.write_batch(totals.where("new").drop("new"), batch_id)
             newest = rows.agg(F.greatest(F.max(self.ts), F.lit(prior).cast("long")).alias("max_ts")).first()[0]
@@ -63,6 +66,7 @@ class LateAwareWindowCounts:
             self.mark.leave(spark.createDataFrame([(newest,)], "max_ts long"), batch_id)
         finally:
             rows.unpersist()
+            timed.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current count of every window: keys, stt, edt, cnt."""
