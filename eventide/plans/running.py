@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.fields import strip_ctrl
-from eventide.operators.scan import Running, running
+from eventide.operators.scan import Running, running, spread
 from eventide.sources.tables import read_table
 
 
@@ -57,8 +57,9 @@ def count_windows(numbered_df: DataFrame, size: int, slide: int, n: str = "n") -
 def count_window_sliding(spark: SparkSession, root: str, size: int = 5,
                          slide: int = 3) -> DataFrame:
     """Per user, every third click fires over that user's last five."""
-    num = numbered(_clicks(spark, root, ["user_name"]), ["user_name"])
-    f = count_windows(num, size, slide)
+    clicks = _clicks(spark, root, ["user_name"])
+    f = count_windows(numbered(clicks, ["user_name"]), size, slide)
+    f = spread(f, clicks.count() * size // slide, ["user_name", "_fire"])
     return (f.groupBy("user_name", F.col("_fire").alias("n"))
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("cnt"), F.max("n").alias("_top"))
@@ -69,8 +70,8 @@ def count_window_all(spark: SparkSession, root: str, size: int = 10,
                      slide: int = 5) -> DataFrame:
     """Over all clicks, every fifth fires over the last ten: counts and
     distinct users (a null user counts as one)."""
-    num = numbered(_clicks(spark, root, ["user_name"]), [])
-    f = count_windows(num, size, slide)
+    clicks = _clicks(spark, root, ["user_name"])
+    f = spread(count_windows(numbered(clicks, []), size, slide), clicks.count() * size // slide, ["_fire"])
     users = F.count_distinct("user_name") + F.max(F.col("user_name").isNull().cast("int"))
     return (f.groupBy(F.col("_fire").alias("n"))
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
