@@ -1,7 +1,7 @@
 """Hooks for a caller's own Python logic, on the vectorised paths.
 
 Scalar functions, predicates and key selectors run as Arrow-batched
-``pandas_udf``s. Row expansions run as a Python UDTF. Aggregations take a
+``pandas_udf``s. Row expansions take an Arrow batch at a time. Aggregations take a
 mergeable accumulator and run in two steps (per-task partial accumulators,
 then a merge per key), so a hot key is folded in parallel and only
 accumulators cross the shuffle. Window functions receive their rows as an
@@ -11,7 +11,7 @@ iterator of chunks, so a large window is never materialised at once.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
 
 import numpy as np
@@ -117,7 +117,12 @@ def sorted_groups(df: DataFrame, keys: list[str],
     round trip of its own, which is what makes many small groups cheap.
     """
     framed, marks = _key_frame(df, keys)
+    arranged = framed.repartition(_python_partitions(df), *keys).sortWithinPartitions(*marks)
+    return _map_runs(arranged, keys, marks, fn, out_schema)
+
 
+def _map_runs(arranged: DataFrame, keys: list[str], marks: list[str], fn, out_schema: str) -> DataFrame:
+    """Hand each run of equal keys within a task to ``fn``."""
     cols = [c.strip().split()[0] for c in out_schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,26 +153,21 @@ def sorted_groups(df: DataFrame, keys: list[str],
         if frames or rows:
             yield flush()
 
-    arranged = framed.repartition(_python_partitions(df), *keys).sortWithinPartitions(*marks)
     return arranged.mapInPandas(run, out_schema)
 
 
 def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, out_schema: str) -> DataFrame:
     """Fold each group with ``acc``: partial accumulators per task, shuffled
-    as bytes, merged per key. ``out_schema`` lists the keys then the result
-    columns."""
+    as bytes, merged per key. A task sorts its rows by key, so that it holds one
+    accumulator at a time. ``out_schema`` lists the keys then the result columns."""
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in df.schema.fields if f.name in keys)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
-        for pdf in batches:
-            for k, rows in pdf.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                k = tuple(None if pd.isna(x) else x for x in k)
-                accs[k] = acc.add(accs[k] if k in accs else acc.create(), rows)
-        out = [dict(zip(keys, k)) | {"_acc": pickle.dumps(a)} for k, a in accs.items()]
-        yield pd.DataFrame(out, columns=[*keys, "_acc"])
+    def partial(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[dict]:
+        total = acc.create()
+        for rows in chunks:
+            total = acc.add(total, rows)
+        yield dict(zip(keys, key)) | {"_acc": pickle.dumps(total)}
 
     def final(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
@@ -177,7 +177,8 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, out_schema:
                 total = a if total is None else acc.merge(total, a)
         yield dict(zip(keys, key)) | acc.result(total)
 
-    partials = df.mapInPandas(partial, f"{key_schema}, _acc binary")
+    framed, marks = _key_frame(df, keys)
+    partials = _map_runs(framed.sortWithinPartitions(*marks), keys, marks, partial, f"{key_schema}, _acc binary")
     return sorted_groups(partials, keys, final, out_schema)
 
 
