@@ -39,6 +39,22 @@ def key_with(df: DataFrame, selector, return_type: str, col: str, out: str = "ke
     return df.withColumn(out, scalar(selector, return_type)(F.col(col)))
 
 
+def expand_with(df: DataFrame, fn: Callable[[Any], Iterable[tuple]], col: str, out_schema: str) -> DataFrame:
+    """Follow each row by the zero or more tuples that ``fn`` yields for its value
+    of ``col`` (None for a null), with the columns of ``out_schema``."""
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name != col]
+    rest, added = [k.split()[0] for k in kept], [c.split()[0] for c in out_schema.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            values = pdf[col].astype(object).where(pdf[col].notna(), None)
+            found = [(i, *row) for i, value in enumerate(values) for row in fn(value)]
+            if found:
+                at, *new = zip(*found)
+                yield pdf[rest].take(list(at)).reset_index(drop=True).assign(**dict(zip(added, map(list, new))))
+    return df.mapInPandas(run, ", ".join([*kept, out_schema]))
+
+
 class Accumulator(Protocol):
     """``create() -> acc``; ``add(acc, rows: DataFrame) -> acc``;
     ``merge(a, b) -> acc``; ``result(acc) -> dict`` of output columns."""

@@ -3,12 +3,11 @@ each with an example function showing the hook in use."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
 
 from eventide.functions.time import floor_to
 from eventide.operators.scan import Running, running
@@ -36,26 +35,16 @@ def udf_map(spark: SparkSession, root: str, predicate=has_user, fn=url_path) ->
     return udfs.map_with(kept, fn, "string", "url", "path").select("seq", "user_name", "path")
 
 
-@udtf(returnType="pos int, segment string", useArrow=True)
-class PathSegments:
+def path_segments(url: str | None) -> Iterable[tuple[int, str]]:
     """Example row expansion: one row per non-empty segment of the URL path;
     none for a null URL or the root."""
+    path = (url or "").split("?", 1)[0]
+    return enumerate(filter(None, path.split("/")), 1)
 
-    def eval(self, url):
-        if url is None:
-            return
-        path = url.split("?", 1)[0]
-        pos = 0
-        for seg in path.split("/"):
-            if seg:
-                pos += 1
-                yield pos, seg
 
-
-def udtf_process(spark: SparkSession, root: str) -> DataFrame:
+def udtf_process(spark: SparkSession, root: str, fn=path_segments) -> DataFrame:
     """Zero or more rows per click from a caller's table function."""
-    c = records(spark, root, "pageviews", ["url"])
-    return c.lateralJoin(PathSegments(F.col("url").outer())).select("seq", "pos", "segment")
+    return udfs.expand_with(records(spark, root, "pageviews", ["url"]), fn, "url", "pos int, segment string")
 
 
 class ViewsPerVisitor:
