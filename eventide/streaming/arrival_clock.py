@@ -68,27 +68,28 @@ def _runs(gap: int, per_ms: int, returns: bool) -> Callable[..., Iterator[pd.Dat
                 state.remove()
             yield pd.DataFrame([(key[0], *held[:5], None, None)], columns=_COLUMNS)
             return
-        b = pd.concat(list(rows), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        if held:
-            b = b[b["seq"] > held[2]]  # the rest are copies of records that have been read
-        seq, at, note = b["seq"].to_numpy(), b["at"].to_numpy(), b["note"].to_numpy()
-        if not len(b):
+        read = [(r["seq"].to_numpy(), r["at"].to_numpy(), r["note"].to_numpy()) for r in rows]
+        seq, at, note = read[0] if len(read) == 1 else map(np.concatenate, zip(*read))
+        seq, order = np.unique(seq, return_index=True)
+        if held:  # records up to its last one are copies of those that have been read
+            order, seq = order[seq > held[2]], seq[seq > held[2]]
+        at, note = at[order], note[order]
+        if not len(seq):
             if not held[5]:
                 due(held[1], state)
             return
-        starts = np.flatnonzero(np.diff(at, prepend=held[1] if held else at[0]) > gap)
-        out = []
-        first, n, begin = (held[0], held[3], 0) if held else (int(at[0]), 0, 0)
-        for i in starts.tolist():
-            if i:
-                last = (int(at[i - 1]), int(seq[i - 1]), n + i - begin, note[i - 1])
-            else:
-                last = (held[1], held[2], held[3], held[4])
-            out.append((key[0], first, *last, int(seq[i]), int(at[i])))
-            first, n, begin = int(at[i]), 0, i
-        state.update((first, int(at[-1]), int(seq[-1]), n + len(at) - begin, note[-1], False))
+        if held:  # its last record stands for the held run
+            seq, at, note = np.append(held[2], seq), np.append(held[1], at), np.append([held[4]], note)
+        starts = np.append(0, np.flatnonzero(np.diff(at) > gap) + 1)
+        first, n = at[starts], np.diff(starts, append=len(at))
+        if held:
+            first[0], n[0] = held[0], n[0] + held[3] - 1
+        state.update((int(first[-1]), int(at[-1]), int(seq[-1]), int(n[-1]), note[-1], False))
         due(int(at[-1]), state)
-        yield pd.DataFrame(out, columns=_COLUMNS)
+        if len(starts) > 1:
+            back = starts[1:]
+            yield pd.DataFrame({"key": key[0], "first": first[:-1], "last": at[back - 1], "last_seq": seq[back - 1],
+                                "n": n[:-1], "note": note[back - 1], "back_seq": seq[back], "back": at[back]})
     return run
 
 
