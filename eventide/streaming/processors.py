@@ -56,6 +56,8 @@ def order_history(key, rows, state) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "order_id": key[0], "history": histories})
 
 
+#: Rows with lists that are handed over at a time.
+CHUNK = 5_000
 SENSOR_STATS_STATE = "n long, total long, levels array<int>, top3 array<int>"
 STATS_SCHEMA = ("seq long, sensor_id string, vc int, total long, mean double, "
                 "levels array<int>, top3 array<int>")
@@ -64,29 +66,26 @@ STATS_SCHEMA = ("seq long, sensor_id string, vc int, total long, mean double, "
 def sensor_running_stats(key, rows, state) -> Iterator[pd.DataFrame]:
     """Per sensor: total and mean so far, sorted distinct levels so far and
     the kept top-three list (arrival order up to three readings, then the
-    three largest ascending). Rows ``seq, sensor_id, vc``."""
-    pdf = _sorted_rows(rows)
-    if state.exists:
-        n, total, levels, top = state.get
-        levels, top = set(levels), list(top)
-    else:
-        n, total, levels, top = 0, 0, set(), []
-    vc = pdf["vc"].astype("int64").to_numpy()
-    totals = total + vc.cumsum()
-    counts = n + np.arange(1, len(vc) + 1)
-    level_lists, top_lists = [], []
-    for v in vc.tolist():
-        levels.add(v)
-        level_lists.append(sorted(levels))
-        top.append(v)
-        if len(top) == 4:
-            top.sort()
-            top.pop(0)
-        top_lists.append(list(top))
-    state.update((int(counts[-1]), int(totals[-1]), sorted(levels), top))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sensor_id": key[0], "vc": pdf["vc"].to_numpy(),
-                        "total": totals, "mean": totals / counts, "levels": level_lists,
-                        "top3": top_lists})
+    three largest ascending). Rows ``seq, sensor_id, vc``. The lists of a busy
+    sensor's rows take far more room than the rows, so they leave in chunks."""
+    seq, vc = (np.concatenate(c) for c in zip(*[(r["seq"].to_numpy(), r["vc"].to_numpy()) for r in rows]))
+    order = np.argsort(seq, kind="stable")
+    n, total, levels, top = state.get if state.exists else (0, 0, [], [])
+    levels, top = list(levels), list(top)
+    for start in range(0, len(order), CHUNK):
+        part = order[start:start + CHUNK]
+        level_lists, top_lists = [], []
+        for v in vc[part].tolist():
+            if v not in levels:
+                levels = sorted([*levels, v])
+            level_lists.append(levels)
+            top = [*top, v] if len(top) < 3 else sorted([*top, v])[1:]
+            top_lists.append(top)
+        totals, counts = total + vc[part].astype("int64").cumsum(), n + np.arange(1, len(part) + 1)
+        n, total = int(counts[-1]), int(totals[-1])
+        yield pd.DataFrame({"seq": seq[part], "sensor_id": key[0], "vc": vc[part], "total": totals,
+                            "mean": totals / counts, "levels": level_lists, "top3": top_lists})
+    state.update((n, total, levels, top))
 
 
 WAITING_STATE = "seq long, side string"
