@@ -10,6 +10,7 @@ access. Order across micro-batches comes from the source.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -46,14 +47,12 @@ HISTORY_SCHEMA = "seq long, order_id string, history array<string>"
 def order_history(key, rows, state) -> Iterator[pd.DataFrame]:
     """Each line with all lines of its order so far. State: the order's
     lines. Rows ``seq, order_id, value``."""
-    pdf = _sorted_rows(rows)
-    seen = list(state.get[0]) if state.exists else []
-    histories = []
-    for v in pdf["value"]:
-        seen.append(v)
-        histories.append(list(seen))
+    lines = sorted((line for r in rows for line in zip(r["seq"].tolist(), r["value"].tolist())), key=itemgetter(0))
+    before = list(state.get[0]) if state.exists else []
+    seen = before + [value for _, value in lines]
     state.update((seen,))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "order_id": key[0], "history": histories})
+    yield pd.DataFrame({"seq": [seq for seq, _ in lines], "order_id": key[0],
+                        "history": [seen[:len(before) + i] for i in range(1, len(lines) + 1)]})
 
 
 #: Rows with lists that are handed over at a time.
