@@ -6,6 +6,8 @@ Run again on the same checkpoint they resume instead of starting over.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -13,21 +15,26 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventide.functions.fields import java_split, strip_ctrl
 from eventide.functions.records import click_json
 from eventide.operators.parse import parse_clicks, parse_payments, parse_readings
+from eventide.operators.reconcile import matches, matches_as_written, run_positions, waiting
+from eventide.operators.scan import Running, running, tasks_for
 from eventide.operators.windows import ET, window_counts, with_event_time
 from eventide.plans.running import order_id_of
 from eventide.plans.text import tokens
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, shuffle_partitions
 from eventide.sources.tables import stream_table
 from eventide.streaming.processors import (
-    ALERT_SCHEMA, AS_WRITTEN_SCHEMA, COUNT_SCHEMA, COUNT_STATE, HISTORY_SCHEMA, LAST_SIDE_STATE, MATCH_SCHEMA,
-    ORDER_HISTORY_STATE, PREVIOUS_LEVEL_STATE, SENSOR_STATS_STATE, STATS_SCHEMA, WAITING_STATE, after_confirmation,
-    order_history, payment_matcher, previous_level_alert, running_count, sensor_running_stats,
+    ALERT_SCHEMA, HISTORY_SCHEMA, MATCH_SCHEMA, ORDER_HISTORY_STATE, PREVIOUS_LEVEL_STATE, SENSOR_STATS_STATE,
+    STATS_SCHEMA, WAITING_STATE, order_history, payment_matcher, previous_level_alert, sensor_running_stats,
 )
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sinks.topics import topic_records
+from eventide.streaming.continued import ContinuedScan
 from eventide.streaming.runner import run_available, to_files, use_rocksdb_state
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
+PAYMENT_SCHEMA = "seq long, order_id string, side string"
+AS_WRITTEN_SCHEMA = "order_id string, seq long, side string, first_side string"
+COUNT_SCHEMA = "seq long, pos int, token string, cnt long"
 
 
 def gauge_alert_stream(lines: DataFrame) -> DataFrame:
@@ -125,46 +132,66 @@ def payment_records(app_lines: DataFrame, psp_lines: DataFrame) -> DataFrame:
 
 def payment_match_stream(app_lines: DataFrame, psp_lines: DataFrame) -> DataFrame:
     """Both payment feeds matched one to one per order, with the waiting record
-    of each order as state."""
+    of each order as state. Each order costs a call of its own, so this suits live
+    feeds with few records at a time."""
     return payment_records(app_lines, psp_lines).groupBy("order_id").applyInPandasWithState(
         payment_matcher, MATCH_SCHEMA, WAITING_STATE, "append", NO_TIMEOUT)
 
 
-def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """One-to-one payment matching run as a stateful stream over both
-    payment feeds replayed as file streams; equal to ``bill_reconcile``."""
+def _payment_feeds(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    app, psp = (stream_table(spark, root, name, files_per_batch).dropDuplicates(["seq"]).select("seq", "value")
+                for name in ("app_pay_lines", "psp_pay_lines"))
+    return payment_records(app, psp).select("seq", "order_id", "side")
+
+
+def bill_reconcile_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """One-to-one payment matching run as a stream over both payment feeds, with
+    the waiting record of each order kept between micro-batches; equal to
+    ``bill_reconcile``."""
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "bill_reconcile_stream")
+    found = ContinuedScan(f"{run}/out", f"{run}/waiting", PAYMENT_SCHEMA, matches,
+                          lambda scanned: waiting(scanned, cols=["seq"]), scan=run_positions)
+    run_available(_payment_feeds(spark, root, files_per_batch).writeStream.foreachBatch(found), f"{run}/chk")
+    return found.read(spark, MATCH_SCHEMA)
+
 
-    def feed(name):
-        return (stream_table(spark, root, name)
-                .dropDuplicates(["seq"])
-                .select("seq", "value"))
-    to_files(payment_match_stream(feed("app_pay_lines"), feed("psp_pay_lines")),
-             f"{run}/out", f"{run}/chk")
-    return spark.read.schema(MATCH_SCHEMA).parquet(f"{run}/out")
+def last_payments(records: DataFrame) -> DataFrame:
+    """Each order's last record."""
+    last = records.groupBy("order_id").agg(F.max("seq").alias("seq"), F.max_by(F.col("side") == "psp", "seq").alias("psp"))
+    return last.withColumn("side", F.when(F.col("psp"), "psp").otherwise("app"))
 
 
 def bill_reconcile_literal_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                   files_per_batch: int | None = None) -> DataFrame:
     """``bill_reconcile_literal`` over both payment feeds read as streams, with
-    the side of each order's last record as state. Called again with the same
+    each order's last record kept between micro-batches. Called again with the same
     ``run_dir``, it goes on with the records that came since."""
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "bill_reconcile_literal_stream")
-    app, psp = (stream_table(spark, root, name, files_per_batch).dropDuplicates(["seq"]).select("seq", "value")
-                for name in ("app_pay_lines", "psp_pay_lines"))
-    found = payment_records(app, psp).select("seq", "order_id", "side").groupBy("order_id").applyInPandasWithState(
-        after_confirmation, AS_WRITTEN_SCHEMA, LAST_SIDE_STATE, "append", NO_TIMEOUT)
-    to_files(found, f"{run}/out", f"{run}/chk")
-    return spark.read.schema(AS_WRITTEN_SCHEMA).parquet(f"{run}/out")
+    found = ContinuedScan(f"{run}/out", f"{run}/last", PAYMENT_SCHEMA, matches_as_written, last_payments)
+    run_available(_payment_feeds(spark, root, files_per_batch).writeStream.foreachBatch(found), f"{run}/chk")
+    return found.read(spark, AS_WRITTEN_SCHEMA)
+
+
+def count_tokens(found: DataFrame) -> DataFrame:
+    """Tokens (``seq, pos, token``) with each one's count so far. A record that
+    stands for earlier ones has their number in ``n``; others have 1."""
+    return running(found, ["token"], ["seq", "pos"], {"cnt": Running("sum", "n")}, dedup=False)
+
 
+def _counts_kept(counted: DataFrame) -> DataFrame:
+    return (counted.groupBy("token").agg(F.max("seq").alias("seq"), F.max("cnt").alias("n"))
+            .withColumn("pos", F.lit(None).cast("int")))
 
-def counted_tokens(found: DataFrame) -> DataFrame:
-    """A stream of tokens (``seq, pos, token``) with each token's count so far.
-    A frequent token's records of one micro-batch meet in one task, so bound
-    the micro-batches of a large backlog."""
-    return found.groupBy("token").applyInPandasWithState(running_count, COUNT_SCHEMA, COUNT_STATE, "append", NO_TIMEOUT)
+
+def _count_live(found: DataFrame, run: str, out: str, results: Callable[[DataFrame], DataFrame]) -> ContinuedScan:
+    """Count a stream of tokens; records of earlier batches have no ``pos``."""
+    counts = ContinuedScan(out, f"{run}/counted", "seq long, pos int, token string, n long",
+                           lambda counted: results(counted.where(F.col("pos").isNotNull())), _counts_kept, count_tokens)
+    run_available(found.withColumn("n", F.lit(1).cast("long")).writeStream.foreachBatch(counts), f"{run}/chk")
+    return counts
 
 
 def running_word_count_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -175,17 +202,23 @@ def running_word_count_stream(spark: SparkSession, root: str, run_dir: str | Non
     run = run_dir or new_run_dir(spark, "running_word_count_stream")
     lines = (stream_table(spark, root, "text_lines", files_per_batch).where(F.col("line").isNotNull())
              .dropDuplicates(["seq"]))
-    to_files(counted_tokens(tokens(lines)), f"{run}/out", f"{run}/chk")
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/out").withColumnRenamed("token", "word")
+    counts = _count_live(tokens(lines).select("seq", "pos", "token"), run, f"{run}/out",
+                         lambda counted: counted.select("seq", "pos", "token", "cnt"))
+    return counts.read(spark, COUNT_SCHEMA).withColumnRenamed("token", "word")
 
 
-def field_count_messages(lines: DataFrame) -> DataFrame:
-    """Click lines (``seq, value``) to one message per line of three fields or
-    more: key is the trimmed third field, value its count so far. ``lines`` may
-    be a topic as ``read_topic`` streams it. A key's messages stay in order."""
+def third_fields(lines: DataFrame) -> DataFrame:
+    """The trimmed third field of each click line (``seq, value``) that has one.
+    ``lines`` may be a topic as ``read_topic`` streams it."""
     parts = java_split(F.col("value"), ",")
-    third = lines.where(F.size(parts) >= 3).select("seq", F.lit(3).alias("pos"), strip_ctrl(F.get(parts, 2)).alias("token"))
-    return topic_records(counted_tokens(third), F.col("cnt").cast("string"), key=F.col("token"), keep=["seq"])
+    return lines.where(F.size(parts) >= 3).select("seq", F.lit(3).alias("pos"), strip_ctrl(F.get(parts, 2)).alias("token"))
+
+
+def count_messages(counted: DataFrame) -> DataFrame:
+    """One message per record, in arrival order: key is the token, value its count so far."""
+    messages = topic_records(counted, F.col("cnt").cast("string"), key=F.col("token"), keep=["seq"])
+    tasks = tasks_for(counted, counted.count()) or shuffle_partitions(counted.sparkSession)
+    return messages.repartitionByRange(tasks, "seq").sortWithinPartitions("seq")
 
 
 def field_count_topic_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -196,8 +229,8 @@ def field_count_topic_stream(spark: SparkSession, root: str, run_dir: str | None
     use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "field_count_topic_stream")
     lines = stream_table(spark, root, "click_lines", files_per_batch).dropDuplicates(["seq"])
-    to_files(field_count_messages(lines), f"{run}/field_counts", f"{run}/chk")
-    sent = spark.read.schema("seq long, key binary, value string").parquet(f"{run}/field_counts")
+    sent = (_count_live(third_fields(lines), run, f"{run}/field_counts", count_messages)
+            .read(spark, "seq long, key binary, value string"))
     return (sent.groupBy(F.decode("key", "UTF-8").alias("field"))
             .agg(F.max(F.col("value").cast("long")).alias("cnt")))
 

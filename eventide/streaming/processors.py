@@ -110,34 +110,3 @@ def payment_matcher(key, rows, state) -> Iterator[pd.DataFrame]:
     else:
         state.update(wait)
     yield pd.DataFrame(out, columns=["order_id", "app_seq", "psp_seq", "first_side"])
-
-
-LAST_SIDE_STATE = "side string"
-AS_WRITTEN_SCHEMA = "order_id string, seq long, side string, first_side string"
-
-
-def after_confirmation(key, rows, state) -> Iterator[pd.DataFrame]:
-    """Every record whose order's previous record was a confirmation. State:
-    the side of the order's last record. Rows ``seq, order_id, side``."""
-    pdf = _sorted_rows(rows)
-    before = pdf["side"].shift(1)
-    if state.exists:
-        before.iloc[0] = state.get[0]
-    state.update((pdf["side"].iloc[-1],))
-    out = pdf.loc[before == "psp", ["order_id", "seq", "side"]].copy()
-    out["first_side"] = np.where(out["side"] == "psp", "app", "psp")
-    yield out
-
-
-COUNT_STATE = "n long"
-COUNT_SCHEMA = "seq long, pos int, token string, cnt long"
-
-
-def running_count(key, rows, state) -> Iterator[pd.DataFrame]:
-    """Each occurrence of a token with the token's count so far. State: the
-    count. Rows ``seq, pos, token``."""
-    pdf = pd.concat(rows, ignore_index=True).sort_values(["seq", "pos"])
-    n = state.get[0] if state.exists else 0
-    pdf["cnt"] = np.arange(n + 1, n + 1 + len(pdf))
-    state.update((n + len(pdf),))
-    yield pdf[["seq", "pos", "token", "cnt"]]
