@@ -17,6 +17,7 @@ def plan(df):
 @pytest.mark.parametrize("name", [
     "user_sessions",
     "user_session_stats",
+    "running_url_clicks",
 ])
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
