@@ -18,6 +18,7 @@ def plan(df):
     "user_sessions",
     "user_session_stats",
     "running_url_clicks",
+    "count_window_sliding",
 ])
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
