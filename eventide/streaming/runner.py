@@ -15,10 +15,11 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Stateful processors keep their state in RocksDB (spills to disk)."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != STATE_STORE:
-        spark.conf.set(key, STATE_STORE)
+    """Stateful processors keep their state in RocksDB (spills to disk). It doesn't
+    count its keys, which would cost a look-up for each one that it writes."""
+    for key, value in {"providerClass": STATE_STORE, "rocksdb.trackTotalNumberOfRows": "false"}.items():
+        if spark.conf.get(f"spark.sql.streaming.stateStore.{key}", None) != value:
+            spark.conf.set(f"spark.sql.streaming.stateStore.{key}", value)
 
 
 def _start(writer: DataStreamWriter, partitions: int | None):

@@ -3,6 +3,7 @@
 import pytest
 
 from eventide.operators import scan
+from eventide.streaming.runner import STATE_STORE
 from tests.compare import job
 from tests.tables import clicks
 
@@ -29,3 +30,13 @@ def test_few_shuffle_partitions_do_not_make_large_tasks(spark, tmp_path, monkeyp
         assert ", 6), REPARTITION_BY_NUM" in plan(job(name)(spark, root))
     finally:
         spark.conf.set(key, old)
+
+
+def test_late_rows_keep_their_state_on_disk(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, STATE_STORE.replace("RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider"))
+    try:
+        job("late_rows_stream")(spark, clicks(tmp_path, CLICKS[:9]), f"{tmp_path}/run")
+        assert spark.conf.get(key) == STATE_STORE
+    finally:
+        spark.conf.set(key, STATE_STORE)
