@@ -28,14 +28,15 @@ class ContinuedScan:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.kept.before(batch.sparkSession, batch_id)
-        rows = earlier.unionByName(batch).persist()  # the stream's own steps then run once
+        # A scan joins its rows with themselves, where a cached union is not found again and the
+        # stream's own steps, with their state, would run anew for each side.
+        rows = earlier.unionByName(batch).localCheckpoint()
         scanned = self.scan(rows).persist() if self.scan else rows
         try:
             self.written.write_batch(self.results(scanned), batch_id)
             self.kept.leave(self.keep(scanned).select(*earlier.columns), batch_id)
         finally:
             scanned.unpersist()
-            rows.unpersist()
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The results of all batches."""

@@ -1,8 +1,12 @@
 """Large tables keep tasks small, and a stream's steps run once per micro-batch."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import scan
+from eventide.operators.reconcile import matches_as_written
+from eventide.plans.streams import PAYMENT_SCHEMA, last_payments
+from eventide.streaming.continued import ContinuedScan
 from eventide.streaming.runner import STATE_STORE
 from tests.compare import job
 from tests.tables import clicks
@@ -32,6 +36,21 @@ def test_few_shuffle_partitions_do_not_make_large_tasks(spark, tmp_path, monkeyp
         spark.conf.set(key, old)
 
 
+@pytest.mark.parametrize("results, keep, scanned", [
+    (matches_as_written, last_payments, None),
+])
+def test_a_batch_runs_the_streams_steps_once(spark, tmp_path, results, keep, scanned):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def side(seq):
+        calls.add(1)
+        return "app" if seq % 2 else "psp"
+    batch = spark.range(40).select(F.col("id").alias("seq"), F.lit("o1").alias("order_id"), side("id").alias("side"))
+    ContinuedScan(f"{tmp_path}/out", f"{tmp_path}/kept", PAYMENT_SCHEMA, results, keep, scanned)(batch, 0)
+    assert calls.value == 40
+
+
 def test_late_rows_keep_their_state_on_disk(spark, tmp_path):
     key = "spark.sql.streaming.stateStore.providerClass"
     spark.conf.set(key, STATE_STORE.replace("RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider"))
