@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import scan
-from eventide.operators.reconcile import matches_as_written
+from eventide.operators.reconcile import matches, matches_as_written, run_positions, waiting
 from eventide.plans.streams import PAYMENT_SCHEMA, last_payments
 from eventide.streaming.continued import ContinuedScan
 from eventide.streaming.runner import STATE_STORE
@@ -38,6 +38,7 @@ def test_few_shuffle_partitions_do_not_make_large_tasks(spark, tmp_path, monkeyp
 
 @pytest.mark.parametrize("results, keep, scanned", [
     (matches_as_written, last_payments, None),
+    (matches, lambda s: waiting(s, cols=["seq"]), run_positions),
 ])
 def test_a_batch_runs_the_streams_steps_once(spark, tmp_path, results, keep, scanned):
     calls = spark.sparkContext.accumulator(0)
