@@ -55,7 +55,8 @@ class KeyedTable:
         if schema:
             reader = reader.schema(schema + ", batch long, attempt string")
         rows = reader.parquet(self.path)
-        newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        # ``max`` of a string would sort all rows; the set of attempts is small.
+        newest = rows.groupBy("batch").agg(F.array_max(F.collect_set("attempt")).alias("attempt"))
         # One row per batch: small, so it is broadcast.
         return rows.join(F.broadcast(newest), ["batch", "attempt"], "left_semi").drop("attempt")
 

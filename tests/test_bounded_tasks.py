@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventide.operators import scan
 from eventide.operators.reconcile import matches, matches_as_written, run_positions, waiting
 from eventide.plans.streams import PAYMENT_SCHEMA, last_payments
+from eventide.sinks.keyed_table import KeyedTable
 from eventide.streaming.continued import ContinuedScan
 from eventide.streaming.runner import STATE_STORE
 from tests.compare import job
@@ -60,3 +61,12 @@ def test_late_rows_keep_their_state_on_disk(spark, tmp_path):
         assert spark.conf.get(key) == STATE_STORE
     finally:
         spark.conf.set(key, STATE_STORE)
+
+
+def test_the_newest_attempt_is_found_without_sorting_all_rows(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ["id"])
+    for n in (3, 5):
+        table.write_batch(spark.range(n), 0)
+    rows = table.read_all(spark, "id long")
+    assert sorted(r["id"] for r in rows.collect()) == list(range(5))
+    assert "SortAggregate" not in plan(rows)
