@@ -67,7 +67,9 @@ def user_partition(spark: SparkSession, root: str, users: list[str] | None = Non
     users = users if users is not None else ["guest"]
     c = records(spark, root, "pageviews", ["user_name"])
     part = F.when(_in(users), F.lit(0)).otherwise(F.lit(1))
-    return c.select("seq", "user_name", part.alias("part")).repartitionById(2, F.col("part"))
+    # Neighbours that are alike take less than half the space on their way to the two tasks.
+    return (c.select("seq", "user_name", part.alias("part")).sortWithinPartitions("user_name", "seq")
+            .repartitionById(2, F.col("part")))
 
 
 def unpivot_fields(spark: SparkSession, root: str) -> DataFrame:

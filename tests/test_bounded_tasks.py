@@ -70,3 +70,9 @@ def test_the_newest_attempt_is_found_without_sorting_all_rows(spark, tmp_path):
     rows = table.read_all(spark, "id long")
     assert sorted(r["id"] for r in rows.collect()) == list(range(5))
     assert "SortAggregate" not in plan(rows)
+
+
+def test_rows_for_the_two_partitions_travel_sorted(spark, tmp_path):
+    parts = job("user_partition")(spark, clicks(tmp_path, CLICKS))
+    assert [{r["part"] for r in rows} for rows in parts.rdd.glom().collect()] == [{0}, {1}]
+    assert "Sort [user_name" in parts._jdf.queryExecution().sparkPlan().toString()
