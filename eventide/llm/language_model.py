@@ -9,6 +9,10 @@ Word pairs are dealt out by hash: by the word before if that is rare, else by
 the word if that is rare, else by both. So a task holds whole restaurants of
 rare contexts, and no frequent word fills a task. What tasks know of a word is
 then summed by word and sent back to the tasks that hold it.
+
+Blocks of documents name each of their pairs once, get one probability for
+each, and add these up per document. So what is sent grows with the corpus,
+whatever the number of tasks.
 """
 
 from __future__ import annotations
@@ -35,8 +39,8 @@ LOWER, UPPER, STRENGTH = 0.8, 0.6, 1.0
 BURN_IN, SAMPLES = 1, 3
 #: Bytes of text whose tokens one task holds.
 TASK_BYTES = 6_000_000
-#: In a token's document number: the document is held out.
-HELD = np.uint16(1 << 15)
+#: Characters of text in a block of documents, but for its last document.
+BLOCK = 3_000_000
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -87,45 +91,61 @@ def frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(float)
 
 
-TOKENS = ("base long, slot int, n long, known long, codes binary, words binary, contexts binary, docs binary, "
-          "ids array<long>, sizes array<long>, held binary")
+TOKENS = ("block long, slot int, n long, known long, codes binary, words binary, contexts binary, counts binary, "
+          "docs binary, ids array<long>, sizes array<long>, held binary")
 #: Most files that the grouped word pairs are written to.
 MOST_FILES = 50_000
 
 
+def in_blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """A frame in slices of about ``BLOCK`` characters of text."""
+    before = np.cumsum([0, *(len(t or "") for t in rows["text"])])[:-1]
+    cuts = np.flatnonzero(np.diff(before // BLOCK)) + 1
+    return (rows.iloc[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)]))
+
+
 def _tokens(frequent, slots: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Texts as packed tokens: per part of the input, one row that lists its
-    documents (with a slot below 0) and one row for every slot of word pairs.
-    Such a row names its distinct words once; pairs point to them."""
+    """Texts as packed word pairs: per block of documents, one row for every
+    slot that names the slot's distinct words once, to which its distinct pairs
+    point, and how often each is learned from; and one row (with a slot below 0)
+    that lists the documents, and in ``docs`` those that hold each pair, in the
+    order of slots, as often as ``counts`` says."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = frequent.value[0]
         by_hash = np.argsort(known)
         task = TaskContext.get().partitionId()
-        base = task << 36
-        for part in (p for b in batches for p in in_parts(b)):
-            codes, names, sizes = coded_words(part["text"].tolist(), END)
+        for block, part in enumerate((p for b in batches for p in in_blocks(b) if len(p)), task << 36):
+            found, names, sizes = coded_words(part["text"].tolist(), END)
             hashes = hash_words(names)
             at = by_hash[np.minimum(np.searchsorted(known, hashes, sorter=by_hash), len(known) - 1)]
-            code = np.where(known[at] == hashes, at.astype(np.uint64), hashes | RARE)
-            word = code[codes]
-            context = np.append(code[names.index(END)], word[:-1])  # every text starts after an end
+            code, at = np.unique(np.where(known[at] == hashes, at.astype(np.uint64), hashes | RARE), return_inverse=True)
+            word = at[found]
+            context = np.append(at[names.index(END)], word[:-1])  # every text starts after an end
             held = part["held_out"].to_numpy(bool)
-            doc = np.repeat(np.arange(len(part), dtype=np.uint16) | np.where(held, HELD, np.uint16(0)), sizes)
-            both = context * np.uint64(FREQUENT) + word
-            slot = dealt(np.where(context >= RARE, context, np.where(word >= RARE, word, both)), slots)
-            order = np.lexsort((context, word, slot))
-            none = dict.fromkeys(["known", "codes", "words", "contexts", "docs", "ids", "sizes", "held"])
-            yield pd.DataFrame([{"base": base, "slot": -1 - task % slots, "n": len(part)} | none | {
-                "ids": part["doc_id"].tolist(), "sizes": sizes.tolist(), "held": held.tobytes()}])
+            order = np.argsort(word * len(code) + context, kind="stable")
+            word, context = word[order], context[order]
+            first = np.flatnonzero(np.append(True, (np.diff(word) != 0) | (np.diff(context) != 0)))
+            learned = np.add.reduceat(np.repeat(~held, sizes)[order].astype(np.uint32), first, dtype=np.uint32)
+            times, word, context = np.diff(np.append(first, len(order))), word[first], context[first]
+            both = code[context] * np.uint64(FREQUENT) + code[word]
+            slot = dealt(np.where(code[context] >= RARE, code[context], np.where(code[word] >= RARE, code[word], both)), slots)
+            pairs = np.argsort(slot, kind="stable")
+            first, times = first[pairs], times[pairs]
+            doc = np.repeat(np.arange(len(part), dtype=np.uint32), sizes)[order]
+            doc = doc[np.repeat(first - np.cumsum(times) + times, times) + np.arange(len(doc))]
+            none = dict.fromkeys(["codes", "words", "contexts", "ids", "sizes", "held", "docs"])
+            yield pd.DataFrame([none | {
+                "block": block, "slot": -1 - task % slots, "n": len(pairs), "known": len(doc), "docs": pack(doc),
+                "counts": pack(times.astype(np.uint32)), "ids": part["doc_id"].tolist(), "sizes": sizes.tolist(), "held": held.tobytes()}])
             rows = []
-            for piece in np.split(order, np.flatnonzero(np.diff(slot[order])) + 1):
-                codes, at = np.unique(np.append(word[piece], context[piece]), return_inverse=True)
+            for piece in np.split(pairs, np.flatnonzero(np.diff(slot[pairs])) + 1):
+                here, at = np.unique(np.append(word[piece], context[piece]), return_inverse=True)
                 at = at.astype(np.uint32)
-                rows.append({"base": base, "slot": int(slot[piece[0]]), "n": len(piece)} | none | {
-                    "known": len(codes), "codes": pack(codes), "words": pack(np.diff(at[:len(piece)], prepend=np.uint32(0))),
-                    "contexts": pack(at[len(piece):]), "docs": pack(doc[piece])})
+                rows.append(none | {
+                    "block": block, "slot": int(slot[piece[0]]), "n": len(piece), "known": len(here), "codes": pack(code[here]),
+                    "words": pack(np.diff(at[:len(piece)], prepend=np.uint32(0))), "contexts": pack(at[len(piece):]),
+                    "counts": pack(learned[piece])})
             yield pd.DataFrame(rows)
-            base += len(part)
     return run
 
 
@@ -148,7 +168,7 @@ def sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 class Slot:
-    """All occurrences of one slot's word pairs, and the pairs' seatings."""
+    """One slot's word pairs of all blocks, and the pairs' seatings."""
 
     def __init__(self, rows: pd.DataFrame, often: np.ndarray, seed: int) -> None:
         n = rows["n"].to_numpy()
@@ -158,11 +178,9 @@ class Slot:
             [c[np.cumsum(at)] for c, at in zip(codes, join("words", np.uint32))]), return_inverse=True)
         self.contexts, context = np.unique(np.concatenate(
             [c[at] for c, at in zip(codes, join("contexts", np.uint32))]), return_inverse=True)
-        doc = np.concatenate(join("docs", np.uint16))
-        self.doc = (doc & ~HELD).astype(np.int64) + np.repeat(rows["base"].to_numpy(), n)
         pairs, self.pair = np.unique(word * len(self.contexts) + context, return_inverse=True)
         self.word, self.context = pairs // len(self.contexts), pairs % len(self.contexts)
-        self.customers = np.bincount(self.pair[doc < HELD], minlength=len(pairs))
+        self.customers = np.bincount(self.pair, np.concatenate(join("counts", np.uint32)), len(pairs)).astype(np.int64)
         self.tables = self.seatings(often, np.random.default_rng(seed))
 
     def seatings(self, often: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -205,15 +223,22 @@ def parents(count: np.ndarray, tables: np.ndarray, seed: int) -> np.ndarray:
     return np.array(out)
 
 
-def doc_sums(doc: np.ndarray, count: np.ndarray, chance: np.ndarray) -> pd.DataFrame:
-    """Per document: known tokens, sum of log10(count + 1), log10 probability."""
-    uid, at = np.unique(doc, return_inverse=True)
-    return pd.DataFrame({"uid": uid, "known": np.bincount(at, count > 0, len(uid)).astype(np.int64),
-                         "base": np.bincount(at, np.log10(count + 1.0), len(uid)),
-                         "model": np.bincount(at, np.log10(chance), len(uid))})
+#: Per block and slot, for each pair: how often its word is learned from, and the pair's log10 probability.
+CHANCES = "block long, slot int, n long, counts binary, chances binary"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+
+
+def add_up(docs: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
+    """Per document of a block: tokens, known tokens, sum of log10(count + 1), log10 probability."""
+    block, chances = next(docs.itertuples()), chances.sort_values("slot")
+    times, doc = unpack(block.counts, block.n, np.uint32), unpack(block.docs, block.known, np.uint32)
+    count, chance = (np.repeat(np.concatenate([unpack(d, n, kind) for d, n in zip(chances[c], chances["n"])]), times)
+                     for c, kind in (("counts", np.int64), ("chances", np.float32)))
+    known, base, model = sums(doc, [count > 0, np.log10(count + 1.0), chance], len(block.sizes))
+    return pd.DataFrame({"doc_id": pd.array(list(block.ids), "Int64"), "held_out": np.frombuffer(block.held, bool),
+                         "n_tokens": block.sizes, "n_known": known.astype(np.int64), "base": base, "score": model})
 
 
-SUMS = "uid long, known long, base double, model double"
 #: Values of words on their way: ``part`` sums them, ``slot`` sent them or gets them back.
 VALUES = "part int, slot int, context boolean, n long, codes binary, data binary"
 #: In place of a slot: values for all tasks, and totals.
@@ -278,7 +303,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
     meeting = min(slots, max(64, slots // 16))
     words = spark.sparkContext.broadcast(frequent)
     tokens = grouped_by_slot(texts.select("doc_id", "text", "held_out").mapInPandas(_tokens(words, slots), TOKENS), slots)
-    pairs = tokens.where("slot >= 0").select("base", "slot", "n", "known", "codes", "words", "contexts", "docs")
+    pairs = tokens.where("slot >= 0").select("block", "slot", "n", "known", "codes", "words", "contexts", "counts")
 
     def learn(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -313,21 +338,17 @@ def score_texts(texts: DataFrame) -> DataFrame:
             above = (of_word[1 + j] + (STRENGTH + UPPER * parent[j]) / (vocabulary + 1)) / (STRENGTH + sent[j])
             chance = chance + (s.customers - LOWER * s.tables[j] + (STRENGTH + LOWER * of_context[1 + j][s.context]) * above[s.word]) / (
                 STRENGTH + of_context[0][s.context])
-        return doc_sums(s.doc, of_word[0][s.word[s.pair]], (chance / SAMPLES)[s.pair])
-
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for r in (r for b in batches for r in b.itertuples()):
-            yield pd.DataFrame({"uid": r.base + np.arange(len(r.sizes)), "doc_id": pd.array(list(r.ids), "Int64"),
-                                "held_out": np.frombuffer(r.held, bool), "n_tokens": r.sizes})
+        count, chance = of_word[0][s.word].astype(np.int64), np.log10(chance / SAMPLES).astype(np.float32)
+        return pd.DataFrame([{"block": block, "slot": int(key[0]), "n": len(at), "counts": pack(count[at]), "chances": pack(chance[at])}
+                             for block, at in zip(rows["block"], np.split(s.pair, np.cumsum(rows["n"])[:-1]))])
 
-    parts = pairs.groupBy("slot").cogroup(learned.where("slot >= 0").groupBy("slot")).applyInPandas(score, SUMS)
-    scores = parts.groupBy("uid").agg(F.sum("known").alias("n_known"), F.sum("base").alias("base"), F.sum("model").alias("score"))
-    docs = tokens.where("slot < 0").select("base", "held", "ids", "sizes").mapInPandas(
-        documents, "uid long, doc_id long, held_out boolean, n_tokens long")
+    chances = pairs.groupBy("slot").cogroup(learned.where("slot >= 0").groupBy("slot")).applyInPandas(score, CHANCES)
+    docs = tokens.where("slot < 0").select("block", "n", "known", "counts", "docs", "ids", "sizes", "held")
+    scores = docs.groupBy("block").cogroup(chances.groupBy("block")).applyInPandas(add_up, SCORES)
     each = float(np.log10(train + vocabulary + 1))
-    return (docs.join(scores, "uid").select(
+    return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score"))
+        (F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score")
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
