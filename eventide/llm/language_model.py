@@ -223,7 +223,9 @@ def parents(count: np.ndarray, tables: np.ndarray, seed: int) -> np.ndarray:
     return np.array(out)
 
 
-#: Per block and slot, for each pair: how often its word is learned from, and the pair's log10 probability.
+#: Per block and slot, for each pair: how often its word is learned from (as changed bits, since a word's pairs
+#: follow each other), and minus the pair's log10 probability, in steps of 1 / ``STEPS``.
+STEPS = 2.0 ** 32
 CHANCES = "block long, slot int, n long, counts binary, chances binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
 
@@ -232,8 +234,9 @@ def add_up(docs: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
     """Per document of a block: tokens, known tokens, sum of log10(count + 1), log10 probability."""
     block, chances = next(docs.itertuples()), chances.sort_values("slot")
     times, doc = unpack(block.counts, block.n, np.uint32), unpack(block.docs, block.known, np.uint32)
-    count, chance = (np.repeat(np.concatenate([unpack(d, n, kind) for d, n in zip(chances[c], chances["n"])]), times)
-                     for c, kind in (("counts", np.int64), ("chances", np.float32)))
+    values = [[unpack(d, n, np.int64) for d, n in zip(chances[c], chances["n"])] for c in ("counts", "chances")]
+    count = np.repeat(np.concatenate([np.bitwise_xor.accumulate(v) for v in values[0]]), times)
+    chance = np.repeat(np.concatenate(values[1]) / -STEPS, times)
     known, base, model = sums(doc, [count > 0, np.log10(count + 1.0), chance], len(block.sizes))
     return pd.DataFrame({"doc_id": pd.array(list(block.ids), "Int64"), "held_out": np.frombuffer(block.held, bool),
                          "n_tokens": block.sizes, "n_known": known.astype(np.int64), "base": base, "score": model})
@@ -338,13 +341,16 @@ def score_texts(texts: DataFrame) -> DataFrame:
             above = (of_word[1 + j] + (STRENGTH + UPPER * parent[j]) / (vocabulary + 1)) / (STRENGTH + sent[j])
             chance = chance + (s.customers - LOWER * s.tables[j] + (STRENGTH + LOWER * of_context[1 + j][s.context]) * above[s.word]) / (
                 STRENGTH + of_context[0][s.context])
-        count, chance = of_word[0][s.word].astype(np.int64), np.log10(chance / SAMPLES).astype(np.float32)
-        return pd.DataFrame([{"block": block, "slot": int(key[0]), "n": len(at), "counts": pack(count[at]), "chances": pack(chance[at])}
+        count, chance = of_word[0][s.word].astype(np.int64), np.rint(np.log10(chance / SAMPLES) * -STEPS).astype(np.int64)
+        return pd.DataFrame([{"block": block, "slot": int(key[0]), "n": len(at), "chances": pack(chance[at]),
+                              "counts": pack(count[at] ^ np.append(0, count[at][:-1]))}
                              for block, at in zip(rows["block"], np.split(s.pair, np.cumsum(rows["n"])[:-1]))])
 
     chances = pairs.groupBy("slot").cogroup(learned.where("slot >= 0").groupBy("slot")).applyInPandas(score, CHANCES)
     docs = tokens.where("slot < 0").select("block", "n", "known", "counts", "docs", "ids", "sizes", "held")
-    scores = docs.groupBy("block").cogroup(chances.groupBy("block")).applyInPandas(add_up, SCORES)
+    tasks = max(slots, shuffle_partitions(spark))
+    by_block = [df.repartition(tasks, "block").groupBy("block") for df in (docs, chances)]
+    scores = by_block[0].cogroup(by_block[1]).applyInPandas(add_up, SCORES)
     each = float(np.log10(train + vocabulary + 1))
     return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"),
